@@ -11,6 +11,8 @@ from ratecast.operators.ratings import PAIR, usable_ratings
 from ratecast.skew import lookup
 from ratecast.workspace import materialize
 
+_EDGE = ["node", "other"]
+
 
 def rating_components(ratings: DataFrame) -> DataFrame:
     """Each user's and business's component, named by its lowest ``business_id``, and its size.
@@ -20,7 +22,7 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     """
     links = usable_ratings(ratings).select(*PAIR)
     anchors = materialize(links.groupBy("user_id").agg(F.min("business_id").alias("node")))
-    edges = materialize(lookup(links, anchors, "user_id").select("node", F.col("business_id").alias("other")).distinct())
+    edges = materialize(lookup(links, anchors, "user_id").select("node", "business_id").toDF(*_EDGE).distinct())
     businesses = edges.select(F.col("other").alias("node")).distinct()
 
     members = businesses.select(F.lit("business").alias("side"), F.col("node").alias("entity_id"), "node").unionByName(
@@ -48,15 +50,16 @@ def _roots(edges: DataFrame) -> DataFrame:
     for salt in count():
         if edges.isEmpty():
             break
-        ends = edges.select(F.explode(F.array("node", "other")).alias("end"), "node", "other")
+        ends = edges.select(F.explode(F.array(*_EDGE)).alias("end"), *_EDGE)
         lower = F.when(F.xxhash64("node", F.lit(salt)) < F.xxhash64("other", F.lit(salt)), F.col("node"))
         offers = ends.select(F.col("end").alias("node"), lower.otherwise(F.col("other")).alias("root"))
-        merged = materialize(offers.groupBy("node").agg(F.min_by("root", F.xxhash64("root", F.lit(salt))).alias("root")))
+        lowest = F.min_by("root", F.xxhash64("root", F.lit(salt)))
+        merged = materialize(offers.groupBy("node").agg(lowest.alias("root")))
         merges.append(merged)
         moved = lookup(lookup(edges, merged, "node"), merged.toDF("other", "other_root"), "other")
         between = moved.where(F.col("root") != F.col("other_root"))
         ordered = between.select(F.least("root", "other_root"), F.greatest("root", "other_root"))
-        edges = materialize(ordered.toDF("node", "other").distinct())
+        edges = materialize(ordered.toDF(*_EDGE).distinct())
 
     # Following the merges back from the last keeps each join as small as its own pass.
     roots = merges.pop() if merges else edges.toDF("node", "root")

@@ -136,7 +136,8 @@ def attribute_effects(ratings: DataFrame, businesses: DataFrame) -> DataFrame:
     """For each attribute, the mean rating of the businesses that have it and of those that don't."""
     held = F.map_keys(F.map_filter("attributes", lambda _, value: value == ATTRIBUTE_SET)).alias("held")
     sums = usable_ratings(ratings).groupBy("business_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    profiles = materialize(current_profiles(businesses, "business_id", held).join(sums, "business_id", "left").fillna(0))
+    profiles = current_profiles(businesses, "business_id", held)
+    profiles = materialize(profiles.join(sums, "business_id", "left").fillna(0))
     n_all, total_all = profiles.agg(F.sum("n"), F.sum("total")).first()
     holders = profiles.select(F.explode("held").alias("attribute"), "n", "total")
     return holders.groupBy("attribute").agg(

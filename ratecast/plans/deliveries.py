@@ -70,8 +70,7 @@ def predict_cf_from_files(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Run the neighbour predictor from the two CSV files to the predictions file ``output``."""
-    names = ["ratings", "candidates"]
-    paths = delivery_files(restore_delivery(spark, data_dir, names), names)
+    paths = delivery_files(restore_delivery(spark, data_dir, ["ratings", "candidates"]))
     output = output_path(spark, output)
     return files.predict_by_neighbours(spark, paths["ratings"], paths["candidates"], output, strict=strict)
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.operators import diagnostics, sentiment
-from ratecast.operators.features import FeatureTables
 from ratecast.operators.lexicon import learn_lexicon
 from ratecast.operators.ratings import usable_ratings
-from ratecast.sources.datasets import SideTables, load, load_side_tables
+from ratecast.plans.steps import feature_tables
+from ratecast.sources.datasets import SideTables, load
 
 
 def audit_input_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,19 +23,19 @@ def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         "training": usable_ratings(load(spark, data_dir, "ratings")),
         "candidates": load(spark, data_dir, "candidates"),
     }
-    return diagnostics.lookup_coverage(_feature_tables(spark, data_dir), datasets)
+    return diagnostics.lookup_coverage(feature_tables(spark, data_dir), datasets)
 
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's range, spread, correlation with the rating, and shift between training and scoring."""
-    tables = _feature_tables(spark, data_dir)
+    tables = feature_tables(spark, data_dir)
     training = tables.labelled(load(spark, data_dir, "ratings"))
     return diagnostics.feature_statistics(training, tables.attach(load(spark, data_dir, "candidates")))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the numeric features over the training rows, to spot skew and outliers."""
-    return diagnostics.feature_quantiles(_feature_tables(spark, data_dir).labelled(load(spark, data_dir, "ratings")))
+    return diagnostics.feature_quantiles(feature_tables(spark, data_dir).labelled(load(spark, data_dir, "ratings")))
 
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,3 @@ def sentiment_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_sentiment_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a weight for each frequent word from ratings, as a successor to the hand-written lists."""
     return learn_lexicon(load(spark, data_dir, "tips"), load(spark, data_dir, "ratings"))
-
-
-def _feature_tables(spark: SparkSession, data_dir: str) -> FeatureTables:
-    return FeatureTables.build(load_side_tables(spark, data_dir))

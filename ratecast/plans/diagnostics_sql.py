@@ -19,8 +19,10 @@ def _absent(key: str, table: str) -> str:
 
 def _audit(table: str, *ids: str, rated: bool = False) -> str:
     complete = " AND ".join(f"{key} IS NOT NULL" for key in ids)
-    user = f"user_id IS NOT NULL AND {_absent('user_id', 'user_profiles')}" if "user_id" in ids else "false"
-    business = f"business_id IS NOT NULL AND {_absent('business_id', 'businesses')}" if "business_id" in ids else "false"
+    user, business = (
+        f"{key} IS NOT NULL AND {_absent(key, profiles)}" if key in ids else "false"
+        for key, profiles in [("user_id", "user_profiles"), ("business_id", "businesses")]
+    )
     bad = "rating IS NULL OR isnan(rating) OR rating < 1 OR rating > 5" if rated else "false"
     return f"""
 SELECT '{table}' AS table_name, count(*) AS n_rows, count(*) FILTER (NOT ({complete})) AS n_null_id,

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ratecast.functions.text import tokenize
 from ratecast.operators import categories, checkins, profiles
-from ratecast.operators.features import FeatureTables, with_vector
+from ratecast.operators.features import with_vector
 from ratecast.operators.sentiment import mean_sentiment, score_tips
+from ratecast.plans.steps import feature_tables
 from ratecast.sources.archive import parse_archived
-from ratecast.sources.datasets import load, load_side_tables
+from ratecast.sources.datasets import load
 from ratecast.sources.feeds import BUSINESSES, GOOD
 from ratecast.sources.tables import Table
 from ratecast.workspace import materialize, output_path
@@ -81,13 +82,13 @@ def checkin_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the training table: each usable rating with its 17 features, as columns and as one vector."""
-    tables = FeatureTables.build(load_side_tables(spark, data_dir))
+    tables = feature_tables(spark, data_dir)
     return _store_with_vector(tables.labelled(load(spark, data_dir, "ratings")), output)
 
 
 def candidate_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the scoring table: each candidate with the same 17 features, as columns and as one vector."""
-    tables = FeatureTables.build(load_side_tables(spark, data_dir))
+    tables = feature_tables(spark, data_dir)
     return _store_with_vector(tables.attach(load(spark, data_dir, "candidates")), output)
 
 

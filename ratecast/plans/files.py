@@ -26,7 +26,7 @@ def predict(
     candidates_file: str,
     output: str,
     *,
-    other_names: Mapping[str, str] | None = None,
+    file_names: Mapping[str, str] | None = None,
     quarantine: str | None = None,
     strict: bool = False,
     cf_weight: float = CF_WEIGHT,
@@ -36,13 +36,13 @@ def predict(
     """Learn both predictors from a delivery and publish the blend for each line of ``candidates_file``.
 
     ``input_dir`` holds ``ratings.csv``, ``businesses.json``, ``users.json``, ``tips.json`` and
-    ``checkins.json``; ``other_names`` maps a feed to a different file name. Returns the
+    ``checkins.json``; ``file_names`` maps a feed to a different file name. Returns the
     predictions with the two scores behind them.
     """
-    renamed = {feed: f"{input_dir}/{name}" for feed, name in (other_names or {}).items()}
-    files = {**delivery_files(input_dir), **renamed, "candidates": candidates_file}
+    files = {**delivery_files(input_dir, file_names), "candidates": candidates_file}
     feeds = read_feeds(spark, files, quarantine or _beside(output), strict)
-    scores = fit_and_score(feeds["ratings"], side_tables(feeds), feeds["candidates"].select(*PAIR), boosting, neighbours)
+    candidates = feeds["candidates"].select(*PAIR)
+    scores = fit_and_score(feeds["ratings"], side_tables(feeds), candidates, boosting, neighbours)
     predictions = materialize(blend(scores, cf_weight).drop("branch"))
     write_predictions(predictions, output)
     return predictions

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast.sources.datasets import load
-from ratecast.sources.delivery import bad_lines, delivery_files, read_feed
+from ratecast.sources.delivery import bad_lines, read_feed
 from ratecast.sources.feeds import FEEDS, Feed
 from ratecast.workspace import concurrently, materialize, scratch_path
 
@@ -37,10 +37,10 @@ def restore_delivery(spark: SparkSession, data_dir: str, feeds: Iterable[str] =
     """Write feeds back to the files that were delivered, each as sorted parts; return their folder."""
     folder = scratch_path(spark, "delivery")
 
-    def restore(name: str, path: str) -> None:
-        archived_lines(spark, data_dir, FEEDS[name]).orderBy("line_no").select("line").write.text(path)
+    def restore(feed: Feed) -> None:
+        archived_lines(spark, data_dir, feed).orderBy("line_no").select("line").write.text(f"{folder}/{feed.file_name}")
 
-    concurrently(spark, *(partial(restore, name, path) for name, path in delivery_files(folder, feeds).items()))
+    concurrently(spark, *(partial(restore, FEEDS[name]) for name in feeds))
     return folder
 
 

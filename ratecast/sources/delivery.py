@@ -5,7 +5,7 @@ Wherever a file is expected, a folder of parts will do; its files are read in th
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -82,9 +82,9 @@ def bad_lines(parsed: DataFrame, feed: Feed) -> DataFrame:
     return parsed.where(is_bad()).select(F.lit(feed.name).alias("feed"), "line_no", reason, "line")
 
 
-def delivery_files(folder: str, feeds: Iterable[str] = FEEDS) -> dict[str, str]:
-    """The path of each feed in a folder that uses the standard file names."""
-    return {name: f"{folder}/{FEEDS[name].file_name}" for name in feeds}
+def delivery_files(folder: str, file_names: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The path of each feed in a delivery. ``file_names`` gives those that aren't ``<feed>.<format>``."""
+    return {name: f"{folder}/{(file_names or {}).get(name, feed.file_name)}" for name, feed in FEEDS.items()}
 
 
 def read_feed(spark: SparkSession, path: str, feed: Feed, quarantine: str, strict: bool = False) -> DataFrame:

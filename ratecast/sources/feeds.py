@@ -47,7 +47,8 @@ class Feed:
 
     def _parse_csv(self, lines: DataFrame, header: str | None) -> DataFrame:
         """Trim the line and split it at every comma; quote marks are ordinary characters."""
-        status = F.when(F.col("line") == F.lit(header), HEADER).when(F.size("_cells") != len(self.fields), "field_count")
+        status = F.when(F.col("line") == F.lit(header), HEADER)
+        status = status.when(F.size("_cells") != len(self.fields), "field_count")
         values = []
         for index, (name, kind) in enumerate(self.fields.items()):
             value = F.get("_cells", index)

@@ -91,7 +91,7 @@ class Table:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content, and return a scan of the stored copy."""
         previous = self._log.entry()
-        entry = {"schema": rows.schema.jsonValue(), "parts": [self._write(rows, None)]}
+        entry = {"schema": rows.schema.jsonValue(), "keys": self.keys, "parts": [self._write(rows, None)]}
         self._log.commit(entry, previous)
         return self._resolve(entry)
 
@@ -105,8 +105,8 @@ class Table:
             return
         previous = self._log.entry()
         parts = [*previous.get("parts", []), self._write(rows, label)]
-        entry = {"schema": previous.get("schema", rows.schema.jsonValue()), "parts": parts}
-        if self.keys and len(parts) > self.max_parts:
+        entry = {"schema": rows.schema.jsonValue(), "keys": self.keys, **previous, "parts": parts}
+        if entry["keys"] and len(parts) > self.max_parts:
             entry["parts"] = [self._write(self._resolve(entry), label)]
         self._log.commit(entry, previous)
 
@@ -136,13 +136,13 @@ class Table:
         return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*folders)
 
     def _resolve(self, entry: dict[str, Any]) -> DataFrame:
-        first, *later = entry["parts"]
-        if not self.keys or not later:
+        keys, (first, *later) = entry["keys"], entry["parts"]
+        if not keys or not later:
             return self._scan(entry, entry["parts"])
         numbered = (self._scan(entry, [part]).withColumn("_part", F.lit(i)) for i, part in enumerate(later))
         changes = reduce(DataFrame.unionByName, numbered)
-        kept = lookup(self._scan(entry, [first]), changes.select(*self.keys), self.keys, "left_anti")
-        return kept.unionByName(latest_per_key(changes, self.keys, F.col("_part")).drop("_part"))
+        kept = lookup(self._scan(entry, [first]), changes.select(*keys), keys, "left_anti")
+        return kept.unionByName(latest_per_key(changes, keys, F.col("_part")).drop("_part"))
 
 
 def _comparable(schema: StructType) -> Column:

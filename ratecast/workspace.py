@@ -45,7 +45,8 @@ def output_path(spark: SparkSession, output: str | None) -> str:
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made. DataFrames that read from it are lost."""
-    filesystem.remove_own(spark, f"{shared_folder(spark)}/{_SCRATCH_NAME}")
+    if folder := spark.sparkContext.getCheckpointDir():
+        filesystem.remove_own(spark, f"{folder}/{_SCRATCH_NAME}")
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:

@@ -1,14 +1,51 @@
 """Helpers shared by the tests."""
 
+from contextlib import contextmanager
+
 import duckdb
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ratecast.sources.datasets import SCHEMAS
+from ratecast.sources.tables import CommitLog
+
+
+def _arrow_table(schema, rows):
+    schema = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def frame(spark, schema, rows):
+    """A DataFrame from tuples. ``schema`` may name an input table; fields that a row lacks are null."""
+    return spark.createDataFrame(_arrow_table(SCHEMAS.get(schema, schema), rows))
+
+
+def write_dataset(folder, **tables):
+    """Write a dataset from tuples, with every table that isn't given empty; return its path."""
+    folder.mkdir(exist_ok=True)
+    for name, schema in SCHEMAS.items():
+        pq.write_table(_arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def numbered(rows):
+    """The rows with a ``line_no`` in front."""
+    return [(line_no, *row) for line_no, row in enumerate(rows, start=1)]
 
 
-def table(spark, name, rows):
-    """A DataFrame with the schema of an input table."""
-    return spark.createDataFrame(rows, SCHEMAS[name])
+def tuples(rows):
+    """The rows of a DataFrame as sorted tuples, nulls first."""
+    return sorted(map(tuple, rows.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def executed_plan(rows):
+    """Run a DataFrame and return the plan that adaptive execution settled on."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def run_sql(statement, data_dir):
@@ -19,12 +56,17 @@ def run_sql(statement, data_dir):
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_frame(statement, data_dir):
+    """The result of a DuckDB statement over a dataset, as a pandas frame."""
+    return run_sql(statement, data_dir).to_pandas()
+
+
 def assert_same_rows(actual, expected):
     """Two pandas frames hold the same rows in any order, floats up to rounding error."""
 
-    def in_order(frame):
-        exact_first = sorted(frame.columns, key=lambda name: frame[name].dtype.kind == "f")
-        return frame.loc[frame.round(7).sort_values(exact_first).index].reset_index(drop=True)
+    def in_order(rows):
+        exact_first = sorted(rows.columns, key=lambda name: rows[name].dtype.kind == "f")
+        return rows.loc[rows.round(7).sort_values(exact_first).index].reset_index(drop=True)
 
     pd.testing.assert_frame_equal(in_order(actual), in_order(expected), check_dtype=False, rtol=1e-9, atol=1e-10)
 
@@ -34,3 +76,20 @@ def assert_matches_sql(rows, statement, data_dir):
     actual, expected = rows.toArrow(), run_sql(statement, data_dir)
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(actual.to_pandas(), expected.to_pandas())
+
+
+@contextmanager
+def stopped_at_commit(path_ending, version, completed=False):
+    """Expect the body to die at one commit of one table: just before it, or just after if ``completed``."""
+    commit = CommitLog.commit
+
+    def failing_commit(log, entry, follows):
+        is_the_one = log.path.endswith(path_ending) and follows.get("version", 0) + 1 == version
+        if completed or not is_the_one:
+            commit(log, entry, follows)
+        if is_the_one:
+            raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(CommitLog, "commit", failing_commit)
+        yield
