@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.operators.categories import PLACE_FIELDS
-from ratecast.operators.evaluation import with_every_key
 from ratecast.operators.features import FEATURES, FeatureTables
 from ratecast.operators.profiles import ATTRIBUTE_SET, current_profiles
 from ratecast.operators.ratings import PAIR, usable_ratings
+from ratecast.operators.reports import complete
 from ratecast.skew import lookup
 from ratecast.workspace import materialize
 
@@ -71,7 +71,7 @@ def audit_tables(tables: Mapping[str, DataFrame], lowest: float = 1.0, highest:
         "n_bad_rating": F.sum(F.col("n") - F.col("n_on_scale")),
     }
     summary = checked.groupBy("table_name").agg(*(count.alias(name) for name, count in counts.items()))
-    return with_every_key(summary, "table_name", list(tables), list(counts))
+    return complete(summary, {"table_name": tables}, counts)
 
 
 def lookup_coverage(tables: FeatureTables, datasets: Mapping[str, DataFrame]) -> DataFrame:
@@ -99,7 +99,7 @@ def feature_statistics(training: DataFrame, candidates: DataFrame) -> DataFrame:
         F.when(varies, correlation).alias("rating_correlation"),
     )
     scored = _values(candidates, FEATURES).groupBy("feature").agg(F.avg("value").alias("candidate_mean"))
-    return with_every_key(trained, "feature", FEATURES).join(scored, "feature", "left")
+    return complete(trained, {"feature": FEATURES}).join(scored, "feature", "left")
 
 
 def feature_quantiles(

@@ -79,6 +79,6 @@ class FeatureTables:
         return self.attach(usable_ratings(ratings)).select(*PAIR, *FEATURES, "rating")
 
 
-def with_vector(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def feature_vectors(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Add the column ``features``: the named columns packed, in order, as one vector."""
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratecast.functions.numeric import WEIGHT_DECIMALS
 from ratecast.operators.ratings import RatingMatrix
-from ratecast.skew import lookup, number_rows, tiled_join
+from ratecast.skew import fan_out, lookup, number_rows
 from ratecast.workspace import materialize
 
 # Consecutive entries of a sorted history that are fetched under one join key.
@@ -20,10 +20,8 @@ _PAGE = 64
 
 def full_history(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     """One row for each pair and each business that its user rated, the target included."""
-    asked = pairs.groupBy("user_id").agg(F.count("*").alias("n_left"), F.max("n_rated").alias("n_right"))
-    targets = lookup(pairs, asked, "user_id", "inner")
-    rated = lookup(_rated(matrix), asked, "user_id", "inner")
-    return tiled_join(targets, rated, "user_id", "business_key", "neighbour_key")
+    targets = pairs.withColumn("n_right", F.col("n_rated"))
+    return fan_out(targets, _rated(matrix), "user_id", "business_key", "neighbour_key")
 
 
 def shortlist(matrix: RatingMatrix, pairs: DataFrame, correlated: DataFrame, k: int, scale: float) -> DataFrame:
@@ -54,10 +52,9 @@ def _rated(matrix: RatingMatrix) -> DataFrame:
 
 
 def _listed_neighbours(pairs: DataFrame, correlated: DataFrame) -> DataFrame:
-    asked = pairs.groupBy("business_key").agg(F.count("*").alias("n_left"), F.max("n_correlated").alias("n_right"))
-    targets = lookup(pairs.select("pair_key", "business_key"), asked, "business_key", "inner")
-    listed = lookup(correlated.select("business_key", "neighbour_key"), asked, "business_key", "inner")
-    return tiled_join(targets, listed, "business_key", "pair_key", "neighbour_key").select("pair_key", "neighbour_key")
+    targets = pairs.select("pair_key", "business_key", F.col("n_correlated").alias("n_right"))
+    listed = fan_out(targets.where(F.col("n_right") > 0), correlated, "business_key", "pair_key", "neighbour_key")
+    return listed.select("pair_key", "neighbour_key")
 
 
 def _closest_means(matrix: RatingMatrix, pairs: DataFrame, k: int, scale: float) -> DataFrame:
@@ -101,5 +98,6 @@ def _fetch(spans: DataFrame, entries: DataFrame) -> DataFrame:
 
     pages = F.explode(F.sequence(page("start"), page("stop")))
     wanted = spans.select("user_id", "pair_key", "reach", "start", "stop", pages.alias("page"))
-    fetched = lookup(wanted, entries.withColumn("page", page("position")), ["user_id", "page"], "inner")
+    paged = entries.withColumn("page", page("position"))
+    fetched = fan_out(wanted.withColumn("n_right", F.lit(_PAGE)), paged, ["user_id", "page"], "pair_key", "position")
     return fetched.where(F.col("position").between(F.col("start"), F.col("stop")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratecast.functions.text import tokenize
 from ratecast.operators import categories, checkins, profiles
-from ratecast.operators.features import with_vector
+from ratecast.operators.features import feature_vectors
 from ratecast.operators.sentiment import mean_sentiment, score_tips
 from ratecast.plans.steps import feature_tables
 from ratecast.sources.archive import parse_archived
@@ -98,4 +98,4 @@ def _dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store_with_vector(rows: DataFrame, output: str | None) -> DataFrame:
     spark = rows.sparkSession
-    return Table(spark, output_path(spark, output)).replace(with_vector(rows)).drop("features")
+    return Table(spark, output_path(spark, output)).replace(feature_vectors(rows)).drop("features")

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ratecast.operators.blend import CF_WEIGHT, ModelPredictor, align_scores, blend
+from ratecast.operators.blend import CF_WEIGHT, ModelPredictor, align_predictions, blend
 from ratecast.operators.neighbours import NeighbourPredictor
 from ratecast.operators.ratings import PAIR
 from ratecast.operators.registry import ModelRegistry
@@ -39,7 +39,7 @@ def blend_tables(
 ) -> DataFrame:
     """Publish a prediction for every candidate row from two score tables, without scoring again."""
     spark = candidates.sparkSession
-    aligned = align_scores(candidates, Table(spark, cf_scores).read(), Table(spark, model_scores).read())
+    aligned = align_predictions(candidates, Table(spark, cf_scores).read(), Table(spark, model_scores).read())
     predictions = materialize(blend(aligned, cf_weight))
     if not predictions.where(predictions.prediction.isNull()).isEmpty():
         raise ValueError(f"Some candidates have no score in {cf_scores} or in {model_scores}")

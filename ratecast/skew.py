@@ -31,7 +31,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], ho
     return facts.join(dimension.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], left_id: str, right_id: str) -> DataFrame:
     """Many-to-many inner join in which a big key is salted into tiles of bounded size.
 
     Both inputs carry ``n_left`` and ``n_right``, the key's number of rows on each side (upper
@@ -41,7 +41,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_
     the number of partitions is pinned.
     """
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tile = [key, "_left", "_right"]
+    tile = [*_names(keys), "_left", "_right"]
 
     def strips(side: str) -> Column:
         return F.ceil(F.col(f"n_{side}") / TILE_SIDE)
@@ -58,6 +58,16 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_
     return spread(left, left_id, "left", "right").join(right_tiles, tile).drop("_left", "_right")
 
 
+def fan_out(left: DataFrame, right: DataFrame, keys: str | Sequence[str], left_id: str, right_id: str) -> DataFrame:
+    """A :func:`tiled_join` for when only ``left`` knows ``n_right``; the sizes are worked out from it.
+
+    Rows of ``right`` that nobody asks for are dropped before they are shuffled.
+    """
+    sizes = left.groupBy(*_names(keys)).agg(F.count("*").alias("n_left"), F.max("n_right").alias("n_right"))
+    sized_left, sized_right = (lookup(side, sizes, keys, "inner") for side in (left.drop("n_right"), right))
+    return tiled_join(sized_left, sized_right, keys, left_id, right_id)
+
+
 def top_k(rows: DataFrame, group: str | Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in column ``rank``.
 
