@@ -32,7 +32,7 @@ from ratecast.sources import delivery
 from ratecast.sources.datasets import load, load_side_tables
 from ratecast.sources.feeds import FEEDS
 from ratecast.sources.tables import Table
-from ratecast.workspace import clear_scratch
+from ratecast.workspace import scratch_scope
 
 _JOB_MODULES = (
     deliveries,
@@ -47,6 +47,8 @@ _JOB_MODULES = (
     streams,
 )
 
+_PATH_PROBLEMS = {"PATH_NOT_FOUND": "does not exist", "PATH_ALREADY_EXISTS": "already exists"}
+
 
 def dataset_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
@@ -61,24 +63,22 @@ def dataset_jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command in a session of its own; return the exit status."""
     options = build_parser().parse_args(argv)
-    spark = build_session()
-    try:
+    with build_session() as spark:
         return execute(spark, options)
-    finally:
-        clear_scratch(spark)
-        spark.stop()
 
 
 def execute(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a parsed command, turning problems with the input into a message and exit status 1."""
     try:
-        return options.command(spark, options) or 0
+        with scratch_scope(spark):
+            return options.command(spark, options) or 0
     except (ValueError, FileExistsError, FileNotFoundError) as problem:
         message = str(problem)
     except AnalysisException as problem:
-        if problem.getCondition() != "PATH_NOT_FOUND":
+        if problem.getCondition() not in _PATH_PROBLEMS:
             raise
-        message = f"{problem.getMessageParameters()['path']} does not exist"
+        (path,) = problem.getMessageParameters().values()
+        message = f"{path} {_PATH_PROBLEMS[problem.getCondition()]}"
     print(f"ratecast: {message}", file=sys.stderr)
     return 1
 
@@ -219,9 +219,9 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the jobs on a dataset, a folder of Parquet tables."""
     job = dataset_jobs()[options.job]
-    accepted = inspect.signature(job).parameters
-    if options.output and "output" not in accepted:
-        raise ValueError(f"{options.job} stores nothing of its own; use --save to keep its rows")
-    offered = {"output": options.output, "boosting": _boosting(options), "cf_weight": options.cf_weight}
-    arguments = {name: value for name, value in offered.items() if name in accepted}
+    defaults = {"output": None, "boosting": BoostingSettings(), "cf_weight": CF_WEIGHT}
+    given = {"output": options.output, "boosting": _boosting(options), "cf_weight": options.cf_weight}
+    arguments = {name: value for name, value in given.items() if value != defaults[name]}
+    if unused := arguments.keys() - inspect.signature(job).parameters.keys():
+        raise ValueError(f"{options.job} takes no {' or '.join(sorted(unused))} option")
     _present(job(spark, options.data_dir, **arguments), options.save)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -27,10 +29,8 @@ def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
 
 
 def data_files(spark: SparkSession, path: str) -> list[str]:
-    """The non-empty file at ``path``, or those that Spark would read in that folder, by name."""
-    store, location = _locate(spark, path)
-    found = (entry.getPath() for entry in store.listStatus(location) if entry.isFile() and entry.getLen())
-    return sorted(file.toString() for file in found if not file.getName().startswith(("_", ".")))
+    """The files that Spark reads for a file, folder or glob pattern, in the order of their paths."""
+    return [unquote(uri) for uri in sorted(spark.read.text(path).inputFiles())]
 
 
 def read_text(spark: SparkSession, path: str) -> str:

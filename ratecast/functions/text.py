@@ -14,6 +14,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# A run of anything else. Java's built-in class is several times faster than one that lists them.
+_TOKEN = r"(?U)[^\s\x1c-\x1f]+"
+
 # The default sentiment words.
 POSITIVE_WORDS = ("good", "great", "excellent", "happy", "love", "best", "fantastic", "like")
 NEGATIVE_WORDS = ("bad", "worst", "poor", "sad", "hate", "terrible", "awful")
@@ -42,5 +45,4 @@ def trim_white_space(text: Column) -> Column:
 
 def tokenize(text: Column) -> Column:
     """Lower-cased runs between white space, punctuation attached; none for null text."""
-    pieces = F.split(F.lower(F.coalesce(text, F.lit(""))), f"[{WHITE_SPACE}]+")
-    return F.array_remove(pieces, "")
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_TOKEN), 0)

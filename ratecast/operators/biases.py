@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.operators.ratings import PAIR
+from ratecast.operators.ratings import RatingMatrix
 from ratecast.skew import lookup
 from ratecast.workspace import materialize
 
@@ -15,51 +13,32 @@ from ratecast.workspace import materialize
 _SWEEPS_PER_QUERY = 5
 
 
-@dataclass(frozen=True)
-class Biases:
-    """The estimate ``mean + user bias + business bias``. Both tables have ``n_pairs`` and ``bias``."""
-
-    mean: float
-    users: DataFrame
-    businesses: DataFrame
-
-    @classmethod
-    def fit(
-        cls, pairs: DataFrame, sweeps: int = 10, business_shrinkage: float = 10.0, user_shrinkage: float = 15.0
-    ) -> Biases:
-        """Fit to one rating per pair. Each sweep solves for all businesses, then for all users.
-
-        Shrinkage pulls a bias to 0 as if the business or user had that many more neutral ratings.
-        """
-        if sweeps < 1:
-            raise ValueError("At least one sweep is needed")
-        mean = pairs.agg(F.avg("rating")).first()[0] or 0.0
-        centred = pairs.select(*PAIR, (F.col("rating") - mean).alias("residual"))
-
-        def solve(rows: DataFrame, key: str, shrinkage: float) -> DataFrame:
-            bias = F.sum(F.col("residual") - F.col("bias")) / (F.count("*") + shrinkage)
-            return rows.groupBy(key).agg(F.count("*").alias("n_pairs"), bias.alias("bias"))
-
-        given_users = centred.withColumn("bias", F.lit(0.0))
-        for sweep in range(1, sweeps + 1):
-            businesses = solve(given_users, "business_id", business_shrinkage)
-            if sweep == sweeps or sweep % _SWEEPS_PER_QUERY == 0:
-                businesses = materialize(businesses)
-            users = solve(lookup(centred, businesses, "business_id"), "user_id", user_shrinkage)
-            given_users = lookup(centred, users, "user_id")
-        return cls(mean, materialize(users), businesses)
-
-    def table(self) -> DataFrame:
-        """All biases, keyed by ``side`` and ``entity_id``."""
-
-        def labelled(side: str, biases: DataFrame) -> DataFrame:
-            return biases.select(F.lit(side).alias("side"), F.col(f"{side}_id").alias("entity_id"), "n_pairs", "bias")
-
-        return labelled("business", self.businesses).unionByName(labelled("user", self.users))
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add the estimate as ``baseline``. An unseen id has no bias."""
-        rows = lookup(rows, self.users.select("user_id", F.col("bias").alias("user_bias")), "user_id")
-        rows = lookup(rows, self.businesses.select("business_id", F.col("bias").alias("business_bias")), "business_id")
-        baseline = self.mean + F.coalesce("user_bias", F.lit(0.0)) + F.coalesce("business_bias", F.lit(0.0))
-        return rows.withColumn("baseline", baseline).drop("user_bias", "business_bias")
+def rating_biases(
+    matrix: RatingMatrix, sweeps: int = 10, business_shrinkage: float = 10.0, user_shrinkage: float = 15.0
+) -> DataFrame:
+    """The ``bias`` and ``n_pairs`` of each user and business, keyed by ``side`` and ``entity_id``.
+
+    A rating is estimated as the overall mean plus both biases. Each sweep solves for all
+    businesses, then for all users. Shrinkage pulls a bias to 0 as if the business or user had
+    that many more neutral ratings.
+    """
+    if sweeps < 1:
+        raise ValueError("At least one sweep is needed")
+    centred, _ = matrix.centred()
+
+    def solve(rows: DataFrame, key: str, shrinkage: float) -> DataFrame:
+        bias = F.sum(F.col("rating") - F.col("bias")) / (F.count("*") + shrinkage)
+        return rows.groupBy(key).agg(F.count("*").alias("n_pairs"), bias.alias("bias"))
+
+    def labelled(side: str, biases: DataFrame) -> DataFrame:
+        entity_id = F.col(f"{side}_id").alias("entity_id")
+        return matrix.with_ids(biases, side).select(F.lit(side).alias("side"), entity_id, "n_pairs", "bias")
+
+    given_users = centred.withColumn("bias", F.lit(0.0))
+    for remaining in reversed(range(sweeps)):
+        businesses = solve(given_users, "business_key", business_shrinkage)
+        if remaining % _SWEEPS_PER_QUERY == 0:
+            businesses = materialize(businesses)
+        users = solve(lookup(centred, businesses, "business_key"), "user_key", user_shrinkage)
+        given_users = lookup(centred, users, "user_key")
+    return labelled("business", businesses).unionByName(labelled("user", users))

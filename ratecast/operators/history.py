@@ -21,7 +21,7 @@ _PAGE = 64
 def full_history(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     """One row for each pair and each business that its user rated, the target included."""
     targets = pairs.withColumn("n_right", F.col("n_rated"))
-    return fan_out(targets, _rated(matrix), "user_id", "business_key", "neighbour_key")
+    return fan_out(targets, _rated(matrix), "user_key", "business_key", "neighbour_key")
 
 
 def shortlist(matrix: RatingMatrix, pairs: DataFrame, correlated: DataFrame, k: int, scale: float) -> DataFrame:
@@ -42,13 +42,13 @@ def shortlist(matrix: RatingMatrix, pairs: DataFrame, correlated: DataFrame, k:
         return full_history(matrix, pairs)
 
     found = _listed_neighbours(searched, correlated).union(_closest_means(matrix, searched, k, scale)).distinct()
-    rated = lookup(lookup(found, searched, "pair_key"), _rated(matrix), ["user_id", "neighbour_key"], "inner")
+    rated = lookup(lookup(found, searched, "pair_key"), _rated(matrix), ["user_key", "neighbour_key"], "inner")
     return full_history(matrix, pairs.where(~pays_off)).unionByName(rated)
 
 
 def _rated(matrix: RatingMatrix) -> DataFrame:
-    cells = matrix.cells.select("user_id", "business_key", "business_mean", "rating")
-    return cells.toDF("user_id", "neighbour_key", "neighbour_mean", "rating")
+    cells = matrix.cells.select("user_key", "business_key", "business_mean", "rating")
+    return cells.toDF("user_key", "neighbour_key", "neighbour_mean", "rating")
 
 
 def _listed_neighbours(pairs: DataFrame, correlated: DataFrame) -> DataFrame:
@@ -64,16 +64,16 @@ def _closest_means(matrix: RatingMatrix, pairs: DataFrame, k: int, scale: float)
     in both directions. An entry further out can win only by tying with the outermost one and
     having a lower id, so the lowest ids of all means that could tie are fetched too.
     """
-    entries = lookup(_rated(matrix), pairs.select("user_id").distinct(), "user_id", "left_semi").select(
-        "user_id", F.col("neighbour_mean").alias("mean"), "neighbour_key"
+    entries = lookup(_rated(matrix), pairs.select("user_key").distinct(), "user_key", "left_semi").select(
+        "user_key", F.col("neighbour_mean").alias("mean"), "neighbour_key"
     )
     targets = pairs.select(
-        "user_id", F.col("business_mean").alias("mean"), "pair_key", (F.col("n_correlated") + k).alias("reach")
+        "user_key", F.col("business_mean").alias("mean"), "pair_key", (F.col("n_correlated") + k).alias("reach")
     )
     is_entry = F.col("pair_key").isNull()
     merged = entries.unionByName(targets, allowMissingColumns=True)
-    placed = materialize(number_rows(merged, "user_id", ["mean", "neighbour_key"], counted=is_entry))
-    entries = placed.where(is_entry).select("user_id", "position", "mean", "neighbour_key")
+    placed = materialize(number_rows(merged, "user_key", ["mean", "neighbour_key"], counted=is_entry))
+    entries = placed.where(is_entry).select("user_key", "position", "mean", "neighbour_key")
 
     position, reach = F.col("position"), F.col("reach")
     around = placed.where(~is_entry).withColumns({"start": position - reach + 1, "stop": position + reach})
@@ -82,10 +82,10 @@ def _closest_means(matrix: RatingMatrix, pairs: DataFrame, k: int, scale: float)
     # Means that are more than one band apart cannot give the same rounded weight.
     band = F.rint(F.col("mean") / (2 * scale * 10.0**-WEIGHT_DECIMALS))
     outermost = near.where((position == F.col("start")) | (position == F.col("stop"))).select(
-        "user_id", "pair_key", "reach", F.explode(F.array(band - 1, band, band + 1)).alias("band")
+        "user_key", "pair_key", "reach", F.explode(F.array(band - 1, band, band + 1)).alias("band")
     )
-    runs = entries.groupBy("user_id", "mean").agg(F.min(position).alias("start"), F.max(position).alias("end"))
-    tying = lookup(outermost, runs.withColumn("band", band), ["user_id", "band"], "inner")
+    runs = entries.groupBy("user_key", "mean").agg(F.min(position).alias("start"), F.max(position).alias("end"))
+    tying = lookup(outermost, runs.withColumn("band", band), ["user_key", "band"], "inner")
     ties = _fetch(tying.withColumn("stop", F.least(F.col("end"), F.col("start") + reach - 1)), entries)
     return near.unionByName(ties).select("pair_key", "neighbour_key")
 
@@ -97,7 +97,7 @@ def _fetch(spans: DataFrame, entries: DataFrame) -> DataFrame:
         return F.floor(F.col(position) / _PAGE)
 
     pages = F.explode(F.sequence(page("start"), page("stop")))
-    wanted = spans.select("user_id", "pair_key", "reach", "start", "stop", pages.alias("page"))
+    wanted = spans.select("user_key", "pair_key", "reach", "start", "stop", pages.alias("page"))
     paged = entries.withColumn("page", page("position"))
-    fetched = fan_out(wanted.withColumn("n_right", F.lit(_PAGE)), paged, ["user_id", "page"], "pair_key", "position")
+    fetched = fan_out(wanted.withColumn("n_right", F.lit(_PAGE)), paged, ["user_key", "page"], "pair_key", "position")
     return fetched.where(F.col("position").between(F.col("start"), F.col("stop")))

@@ -13,19 +13,16 @@ from ratecast.skew import lookup
 from ratecast.workspace import materialize
 
 # Spark ML broadcasts all weights. Above this many words they stay in a table instead.
-MAX_BROADCAST_WORDS = 1_000_000
+_MAX_BROADCAST_WORDS = 1_000_000
+
+# Up to this many words Spark ML solves the normal equations directly, in one pass.
+_MAX_DIRECT_WORDS = 4096
 
 _MAX_ITERATIONS = 1000
 _WEIGHT_TOLERANCE = 0.002
 
 
-def learn_lexicon(
-    tips: DataFrame,
-    ratings: DataFrame,
-    min_tips: int = 20,
-    penalty: float = 10.0,
-    max_broadcast_words: int = MAX_BROADCAST_WORDS,
-) -> DataFrame:
+def learn_lexicon(tips: DataFrame, ratings: DataFrame, min_tips: int = 20, penalty: float = 10.0) -> DataFrame:
     """``token``, ``n_tips`` and ``weight`` of each word found in at least ``min_tips`` rated tips.
 
     A tip's rating, less the mean, is estimated as the sum of the weights of its distinct words.
@@ -42,7 +39,7 @@ def learn_lexicon(
         return vocabulary.withColumn("weight", F.lit(0.0))
     mean = rated.agg(F.avg("rating")).first()[0]
     examples = rated.select("example", "tokens", (F.col("rating") - mean).alias("target"))
-    solve = _solve_with_broadcast if n_words <= max_broadcast_words else _solve_with_joins
+    solve = _solve_with_broadcast if n_words <= _MAX_BROADCAST_WORDS else _solve_with_joins
     return solve(examples, vocabulary, penalty)
 
 
@@ -53,15 +50,16 @@ def _solve_with_broadcast(examples: DataFrame, vocabulary: DataFrame, penalty: f
     # target rules that out and adds nothing to the error.
     blank = spark.range(1).select(F.array().cast("array<string>").alias("tokens"), F.lit(0.0).alias("target"))
     examples = examples.drop("example").unionByName(blank)
-    n_examples, spread = examples.agg(F.count("*"), F.stddev("target")).first()
+    # Each solver averages the squared error and divides regParam by its own measure of the label's spread.
+    solver, stddev = ("normal", F.stddev_pop) if len(words) <= _MAX_DIRECT_WORDS else ("l-bfgs", F.stddev_samp)
+    n_examples, spread = examples.agg(F.count("*"), stddev("target")).first()
     encoder = CountVectorizerModel.from_vocabulary([word.token for word in words], "tokens", "features")
-    # Spark averages the squared error and divides regParam by the spread of the label.
     regression = LinearRegression(
         labelCol="target",
         regParam=penalty * spread / n_examples,
         fitIntercept=False,
         standardization=False,
-        solver="l-bfgs",
+        solver=solver,
         maxIter=_MAX_ITERATIONS,
         tol=1e-9,
     )

@@ -18,6 +18,9 @@ from ratecast.operators.similarity import BUSINESS_PAIR, both_directions, correl
 from ratecast.skew import lookup, top_k
 from ratecast.workspace import materialize
 
+# The rules by which a score can come about.
+BRANCHES = ("neighbours", "no_weight", "cold_user", "cold_item", "cold_both")
+
 
 @dataclass(frozen=True)
 class NeighbourSettings:

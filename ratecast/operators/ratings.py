@@ -79,12 +79,12 @@ def list_entries(lists: DataFrame, owner: str) -> DataFrame:
 class RatingMatrix:
     """Ratings prepared once for the neighbour methods, as three scratch tables.
 
-    ``business_key`` is a number that sorts like ``business_id``. It stands in for the id in the
-    large shuffles, and means nothing outside this matrix.
+    The numbers ``user_key`` and ``business_key`` stand in for the ids in the large shuffles, and
+    mean nothing outside this matrix. Business keys sort like their ids, so they can break ties.
     """
 
-    cells: DataFrame  # user_id, n_rated, business_key, n_raters, business_mean, rating
-    users: DataFrame  # user_id, n_rated, user_mean
+    cells: DataFrame  # user_key, n_rated, business_key, n_raters, business_mean, rating
+    users: DataFrame  # user_id, n_rated, user_mean, user_key
     businesses: DataFrame  # business_id, n_raters, business_mean, business_key
     longest_history: int
     squared_histories: float  # sum of n_rated squared: the size of a plain self-join on the user
@@ -106,7 +106,7 @@ class RatingMatrix:
         pairs = materialize(pairs.select(*PAIR, "rating"))
 
         def summarise_users() -> tuple[DataFrame, Row]:
-            summary = materialize(user_summary(pairs))
+            summary = materialize(user_summary(pairs).withColumn("user_key", F.monotonically_increasing_id()))
             return summary, summary.agg(F.max("n_rated"), F.sum(F.pow("n_rated", 2))).first()
 
         def summarise_businesses() -> DataFrame:
@@ -117,13 +117,19 @@ class RatingMatrix:
             pairs.sparkSession, summarise_users, summarise_businesses
         )
         cells = lookup(lookup(pairs, businesses, "business_id"), users, "user_id").select(
-            "user_id", "n_rated", "business_key", "n_raters", "business_mean", "rating"
+            "user_key", "n_rated", "business_key", "n_raters", "business_mean", "rating"
         )
         return cls(materialize(cells), users, businesses, longest or 0, squared or 0.0, long_history)
 
+    def centred(self) -> tuple[DataFrame, float]:
+        """Both keys and each ``rating`` less the mean of all ratings, and that mean."""
+        mean = self.cells.agg(F.avg("rating")).first()[0] or 0.0
+        return self.cells.select("user_key", "business_key", (F.col("rating") - mean).alias("rating")), mean
+
     def with_ids(self, rows: DataFrame, *roles: str) -> DataFrame:
-        """Add ``<role>_id`` for each ``<role>_key``, the roles being ``business`` or ``neighbour``."""
+        """Add ``<role>_id`` for each ``<role>_key``; a role is ``user``, ``business`` or ``neighbour``."""
         for role in roles:
-            ids = self.businesses.select("business_key", "business_id").toDF(f"{role}_key", f"{role}_id")
+            side, summary = ("user", self.users) if role == "user" else ("business", self.businesses)
+            ids = summary.select(f"{side}_key", f"{side}_id").toDF(f"{role}_key", f"{role}_id")
             rows = lookup(rows, ids, f"{role}_key")
         return rows

@@ -105,7 +105,7 @@ def _co_rating_sums(
 def _deviations(matrix: RatingMatrix, min_raters: int) -> DataFrame:
     deviation = F.col("rating") - F.col("business_mean")
     return matrix.cells.where(F.col("n_raters") >= min_raters).select(
-        "user_id", "n_rated", "business_key", "n_raters", deviation.alias("deviation")
+        "user_key", "n_rated", "business_key", "n_raters", deviation.alias("deviation")
     )
 
 
@@ -118,18 +118,18 @@ def _hold_back(matrix: RatingMatrix, cells: DataFrame, n_held: int) -> tuple[Dat
     if not matrix.has_long_histories or n_held < 1:
         return cells, None
     is_long = F.col("n_rated") > matrix.long_history
-    held = top_k(cells.where(is_long), "business_key", [F.desc("n_rated"), "user_id"], n_held, "activity_rank")
-    cell = ["user_id", "business_key"]
+    held = top_k(cells.where(is_long), "business_key", [F.desc("n_rated"), "user_key"], n_held, "activity_rank")
+    cell = ["user_key", "business_key"]
     marks = held.select(*cell, F.lit(True).alias("is_held"))
     long_histories = materialize(cells.where(is_long).join(marks, cell, "left").fillna(False, ["is_held"]))
 
     remaining = materialize(
-        long_histories.groupBy("user_id", "n_rated").agg(F.count_if(~F.col("is_held")).alias("n_remaining"))
+        long_histories.groupBy("user_key", "n_rated").agg(F.count_if(~F.col("is_held")).alias("n_remaining"))
     )
     saved = remaining.agg(F.sum(F.pow("n_rated", 2) - F.pow("n_remaining", 2))).first()[0] or 0.0
     if (matrix.squared_histories - saved) * _LOOKUP_COST > matrix.squared_histories:
         return cells, None
-    rest = lookup(long_histories.where(~F.col("is_held")), remaining.drop("n_rated"), "user_id")
+    rest = lookup(long_histories.where(~F.col("is_held")), remaining.drop("n_rated"), "user_key")
     rest = rest.withColumn("n_rated", F.col("n_remaining")).select(*cells.columns)
     return cells.where(~is_long).unionByName(rest), long_histories
 
@@ -157,7 +157,7 @@ def _joined_sums(cells: DataFrame, targets: DataFrame | None, min_size_ratio: fl
         "deviation": "neighbour_deviation",
         "is_target": "neighbour_is_target",
     }
-    met = tiled_join(sized.where("is_target"), sized.withColumnsRenamed(as_neighbour), "user_id", *BUSINESS_PAIR)
+    met = tiled_join(sized.where("is_target"), sized.withColumnsRenamed(as_neighbour), "user_key", *BUSINESS_PAIR)
     met = met.where(~F.col("neighbour_is_target") | (F.col("business_key") <= F.col("neighbour_key")))
     if min_size_ratio:
         sizes = ["n_raters", "neighbour_raters"]
@@ -170,12 +170,12 @@ def _add_held_raters(sums: DataFrame, long_histories: DataFrame | None) -> DataF
     if long_histories is None:
         return sums
     sums = materialize(sums)
-    at_business = long_histories.select("user_id", "business_key", F.col("deviation").alias("x"), "is_held")
-    at_neighbour = at_business.toDF("user_id", "neighbour_key", "y", "neighbour_is_held")
+    at_business = long_histories.select("user_key", "business_key", F.col("deviation").alias("x"), "is_held")
+    at_neighbour = at_business.toDF("user_key", "neighbour_key", "y", "neighbour_is_held")
 
     def probe(held: DataFrame, held_at: str, other: DataFrame, other_at: str) -> DataFrame:
         raters = lookup(sums.select(*BUSINESS_PAIR), held, held_at, "inner")
-        common = lookup(raters, other, ["user_id", other_at], "inner")
+        common = lookup(raters, other, ["user_key", other_at], "inner")
         return common.select(*BUSINESS_PAIR, *_terms(F.col("x"), F.col("y")))
 
     # A rater held back at both ends is found by the first probe alone.

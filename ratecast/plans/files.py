@@ -15,7 +15,7 @@ from ratecast.operators.blend import CF_WEIGHT, blend, fit_and_score
 from ratecast.operators.model import BoostingSettings
 from ratecast.operators.neighbours import NeighbourPredictor, NeighbourSettings
 from ratecast.operators.ratings import PAIR
-from ratecast.sources.csv_output import read_predictions, write_predictions
+from ratecast.sources.csv_output import check_output, read_predictions, write_predictions
 from ratecast.sources.delivery import delivery_files, read_feeds, side_tables
 from ratecast.workspace import materialize
 
@@ -39,6 +39,7 @@ def predict(
     ``checkins.json``; ``file_names`` maps a feed to a different file name. Returns the
     predictions with the two scores behind them.
     """
+    check_output(spark, output)
     files = {**delivery_files(input_dir, file_names), "candidates": candidates_file}
     feeds = read_feeds(spark, files, quarantine or _beside(output), strict)
     candidates = feeds["candidates"].select(*PAIR)
@@ -59,6 +60,7 @@ def predict_by_neighbours(
     neighbours: NeighbourSettings = NeighbourSettings(),
 ) -> DataFrame:
     """Publish the neighbour score for each line of ``candidates_file``; return the rows as read back."""
+    check_output(spark, output)
     files = {"ratings": ratings_file, "candidates": candidates_file}
     feeds = read_feeds(spark, files, quarantine or _beside(output), strict)
     scores = NeighbourPredictor.fit(feeds["ratings"], neighbours).score(feeds["candidates"].select(*PAIR))

@@ -8,14 +8,20 @@ from ratecast.operators.blend import ModelPredictor
 from ratecast.operators.features import FeatureTables
 from ratecast.operators.model import BoostingSettings
 from ratecast.operators.neighbours import NeighbourPredictor
+from ratecast.operators.ratings import RatingMatrix
 from ratecast.operators.registry import ModelRegistry
 from ratecast.operators.updates import RatingStore
 from ratecast.sources.datasets import load, load_side_tables
 
 
+def rating_matrix(spark: SparkSession, data_dir: str) -> RatingMatrix:
+    """A dataset's ratings as a matrix."""
+    return RatingMatrix.from_ratings(load(spark, data_dir, "ratings"))
+
+
 def neighbour_predictor(spark: SparkSession, data_dir: str) -> NeighbourPredictor:
     """The neighbour predictor over a dataset's ratings."""
-    return NeighbourPredictor.fit(load(spark, data_dir, "ratings"))
+    return NeighbourPredictor(rating_matrix(spark, data_dir))
 
 
 def feature_tables(spark: SparkSession, data_dir: str) -> FeatureTables:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratecast.workspace import materialize
+from ratecast.workspace import materialize, shuffle_partitions
 
 # Rows from each side of a many-to-many join that meet under one join key.
 TILE_SIDE = 256
@@ -40,7 +40,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], lef
     do this: it sees the input of a join, and here only the output is large. For the same reason
     the number of partitions is pinned.
     """
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(left.sparkSession)
     tile = [*_names(keys), "_left", "_right"]
 
     def strips(side: str) -> Column:

@@ -1,6 +1,6 @@
 """Reading delivered files, setting their bad lines aside, and loading them into tables.
 
-Wherever a file is expected, a folder of parts will do; its files are read in the order of their names.
+Wherever a file is expected, a folder or glob pattern will do; its files count as one, in name order.
 """
 
 from __future__ import annotations

@@ -142,7 +142,8 @@ class Table:
         numbered = (self._scan(entry, [part]).withColumn("_part", F.lit(i)) for i, part in enumerate(later))
         changes = reduce(DataFrame.unionByName, numbered)
         kept = lookup(self._scan(entry, [first]), changes.select(*keys), keys, "left_anti")
-        return kept.unionByName(latest_per_key(changes, keys, F.col("_part")).drop("_part"))
+        newest = latest_per_key(changes, keys, F.col("_part")) if len(later) > 1 else changes
+        return kept.unionByName(newest.drop("_part"))
 
 
 def _comparable(schema: StructType) -> Column:

@@ -1,12 +1,11 @@
 """Streams that keep per-key figures current. Each batch writes only the keys that it changed.
 
-None sets a watermark: a row counts however late it comes, and the state has one entry for each
-row of the result.
+None sets a watermark, because a row must count however late it comes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,54 +13,58 @@ from ratecast.operators.neighbours import NeighbourPredictor
 from ratecast.operators.ratings import usable_ratings
 from ratecast.operators.updates import RatingStore
 from ratecast.sources.tables import Table
-from ratecast.streaming.runner import start_stream
+from ratecast.streaming.runner import first_deliveries, start_stream
 from ratecast.workspace import materialize
 
 
 def keep_current(aggregate: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
-    """Mirror a streaming aggregate in ``table``, whose keys are the grouping columns."""
+    """Mirror a streaming aggregate in ``table``, whose keys are the grouping columns.
+
+    The state has one entry for each row of the table.
+    """
     return start_stream(aggregate, table.path, table.add, interval)
 
 
-def keep_rating_totals(
-    updates: DataFrame, store: RatingStore, totals: Table, interval: str | None = None
+def keep_business_means(
+    updates: DataFrame, store: RatingStore, means: Table, interval: str | None = None
 ) -> StreamingQuery:
-    """Apply a stream of rating updates to ``store``, keeping ``n_raters`` and ``rating_sum`` per business.
+    """Apply a stream of rating updates to ``store``, keeping ``n_raters`` and ``mean_rating`` per business.
 
     An update must take back the rating that it replaces, which a streaming aggregate cannot do,
-    so the store serves as the state. The totals are written first: after a stop between the two
+    so the store serves as the state. The means are written first: after a stop between the two
     writes they skip the repeated batch, and the store catches up.
     """
 
-    def sums(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("business_id").agg(
+    def count_in(changes: DataFrame, label: str) -> None:
+        sums = changes.groupBy("business_id").agg(
             F.count_if(F.col("old_rating").isNull()).alias("n_raters"),
             F.sum(F.col("rating") - F.coalesce("old_rating", F.lit(0.0))).alias("rating_sum"),
         )
+        _accumulate(means, sums, {"mean_rating": F.col("rating_sum") / F.col("n_raters")}, label)
 
     def process(batch: DataFrame, label: str) -> None:
         changes = store.pending(batch)
-        _accumulate(totals, sums(changes), label)
+        count_in(changes, label)
         store.commit(changes)
 
-    if not totals.exists():
-        totals.replace(sums(store.table.read().withColumn("old_rating", F.lit(None).cast("double"))))
-    return start_stream(updates, totals.path, process, interval)
-
+    if not means.exists():
+        count_in(store.table.read().withColumn("old_rating", F.lit(None).cast("double")), "base")
+    return start_stream(updates, means.path, process, interval)
 
-def means_from_totals(totals: DataFrame) -> DataFrame:
-    """Each business's ``mean_rating`` from the table that :func:`keep_rating_totals` keeps."""
-    return totals.select("business_id", "n_raters", (F.col("rating_sum") / F.col("n_raters")).alias("mean_rating"))
 
-
-def keep_error_totals(
-    updates: DataFrame, predictor: NeighbourPredictor, totals: Table, interval: str | None = None
+def keep_daily_error(
+    updates: DataFrame, predictor: NeighbourPredictor, errors: Table, interval: str | None = None
 ) -> StreamingQuery:
-    """Score each arriving rating's pair, once per ``update_id``, and keep error sums per day ``rated_on``."""
+    """Score the pair of each arriving rating, once, and keep both means and the ``rmse`` per day ``rated_on``."""
     predictor = predictor.precomputed()
+    n, error = F.col("n"), F.col("cf_score") - F.col("rating")
+    figures = {
+        "mean_rating": F.col("rating_sum") / n,
+        "mean_score": F.col("score_sum") / n,
+        "rmse": F.sqrt(F.col("squared_error_sum") / n),
+    }
 
     def process(batch: DataFrame, label: str) -> None:
-        error = F.col("cf_score") - F.col("rating")
         daily = predictor.score(batch).groupBy(F.col("rated_at").cast("date").alias("rated_on"))
         sums = daily.agg(
             F.count("*").alias("n"),
@@ -69,30 +72,19 @@ def keep_error_totals(
             F.sum("cf_score").alias("score_sum"),
             F.sum(error * error).alias("squared_error_sum"),
         )
-        _accumulate(totals, sums, label)
+        _accumulate(errors, sums, figures, label)
 
     dated = usable_ratings(updates).where(F.col("rated_at").isNotNull())
-    return start_stream(dated.dropDuplicates(["update_id"]), totals.path, process, interval)
-
-
-def errors_from_totals(totals: DataFrame) -> DataFrame:
-    """Each day's means and ``rmse`` from the table that :func:`keep_error_totals` keeps."""
-    n = F.col("n")
-    return totals.select(
-        "rated_on",
-        "n",
-        (F.col("rating_sum") / n).alias("mean_rating"),
-        (F.col("score_sum") / n).alias("mean_score"),
-        F.sqrt(F.col("squared_error_sum") / n).alias("rmse"),
-    )
+    return start_stream(first_deliveries(dated), errors.path, process, interval)
 
 
-def _accumulate(totals: Table, increments: DataFrame, label: str) -> None:
-    """Add ``increments`` to the stored sums of their keys, unless that batch was added before."""
-    if totals.has(label):
+def _accumulate(table: Table, increments: DataFrame, figures: dict[str, Column], label: str) -> None:
+    """Add a batch's ``increments`` to the stored sums of their keys, once, and derive ``figures`` from them."""
+    if table.has(label):
         return
     rows = materialize(increments)
-    if totals.exists():
-        sums = (F.sum(name).alias(name) for name in rows.columns if name not in totals.keys)
-        rows = rows.unionByName(totals.read_matching(rows)).groupBy(*totals.keys).agg(*sums)
-    totals.add(rows, label)
+    if table.exists():
+        stored = table.read_matching(rows).select(*rows.columns)
+        sums = [F.sum(name).alias(name) for name in rows.columns if name not in table.keys]
+        rows = rows.union(stored).groupBy(*table.keys).agg(*sums)
+    table.add(rows.withColumns(figures), label)

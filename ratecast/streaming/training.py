@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ratecast.operators.features import FeatureTables
+from ratecast.operators.blend import ModelPredictor
 from ratecast.operators.model import BoostingSettings
 from ratecast.operators.ratings import usable_ratings
 from ratecast.operators.registry import ModelRegistry
 from ratecast.operators.selection import model_error
 from ratecast.sources.datasets import SideTables
-from ratecast.streaming.runner import start_stream
-from ratecast.workspace import materialize
+from ratecast.streaming.runner import first_deliveries, start_stream
+from ratecast.workspace import materialize, scratch_scope
 
 # A batch is small next to what the model has seen, so it gets a few cautious trees.
 BATCH_BOOSTING = BoostingSettings(n_trees=3, max_depth=3, learning_rate=0.1)
@@ -28,17 +28,22 @@ def keep_training(
     """Publish a new model version for every batch that has new usable ratings.
 
     Each version adds trees fitted to the errors of the one before, so the model grows until a
-    full retraining replaces it. The model in use is loaded for every batch, with its own place
-    codes, so such a replacement or a rollback takes effect without a restart.
+    full retraining replaces it. Such a replacement, or a rollback, is picked up at the next
+    batch. Only then are the feature tables built again, with that version's place codes.
     """
+    in_hand: ModelPredictor | None = None
+    version_in_hand: int | None = None
 
     def process(batch: DataFrame, label: str) -> None:
+        nonlocal in_hand, version_in_hand
         if batch.isEmpty() or any(notes.get("batch") == label for notes in registry.notes()):
             return
-        model = registry.load()
-        labelled = materialize(FeatureTables.build(side, model.dictionary).labelled(batch))
-        n_ratings, before = model_error(model, labelled)
-        grown = model.continued(labelled, per_batch)
+        if in_hand is None or version_in_hand != registry.active_version():
+            with scratch_scope(registry.spark, keep=True):
+                in_hand = ModelPredictor.from_model(registry.load(), side)
+        labelled = materialize(in_hand.tables.labelled(batch))
+        n_ratings, before = model_error(in_hand.model, labelled)
+        grown = in_hand.model.continued(labelled, per_batch)
         notes = {
             "batch": label,
             "n_ratings": n_ratings,
@@ -46,9 +51,10 @@ def keep_training(
             "rmse_before": before,
             "rmse_after": model_error(grown, labelled)[1],
         }
-        registry.save(grown, notes=notes)
+        version_in_hand = registry.save(grown, notes=notes)
+        in_hand = ModelPredictor(grown, in_hand.tables)
 
-    return start_stream(usable_ratings(updates).dropDuplicates(["update_id"]), registry.path, process, interval)
+    return start_stream(first_deliveries(usable_ratings(updates)), registry.path, process, interval)
 
 
 def training_history(registry: ModelRegistry) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,28 +16,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratecast import filesystem
 
-_SCRATCH_NAME = f"scratch-{uuid.uuid4().hex}"
-_SETUP_LOCK = threading.Lock()
+_scratch_name = ContextVar("scratch_name", default=f"scratch-{uuid.uuid4().hex}")
+_setup_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
+    """The folder that the session names in ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Only a session on a single machine may leave it unnamed; it gets a temporary folder.
     """
     context = spark.sparkContext
-    with _SETUP_LOCK:
+    with _setup_lock:
+        named = spark.conf.get("spark.checkpoint.dir", None)
         if context.getCheckpointDir() is None:
-            named = spark.conf.get("spark.checkpoint.dir", None)
             if not named and not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             context.setCheckpointDir(named or tempfile.mkdtemp(prefix="ratecast-"))
-        return context.getCheckpointDir()
+        return named or context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str = "rows") -> str:
     """An unused path for an intermediate result."""
-    return f"{shared_folder(spark)}/{_SCRATCH_NAME}/{name}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_scratch_name.get()}/{name}-{uuid.uuid4().hex}"
 
 
 def output_path(spark: SparkSession, output: str | None) -> str:
@@ -43,10 +45,21 @@ def output_path(spark: SparkSession, output: str | None) -> str:
     return output or scratch_path(spark, "output")
 
 
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this process made. DataFrames that read from it are lost."""
-    if folder := spark.sparkContext.getCheckpointDir():
-        filesystem.remove_own(spark, f"{folder}/{_SCRATCH_NAME}")
+@contextmanager
+def scratch_scope(spark: SparkSession, keep: bool = False) -> Iterator[None]:
+    """Give the block a new scratch folder and remove it at the end, with every result stored in it.
+
+    With ``keep`` the folder stays, which lets a result outlive an enclosing scope.
+    """
+    name = f"scratch-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{name}"
+    enclosing = _scratch_name.set(name)
+    try:
+        yield
+    finally:
+        _scratch_name.reset(enclosing)
+        if not keep:
+            filesystem.remove_own(spark, folder)
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -67,8 +80,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The width that the session gives its shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit the Spark jobs of independent steps side by side; return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

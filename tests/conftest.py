@@ -3,6 +3,7 @@ import os
 import pytest
 
 from ratecast.session import build_session
+from tests import made_up
 
 # Short queries on small inputs never earn back the optimising compiler's work.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -33,8 +34,9 @@ def dataset():
 
 
 @pytest.fixture(scope="session")
-def small_dataset():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def odd_dataset(spark, tmp_path_factory):
+    """A small made-up dataset with a planted signal and odd rows in every table."""
+    return made_up.write(tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture
