@@ -99,9 +99,11 @@ def build_parser() -> argparse.ArgumentParser:
     predict_cf = add("predict-cf", _predict_cf, "ratings_file", "candidates_file", "output")
     validate = add("validate", _validate, "input_dir", "quarantine")
     ingest = add("ingest", _ingest, "input_dir", "store", "delivery_id")
+    ingested = add("predict-ingested", _predict_ingested, "store", "delivery_id", "output")
     add("score-cf", _score_cf, "data_dir", "output")
     add("score-model", _score_model, "data_dir", "model_dir", "output")
     blend = add("blend", _blend, "data_dir", "cf_scores", "model_scores", "output")
+    blend.add_argument("--fitted-weights", metavar="TABLE", help="weights by branch, from fit_blend_weights")
     show = add("show", _show, "table")
 
     jobs = dataset_jobs()
@@ -120,13 +122,14 @@ def build_parser() -> argparse.ArgumentParser:
     for sub in (predict, predict_cf):
         sub.add_argument("--strict", action="store_true", help="stop if any line is malformed")
         sub.add_argument("--quarantine", help="folder for malformed lines (default: OUTPUT-quarantine)")
+    for sub in (predict, predict_cf, ingested):
         sub.add_argument("--neighbours", type=int, default=NeighbourSettings.k)
         sub.add_argument("--min-common", type=int, default=NeighbourSettings.min_common)
-    for sub in (predict, run):
+    for sub in (predict, ingested, run):
         sub.add_argument("--trees", type=int, default=BoostingSettings.n_trees)
         sub.add_argument("--depth", type=int, default=BoostingSettings.max_depth)
         sub.add_argument("--learning-rate", type=float, default=BoostingSettings.learning_rate)
-    for sub in (predict, blend, run):
+    for sub in (predict, ingested, blend, run):
         sub.add_argument("--cf-weight", type=_share, default=CF_WEIGHT, help="the neighbour score's share")
     return parser
 
@@ -148,9 +151,16 @@ def _boosting(options: argparse.Namespace) -> BoostingSettings:
     return BoostingSettings(options.trees, options.depth, options.learning_rate)
 
 
-def _file_options(options: argparse.Namespace) -> dict[str, object]:
-    settings = NeighbourSettings(options.neighbours, options.min_common)
-    return {"quarantine": options.quarantine, "strict": options.strict, "neighbours": settings}
+def _neighbours(options: argparse.Namespace) -> NeighbourSettings:
+    return NeighbourSettings(options.neighbours, options.min_common)
+
+
+def _blend_options(options: argparse.Namespace) -> dict[str, object]:
+    return {"cf_weight": options.cf_weight, "boosting": _boosting(options), "neighbours": _neighbours(options)}
+
+
+def _bad_line_options(options: argparse.Namespace) -> dict[str, object]:
+    return {"quarantine": options.quarantine, "strict": options.strict}
 
 
 def _present(rows: DataFrame, folder: str | None = None) -> None:
@@ -162,22 +172,19 @@ def _present(rows: DataFrame, folder: str | None = None) -> None:
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train on a delivery and write the blended prediction of each candidate as CSV."""
-    files.predict(
-        spark,
-        options.input_dir,
-        options.candidates_file,
-        options.output,
-        file_names=dict(options.file),
-        cf_weight=options.cf_weight,
-        boosting=_boosting(options),
-        **_file_options(options),
-    )
+    paths = options.input_dir, options.candidates_file, options.output
+    files.predict(spark, *paths, file_names=dict(options.file), **_blend_options(options), **_bad_line_options(options))
+
+
+def _predict_ingested(spark: SparkSession, options: argparse.Namespace) -> None:
+    """As predict, for a delivery that has been ingested."""
+    files.predict_ingested(spark, options.store, options.delivery_id, options.output, **_blend_options(options))
 
 
 def _predict_cf(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the neighbour score of each candidate as CSV, from a ratings file alone."""
     paths = options.ratings_file, options.candidates_file, options.output
-    files.predict_by_neighbours(spark, *paths, **_file_options(options))
+    files.predict_by_neighbours(spark, *paths, neighbours=_neighbours(options), **_bad_line_options(options))
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -208,7 +215,8 @@ def _score_model(spark: SparkSession, options: argparse.Namespace) -> None:
 def _blend(spark: SparkSession, options: argparse.Namespace) -> None:
     """Blend two stored score tables and write the predictions as CSV."""
     candidates = load(spark, options.data_dir, "candidates")
-    stored.blend_tables(candidates, options.cf_scores, options.model_scores, options.output, options.cf_weight)
+    paths = options.cf_scores, options.model_scores, options.output
+    stored.blend_tables(candidates, *paths, options.cf_weight, options.fitted_weights)
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:

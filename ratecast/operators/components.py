@@ -2,59 +2,51 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.operators.ratings import PAIR, usable_ratings
+from ratecast.operators.ratings import RatingMatrix
 from ratecast.skew import lookup
 from ratecast.workspace import materialize
 
 _EDGE = ["node", "other"]
 
 
-def rating_components(ratings: DataFrame) -> DataFrame:
+def rating_components(matrix: RatingMatrix) -> DataFrame:
     """Each user's and business's component, named by its lowest ``business_id``, and its size.
 
     A user is first merged into one of the businesses they rated, which leaves a graph over the
     businesses alone with at most one edge per rating.
     """
-    links = usable_ratings(ratings).select(*PAIR)
-    anchors = materialize(links.groupBy("user_id").agg(F.min("business_id").alias("node")))
-    edges = materialize(lookup(links, anchors, "user_id").select("node", "business_id").toDF(*_EDGE).distinct())
-    businesses = edges.select(F.col("other").alias("node")).distinct()
+    anchors = materialize(matrix.cells.groupBy("user_key").agg(F.min("business_key").alias("node")))
+    edges = lookup(matrix.cells, anchors, "user_key").select("node", "business_key").toDF(*_EDGE).distinct()
+    roots = _roots(materialize(edges))
 
-    members = businesses.select(F.lit("business").alias("side"), F.col("node").alias("entity_id"), "node").unionByName(
-        anchors.select(F.lit("user").alias("side"), F.col("user_id").alias("entity_id"), "node")
-    )
-    members = materialize(lookup(members, _roots(edges), "node").withColumn("root", F.coalesce("root", "node")))
+    users = matrix.with_ids(anchors, "user").select(F.lit("user"), "user_id", "node")
+    businesses = matrix.businesses.select(F.lit("business"), "business_id", "business_key")
+    members = users.union(businesses).toDF("side", "entity_id", "node")
+    members = materialize(lookup(members, roots, "node").withColumn("root", F.coalesce("root", "node")))
     components = members.groupBy("root").agg(
-        F.min("node").alias("component_id"),
+        F.min("node").alias("business_key"),
         F.count_if(F.col("side") == "user").alias("n_users"),
         F.count_if(F.col("side") == "business").alias("n_businesses"),
     )
-    return lookup(members, components, "root").drop("node", "root")
+    named = matrix.with_ids(components, "business").withColumnRenamed("business_id", "component_id")
+    return lookup(members, named, "root").select("side", "entity_id", "component_id", "n_users", "n_businesses")
 
 
 def _roots(edges: DataFrame) -> DataFrame:
     """Map each ``node`` that has an edge to an ``other`` to one ``root`` per component.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
-    merges into whichever of itself and its neighbours has the lowest hash. That removes a fixed
-    share of the nodes whatever the graph's shape, so even a long chain takes logarithmically
-    many passes. Only minima and lookups are involved, so a hub is never gathered in one task.
+    This is local contraction (Łącki, Mirrokni and Włodarczyk, 2018). Each pass merges every node
+    into the one with the lowest hash within two steps. That removes a fixed share of the nodes
+    whatever the graph's shape, so even a long chain takes logarithmically many passes. Only
+    minima and lookups are involved, so a hub is never gathered in one task.
     """
     edges = edges.where(F.col("node") != F.col("other"))
     merges = []
-    for salt in count():
-        if edges.isEmpty():
-            break
-        ends = edges.select(F.explode(F.array(*_EDGE)).alias("end"), *_EDGE)
-        lower = F.when(F.xxhash64("node", F.lit(salt)) < F.xxhash64("other", F.lit(salt)), F.col("node"))
-        offers = ends.select(F.col("end").alias("node"), lower.otherwise(F.col("other")).alias("root"))
-        lowest = F.min_by("root", F.xxhash64("root", F.lit(salt)))
-        merged = materialize(offers.groupBy("node").agg(lowest.alias("root")))
+    while not edges.isEmpty():
+        merged = materialize(_lowest_within_two_steps(edges, salt=len(merges)))
         merges.append(merged)
         moved = lookup(lookup(edges, merged, "node"), merged.toDF("other", "other_root"), "other")
         between = moved.where(F.col("root") != F.col("other_root"))
@@ -67,3 +59,13 @@ def _roots(edges: DataFrame) -> DataFrame:
         followed = lookup(merged, roots.toDF("root", "final_root"), "root")
         roots = followed.select("node", F.coalesce("final_root", "root").alias("root"))
     return roots
+
+
+def _lowest_within_two_steps(edges: DataFrame, salt: int) -> DataFrame:
+    def lowest_on_own_edges(labelled: DataFrame) -> DataFrame:
+        ends = labelled.select(F.explode(F.array(*_EDGE)).alias("node"), "root", "other_root")
+        offers = ends.select("node", F.explode(F.array("root", "other_root")).alias("root"))
+        return offers.groupBy("node").agg(F.min_by("root", F.xxhash64(F.lit(salt), "root")).alias("root"))
+
+    one_step = lowest_on_own_edges(edges.withColumns({"root": F.col("node"), "other_root": F.col("other")}))
+    return lowest_on_own_edges(lookup(lookup(edges, one_step, "node"), one_step.toDF("other", "other_root"), "other"))

@@ -16,16 +16,16 @@ def score_tips(tips: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     return tokenized.withColumns({"n_tokens": F.size("tokens"), "score": lexicon.score(F.col("tokens"))}).drop("tokens")
 
 
-def mean_sentiment(scored: DataFrame, *keys: str) -> DataFrame:
-    """``n_tips`` and mean score, ``sentiment``, for each non-null key. Zero scores count."""
-    keyed = scored.dropna(subset=keys)
-    return keyed.groupBy(*keys).agg(F.count("*").alias("n_tips"), F.avg("score").alias("sentiment"))
+def mean_sentiment(scored: DataFrame, key: str, *within: str) -> DataFrame:
+    """``n_tips`` and mean score, ``sentiment``, for each non-null ``key``. Zero scores count."""
+    keyed = scored.where(F.col(key).isNotNull())
+    return keyed.groupBy(*within, key).agg(F.count("*").alias("n_tips"), F.avg("score").alias("sentiment"))
 
 
 def sentiment_by_side(scored: DataFrame) -> DataFrame:
     """:func:`mean_sentiment` of businesses and of users in one pass, keyed by ``side`` and ``entity_id``."""
     sides = scored.select("score", F.col("business_id").alias("business"), F.col("user_id").alias("user"))
-    return mean_sentiment(sides.unpivot("score", ["business", "user"], "side", "entity_id"), "side", "entity_id")
+    return mean_sentiment(sides.unpivot("score", ["business", "user"], "side", "entity_id"), "entity_id", "side")
 
 
 def monthly_sentiment(scored: DataFrame) -> DataFrame:

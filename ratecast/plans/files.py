@@ -16,7 +16,7 @@ from ratecast.operators.model import BoostingSettings
 from ratecast.operators.neighbours import NeighbourPredictor, NeighbourSettings
 from ratecast.operators.ratings import PAIR
 from ratecast.sources.csv_output import check_output, read_predictions, write_predictions
-from ratecast.sources.delivery import delivery_files, read_feeds, side_tables
+from ratecast.sources.delivery import delivery_files, read_feeds, read_ingested, side_tables
 from ratecast.workspace import materialize
 
 
@@ -42,11 +42,22 @@ def predict(
     check_output(spark, output)
     files = {**delivery_files(input_dir, file_names), "candidates": candidates_file}
     feeds = read_feeds(spark, files, quarantine or _beside(output), strict)
-    candidates = feeds["candidates"].select(*PAIR)
-    scores = fit_and_score(feeds["ratings"], side_tables(feeds), candidates, boosting, neighbours)
-    predictions = materialize(blend(scores, cf_weight).drop("branch"))
-    write_predictions(predictions, output)
-    return predictions
+    return _predict_feeds(feeds, output, cf_weight, boosting, neighbours)
+
+
+def predict_ingested(
+    spark: SparkSession,
+    store: str,
+    delivery_id: str,
+    output: str,
+    *,
+    cf_weight: float = CF_WEIGHT,
+    boosting: BoostingSettings = BoostingSettings(),
+    neighbours: NeighbourSettings = NeighbourSettings(),
+) -> DataFrame:
+    """:func:`predict` for a delivery that is already in the typed tables of ``store``; nothing is parsed."""
+    check_output(spark, output)
+    return _predict_feeds(read_ingested(spark, store, delivery_id), output, cf_weight, boosting, neighbours)
 
 
 def predict_by_neighbours(
@@ -68,5 +79,19 @@ def predict_by_neighbours(
     return read_predictions(spark, output)
 
 
+def _predict_feeds(
+    feeds: Mapping[str, DataFrame],
+    output: str,
+    cf_weight: float,
+    boosting: BoostingSettings,
+    neighbours: NeighbourSettings,
+) -> DataFrame:
+    candidates = feeds["candidates"].select(*PAIR)
+    scores = fit_and_score(feeds["ratings"], side_tables(feeds), candidates, boosting, neighbours)
+    predictions = materialize(blend(scores, cf_weight).drop("branch"))
+    write_predictions(predictions, output)
+    return predictions
+
+
 def _beside(output: str) -> str:
     return f"{output.rstrip('/')}-quarantine"

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ratecast.operators.blend import CF_WEIGHT, ModelPredictor, align_predictions, blend
+from ratecast.operators.blend import CF_WEIGHT, ModelPredictor, align_predictions, blend, blend_by_branch
 from ratecast.operators.neighbours import NeighbourPredictor
 from ratecast.operators.ratings import PAIR
 from ratecast.operators.registry import ModelRegistry
@@ -35,12 +35,24 @@ def score_with_saved_model(model_dir: str, pairs: DataFrame, side: SideTables, o
 
 
 def blend_tables(
-    candidates: DataFrame, cf_scores: str, model_scores: str, output: str, cf_weight: float = CF_WEIGHT
+    candidates: DataFrame,
+    cf_scores: str,
+    model_scores: str,
+    output: str,
+    cf_weight: float = CF_WEIGHT,
+    fitted_weights: str | None = None,
 ) -> DataFrame:
-    """Publish a prediction for every candidate row from two score tables, without scoring again."""
+    """Publish a prediction for every candidate row from two score tables, without scoring again.
+
+    ``fitted_weights`` names a table of weights by branch, which take precedence over ``cf_weight``.
+    """
     spark = candidates.sparkSession
     aligned = align_predictions(candidates, Table(spark, cf_scores).read(), Table(spark, model_scores).read())
-    predictions = materialize(blend(aligned, cf_weight))
+    if fitted_weights:
+        blended = blend_by_branch(aligned, Table(spark, fitted_weights).read(), cf_weight)
+    else:
+        blended = blend(aligned, cf_weight)
+    predictions = materialize(blended.drop("branch"))
     if not predictions.where(predictions.prediction.isNull()).isEmpty():
         raise ValueError(f"Some candidates have no score in {cf_scores} or in {model_scores}")
     write_predictions(predictions, output)

@@ -145,6 +145,11 @@ def ingest(spark: SparkSession, files: Mapping[str, str], store: str, delivery_i
     return reduce(DataFrame.unionByName, concurrently(spark, *(partial(load, name) for name in files)))
 
 
+def read_ingested(spark: SparkSession, store: str, delivery_id: str) -> dict[str, DataFrame]:
+    """The typed rows of each feed of a delivery that :func:`ingest` has loaded."""
+    return {name: Table(spark, f"{store}/{name}").read_part(delivery_id).drop("delivery_id") for name in FEEDS}
+
+
 def _first_line(spark: SparkSession, path: str) -> str | None:
     heads = (spark.read.text(file).head() for file in filesystem.data_files(spark, path))
     return next((head.value for head in heads if head is not None), None)

@@ -82,7 +82,10 @@ class Table:
     def read_part(self, label: str) -> DataFrame:
         """The rows that the write with this label added."""
         entry = self._entry()
-        return self._scan(entry, [part for part in entry["parts"] if part["label"] == label])
+        parts = [part for part in entry["parts"] if part["label"] == label]
+        if not parts:
+            raise FileNotFoundError(f"{label} has not been written to {self.path}")
+        return self._scan(entry, parts)
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose keys occur in ``rows``; no shuffle of the table if those are few."""

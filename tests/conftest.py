@@ -3,7 +3,9 @@ import os
 import pytest
 
 from ratecast.session import build_session
+from ratecast.sources.tables import CommitLog
 from tests import made_up
+from tests.support import stoppable
 
 # Short queries on small inputs never earn back the optimising compiler's work.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -27,6 +29,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_commits():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(CommitLog, "commit", stoppable(CommitLog.commit))
+        yield
+
+
 @pytest.fixture(scope="session")
 def dataset():
     """A dataset with enough ratings for the accuracy bounds to hold."""

@@ -1,5 +1,6 @@
 """Helpers shared by the tests."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import duckdb
@@ -11,7 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratecast.sources.datasets import SCHEMAS
-from ratecast.sources.tables import CommitLog
+
+_STOPS = {}
 
 
 def _arrow_table(schema, rows):
@@ -42,10 +44,15 @@ def tuples(rows):
     return sorted(map(tuple, rows.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(rows):
+    """The plan of a DataFrame as it now stands."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(rows):
     """Run a DataFrame and return the plan that adaptive execution settled on."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString()
+    return physical_plan(rows)
 
 
 def run_sql(statement, data_dir):
@@ -78,18 +85,35 @@ def assert_matches_sql(rows, statement, data_dir):
     assert_same_rows(actual.to_pandas(), expected.to_pandas())
 
 
-@contextmanager
-def stopped_at_commit(path_ending, version, completed=False):
-    """Expect the body to die at one commit of one table: just before it, or just after if ``completed``."""
-    commit = CommitLog.commit
+def stoppable(commit):
+    """Wrap ``CommitLog.commit`` so that it fails where :func:`stopped_at_commit` says."""
 
-    def failing_commit(log, entry, follows):
-        is_the_one = log.path.endswith(path_ending) and follows.get("version", 0) + 1 == version
-        if completed or not is_the_one:
+    def commit_or_stop(log, entry, follows):
+        completed = _STOPS.pop((log.path, follows.get("version", 0) + 1), None)
+        if completed is not False:
             commit(log, entry, follows)
-        if is_the_one:
+        if completed is not None:
             raise RuntimeError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(CommitLog, "commit", failing_commit)
-        yield
+    return commit_or_stop
+
+
+def stopped_at_commit(path, version, completed=False):
+    """Expect the block to die at one commit of one table: just before it, or just after if ``completed``."""
+    _STOPS[str(path), version] = completed
+    return pytest.raises(Exception, match="stopped by the test")
+
+
+@contextmanager
+def started_together(request, test, check):
+    """Start ``check`` for every selected case of a parametrised test, since one small job leaves most cores idle.
+
+    Gives a function that waits for the case with the given parameters and raises what it raised.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.function is test]
+    pool = ThreadPoolExecutor(6)
+    running = [pool.submit(check, **case) for case in cases]
+    try:
+        yield lambda **case: running[cases.index(case)].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
