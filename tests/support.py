@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -55,6 +56,20 @@ def executed_plan(rows):
     return physical_plan(rows)
 
 
+@contextmanager
+def written_plans():
+    """Gather the plan of every table that the block writes, scratch tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield plans
+
+
 def run_sql(statement, data_dir):
     """The result of a DuckDB statement over a dataset, as an Arrow table."""
     with duckdb.connect() as connection:
