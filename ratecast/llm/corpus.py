@@ -7,12 +7,14 @@ ids last and equal ids by that hash; "earliest" always means first in this order
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.skew import top_k
+from ratecast.skew import lookup, top_k
+from ratecast.workspace import configured, materialize_last
 
 DOC_TYPE = "struct<lacks_id: boolean, doc_id: bigint, text_hash: bigint>"
 
@@ -22,15 +24,20 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def key_of(doc_id: Column, text_hash: Column) -> Column:
-    """The column ``doc`` from its two parts."""
-    fields = doc_id.isNull().alias("lacks_id"), doc_id.cast("bigint").alias("doc_id"), text_hash.alias("text_hash")
-    return F.struct(*fields).alias("doc")
+def compute_findings(docs: DataFrame, steps: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    """Store ``steps(docs, *arguments)``, and remove the scratch tables that it needed.
+
+    Findings are small next to the corpus. Where they measure so in every partition, joins hash
+    them, which spares the large side its sorting.
+    """
+    with configured(docs.sparkSession, {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}):
+        return materialize_last(docs.sparkSession, lambda: steps(docs, *arguments))
 
 
 def doc_key() -> Column:
     """The column ``doc`` of a document."""
-    return key_of(F.col("doc_id"), F.xxhash64("text"))
+    # Keys have this type when read from a table. Joining them to any other would cost a second shuffle.
+    return F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text")).cast(DOC_TYPE).alias("doc")
 
 
 def or_empty(text: Column | str) -> Column:
@@ -43,6 +50,11 @@ def keyed_bytes(docs: DataFrame) -> DataFrame:
     return docs.select(doc_key(), or_empty("text").cast("binary").alias("text"))
 
 
+def with_text(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the ``text`` to a table with one row per ``doc``."""
+    return lookup(docs.select(doc_key(), "text"), wanted, "doc", "inner").dropDuplicates(["doc"])
+
+
 def pack(docs: DataFrame) -> DataFrame:
     """Each row as its ``doc`` and one struct ``row``, where its columns can clash with no others."""
     return docs.select(doc_key(), F.struct("*").alias("row"))

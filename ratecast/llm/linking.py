@@ -17,14 +17,29 @@ PairTest = Callable[[Column, Column], Column]
 CENTRE_GROWTH = 64
 
 
-def linked_groups(
-    postings: DataFrame, describe: Callable[[DataFrame], DataFrame], plausible: PairTest, similar: PairTest
-) -> DataFrame:
-    """Map each linked ``node`` of ``postings`` (``bucket``, ``node``) to one ``root`` per connected group.
+def shared_buckets(postings: DataFrame) -> DataFrame:
+    """The ``postings`` (``bucket``, ``node``) that are not alone in their bucket, with one centre marked in each."""
+    shared = (
+        postings.groupBy("bucket")
+        .agg(F.min("node").alias("centre"), F.count("*").alias("n_members"))
+        .where(F.col("n_members") > 1)
+    )
+    members = lookup(postings, shared, "bucket", "inner").select(
+        "bucket",
+        "node",
+        F.col("node").alias("root"),
+        (F.col("node") == F.col("centre")).alias("is_centre"),
+        F.lit(1).alias("n_centres"),
+        "n_members",
+    )
+    return materialize(members)
+
+
+def linked_groups(members: DataFrame, details: DataFrame, plausible: PairTest, similar: PairTest) -> DataFrame:
+    """Map each linked ``node`` among the :func:`shared_buckets` to one ``root`` per connected group.
 
-    Two nodes are linked if they share a bucket, their small sketches are ``plausible`` and their
-    contents are ``similar``. ``describe`` adds ``sketch`` and ``content`` to a table of nodes; it
-    is asked only about those that share a bucket.
+    ``details`` is a stored table with the ``sketch`` and ``content`` of those nodes. Two are linked
+    if they share a bucket, their small sketches are ``plausible`` and their contents are ``similar``.
 
     The first pass compares each bucket's members with one centre, which settles a bucket of near
     copies of any size with one comparison per member. A star can miss a link between two of its
@@ -32,8 +47,6 @@ def linked_groups(
     used centres leave and new ones are drawn from outside its largest group. Members of one group
     are never compared again, and the result equals that of comparing all pairs.
     """
-    members = materialize(_first_stars(postings))
-    details = materialize(describe(members.select("node").distinct()).select("node", "sketch", "content"))
     groups = members.select("node", "root").limit(0)
     centres = 1
     while not members.isEmpty():
@@ -49,22 +62,6 @@ def linked_groups(
     return groups
 
 
-def _first_stars(postings: DataFrame) -> DataFrame:
-    shared = (
-        postings.groupBy("bucket")
-        .agg(F.min("node").alias("centre"), F.count("*").alias("n_members"))
-        .where(F.col("n_members") > 1)
-    )
-    return lookup(postings, shared, "bucket", "inner").select(
-        "bucket",
-        "node",
-        F.col("node").alias("root"),
-        (F.col("node") == F.col("centre")).alias("is_centre"),
-        F.lit(1).alias("n_centres"),
-        "n_members",
-    )
-
-
 def _next_stars(members: DataFrame, centres: int) -> DataFrame:
     """The buckets that still hold several groups, with about ``centres`` of their outsiders marked, or all."""
     unsettled = (

@@ -22,11 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.llm.arrays import let, word_windows
-from ratecast.llm.corpus import DOC_TYPE, doc_key, keyed_bytes, pack_once, unpack
-from ratecast.llm.linking import linked_groups
+from ratecast.llm.corpus import DOC_TYPE, compute_findings, keyed_bytes, pack_once, unpack, with_text
+from ratecast.llm.linking import linked_groups, shared_buckets
 from ratecast.llm.words import ASCII_WHITE_SPACE, Words, hash_each, scramble, slices
 from ratecast.skew import lookup
-from ratecast.workspace import materialize, materialize_last
+from ratecast.workspace import materialize
 
 _SKETCHES = f"doc {DOC_TYPE}, n_shingles bigint, digest binary, buckets array<bigint>, parities array<bigint>"
 
@@ -65,7 +65,7 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     A row without an id is kept only if its component has no id at all. Repeated rows get the same
     result. Other columns are ignored, and no rows give no rows.
     """
-    components = materialize_last(docs.sparkSession, lambda: _components(docs, settings))
+    components = compute_findings(docs, _components, settings)
     component_id = F.col("earliest.doc_id")
     kept = F.col("doc.doc_id").eqNullSafe(component_id)
     return components.select("doc.doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
@@ -73,7 +73,7 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """Exactly one row, the earliest, of each component of :func:`near_duplicates`, with all its columns."""
-    components = materialize_last(docs.sparkSession, lambda: _components(docs, settings))
+    components = compute_findings(docs, _components, settings)
     return unpack(pack_once(docs).join(components.where("doc != earliest"), "doc", "left_anti"))
 
 
@@ -91,18 +91,10 @@ def _components(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-
-    def with_content(nodes: DataFrame) -> DataFrame:
-        texts = docs.select(doc_key(), F.col("text").alias("content")).dropDuplicates(["doc"])
-        found = texts.join(sets.join(nodes, "node", "left_semi"), "doc")
-        return found.withColumn("content", _normalised(F.col("content")))
-
-    groups = linked_groups(
-        sets.select(F.explode("buckets").alias("bucket"), "node"),
-        with_content,
-        partial(_could_be_similar, settings),
-        partial(_is_similar, settings),
-    )
+    members = shared_buckets(sets.select(F.explode("buckets").alias("bucket"), "node"))
+    wanted = sets.select("doc", "node", "sketch").join(members.select("node").distinct(), "node", "left_semi")
+    details = materialize(with_text(wanted, docs).select("node", "sketch", _normalised(F.col("text")).alias("content")))
+    groups = linked_groups(members, details, partial(_could_be_similar, settings), partial(_is_similar, settings))
     grouped = sets.join(groups, "node", "left").select("digest", "doc", F.coalesce("root", "node").alias("root"))
     earliest = lookup(grouped, grouped.groupBy("root").agg(F.min("doc").alias("earliest")), "root")
     found = lookup(sketches, earliest.select("digest", "earliest"), "digest")

@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.llm.arrays import total, touching_groups
-from ratecast.llm.corpus import DOC_TYPE, keyed_bytes, pack_once, unpack
+from ratecast.llm.corpus import DOC_TYPE, compute_findings, keyed_bytes, pack_once, unpack
 from ratecast.llm.words import ASCII_NON_WORD, Words, hash_each, ranges, scramble, slices
 from ratecast.skew import lookup
-from ratecast.workspace import materialize, materialize_last
+from ratecast.workspace import materialize
 
 # The least number of line feeds between two words of different units.
 _LINE_FEEDS = {"line": 1, "paragraph": 2}
@@ -60,7 +60,7 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
     these names are replaced; others pass through. Null and empty texts stay as they are. Rows that
     repeat both id and text are one document and come out once. No rows give no rows.
     """
-    removals = materialize_last(docs.sparkSession, lambda: _removals(docs, settings))
+    removals = compute_findings(docs, _removals, settings)
     spans, text = F.coalesce("spans", F.array()), F.col("row.text")
     # Only the texts that change are sent to Python.
     cleaned = F.arrow_udf(_cut, "string")(F.when(F.size(spans) > 0, text.cast("binary")), spans)
