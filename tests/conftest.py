@@ -1,11 +1,12 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ratecast.session import build_session
 from ratecast.sources.tables import CommitLog
 from tests import made_up
-from tests.support import stoppable
+from tests.support import recording, stoppable
 
 # Short queries on small inputs never earn back the optimising compiler's work.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -30,9 +31,11 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session", autouse=True)
-def stoppable_commits():
+def instrumented_writes():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(CommitLog, "commit", stoppable(CommitLog.commit))
+        for method in ("parquet", "saveAsTable"):
+            patch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
         yield
 
 

@@ -2,19 +2,20 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratecast.sources.datasets import SCHEMAS
 
 _STOPS = {}
+_PLANS = ContextVar("plans", default=None)
 
 
 def _arrow_table(schema, rows):
@@ -56,18 +57,25 @@ def executed_plan(rows):
     return physical_plan(rows)
 
 
-@contextmanager
-def written_plans():
-    """Gather the plan of every table that the block writes, scratch tables included."""
-    plans, write = [], DataFrameWriter.parquet
+def recording(write):
+    """Wrap a method of ``DataFrameWriter`` so that it reports to :func:`written_plans`."""
 
     def record_and_write(writer, *args, **options):
-        plans.append(physical_plan(writer._df))
+        if (plans := _PLANS.get()) is not None:
+            plans.append(physical_plan(writer._df))
         write(writer, *args, **options)
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", record_and_write)
-        yield plans
+    return record_and_write
+
+
+@contextmanager
+def written_plans():
+    """Gather the plan of every table that the block writes outside a stream, scratch tables included."""
+    enclosing = _PLANS.set([])
+    try:
+        yield _PLANS.get()
+    finally:
+        _PLANS.reset(enclosing)
 
 
 def run_sql(statement, data_dir):
