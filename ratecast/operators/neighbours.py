@@ -116,26 +116,6 @@ class NeighbourPredictor:
         branch = F.when(is_warm(), weighed).otherwise(F.col("branch"))
         return lookup(candidates, self._scored(pairs).select(*PAIR, branch.alias("branch"), "cf_score"), PAIR)
 
-    def estimate(self, candidates: DataFrame, inexact_share: float = 0.04, min_history: int = 100) -> DataFrame:
-        """Add ``branch`` and ``cf_score``, sparing the work for the rows that cost the most.
-
-        A row costs as much as its user's history is long, and the score from a long history lies
-        near the user's mean. So the rows with the longest histories, at least ``min_history``,
-        get that mean. They are never more than ``inexact_share`` of the warm rows; all other
-        scores are exact. Warm rows keep the branch ``warm``.
-        """
-        pairs = index_pairs(self.matrix, candidates, self.settings)
-        # There is one row per distinct history length: at most sqrt(2 * ratings) of them.
-        lengths = lookup(candidates.select(*PAIR), pairs.where(is_warm()), PAIR, "inner").groupBy("n_rated").count()
-        from_longest = Window.orderBy(F.desc("n_rated"))
-        share = F.sum("count").over(from_longest) / F.sum("count").over(Window.partitionBy())
-        affordable = lengths.withColumn("share", share).where(F.col("share") <= inexact_share)
-        shortest = affordable.agg(F.min("n_rated")).first()[0]
-        if shortest is not None:
-            spared = F.when(F.col("n_rated") >= max(shortest, min_history), F.col("user_mean"))
-            pairs = pairs.withColumn("fallback", F.coalesce("fallback", spared))
-        return lookup(candidates, self._scored(pairs).select(*PAIR, "branch", "cf_score"), PAIR)
-
     def weights(self, candidates: DataFrame) -> DataFrame:
         """Every business that the user of a distinct warm pair rated, weighed against the target."""
         warm = index_pairs(self.matrix, candidates, self.settings).where(is_warm())
@@ -159,9 +139,11 @@ class NeighbourPredictor:
         return lookup(history, correlated, BUSINESS_PAIR)
 
     def _correlated(self, warm: DataFrame) -> DataFrame:
-        if self.all_correlations is None:
-            return materialize(both_directions(correlations(self.matrix, self.settings.min_common, targets=warm)))
-        return lookup(self.all_correlations, warm.select("business_key").distinct(), "business_key", "left_semi")
+        targets = warm.select("business_key").distinct()
+        if self.all_correlations is not None:
+            return lookup(self.all_correlations, targets, "business_key", "left_semi")
+        computed = both_directions(correlations(self.matrix, self.settings.min_common, targets))
+        return materialize(lookup(computed, targets, "business_key", "left_semi"))
 
     def _kept(self, warm: DataFrame) -> DataFrame:
         weighted = weigh(self.contenders(warm), self.settings.min_common, self.settings.scale)

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from ratecast.functions.numeric import pearson_similarity
 from ratecast.operators.ratings import RatingMatrix
-from ratecast.skew import lookup, tiled_join, top_k
+from ratecast.skew import lookup, tiled_self_join, top_k
 from ratecast.workspace import materialize
 
 BUSINESS_PAIR = ["business_key", "neighbour_key"]
 
-_SUMS = ["n_common", "sum_xy", "sum_xx", "sum_yy"]
+SUMS = ["n_common", "sum_x", "sum_y", "sum_xy", "sum_xx", "sum_yy"]
 
 # Looking raters up afterwards makes a pair about this many times dearer than joining them.
 _LOOKUP_COST = 3
@@ -34,11 +34,11 @@ def correlations(matrix: RatingMatrix, min_common: int = 3, targets: DataFrame |
 
     Ratings are centred on each business's mean over all its raters, not only the common ones, so
     this is not ``F.corr``. A pair without spread keeps its row, with a null weight. Each pair
-    comes once, in either order, and a business is also paired with itself. With ``targets`` (a
+    comes once, lower key first, and a business is also paired with itself. With ``targets`` (a
     ``business_key`` column), only pairs that include one of them are computed.
     """
     weight = pearson_similarity(F.col("sum_xy"), F.col("sum_xx"), F.col("sum_yy"))
-    return _co_rating_sums(matrix, min_common, targets).select(*BUSINESS_PAIR, "n_common", weight.alias("weight"))
+    return co_rating_sums(matrix, min_common, targets).select(*BUSINESS_PAIR, "n_common", weight.alias("weight"))
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
@@ -65,12 +65,18 @@ def most_similar(correlated: DataFrame, k: int = 15) -> DataFrame:
     return top_k(positive, "business_key", [F.desc("weight"), "neighbour_key"], k, "neighbour_rank")
 
 
-def count_co_raters(matrix: RatingMatrix, wanted: DataFrame, targets: DataFrame) -> DataFrame:
-    """``n_common``, 0 included, of distinct ``wanted`` pairs whose ``business_key`` is in ``targets``."""
-    proposing, long_histories = _hold_back(matrix, _deviations(matrix, min_raters=1), n_held=2)
+def count_co_raters(matrix: RatingMatrix, wanted: DataFrame) -> DataFrame:
+    """``n_common``, 0 included, of distinct ``wanted`` pairs.
+
+    Only the ratings of businesses that occur in ``wanted`` are joined, and on the left only those of its left ends.
+    """
+    wanted = materialize(wanted)
+    involved = wanted.select(F.explode(F.array(*BUSINESS_PAIR)).alias("business_key")).distinct()
+    cells = materialize(lookup(_deviations(matrix, min_raters=1), involved, "business_key", "left_semi"))
+    proposing, long_histories = _hold_back(matrix, cells, n_held=2)
     unordered = {"lower_key": F.least(*BUSINESS_PAIR), "higher_key": F.greatest(*BUSINESS_PAIR)}
-    joined = _joined_sums(proposing, targets).withColumns(unordered).drop(*BUSINESS_PAIR)
-    sums = wanted.withColumns(unordered).join(joined, list(unordered), "left").drop(*unordered).fillna(0, _SUMS)
+    joined = _joined_sums(proposing, targets=wanted).withColumnsRenamed(dict(zip(BUSINESS_PAIR, unordered)))
+    sums = wanted.withColumns(unordered).join(joined, list(unordered), "left").drop(*unordered).fillna(0, SUMS)
     return _add_held_raters(sums, long_histories).select(*BUSINESS_PAIR, "n_common")
 
 
@@ -80,7 +86,7 @@ def shared_audiences(matrix: RatingMatrix, min_common: int = 3, min_overlap: flo
     The overlap cannot exceed the ratio of the two sizes, so pairs of very unequal popularity are
     discarded before any shuffle. No qualifying pair is missed.
     """
-    pairs = _co_rating_sums(matrix, min_common, min_size_ratio=min_overlap).where(_different())
+    pairs = co_rating_sums(matrix, min_common, min_size_ratio=min_overlap).where(_different())
     audiences = matrix.businesses.select("business_key", "business_id", "n_raters")
     pairs = lookup(pairs, audiences, "business_key")
     pairs = lookup(pairs, audiences.toDF("neighbour_key", "neighbour_id", "neighbour_raters"), "neighbour_key")
@@ -94,9 +100,10 @@ def _different() -> Column:
     return F.col("business_key") != F.col("neighbour_key")
 
 
-def _co_rating_sums(
+def co_rating_sums(
     matrix: RatingMatrix, min_common: int, targets: DataFrame | None = None, min_size_ratio: float = 0.0
 ) -> DataFrame:
+    """The ``SUMS`` over the common raters of each pair that :func:`correlations` has, on centred ratings."""
     proposing, long_histories = _hold_back(matrix, _deviations(matrix, min_common), n_held=min_common - 1)
     sums = _add_held_raters(_joined_sums(proposing, targets, min_size_ratio), long_histories)
     return sums.where(F.col("n_common") >= min_common)
@@ -134,17 +141,17 @@ def _hold_back(matrix: RatingMatrix, cells: DataFrame, n_held: int) -> tuple[Dat
     return cells.where(~is_long).unionByName(rest), long_histories
 
 
-def _terms(x: Column, y: Column) -> list[Column]:
-    """What one common rater with deviations ``x`` and ``y`` adds to each of the sums."""
-    return [term.alias(name) for term, name in zip([F.lit(1).cast("long"), x * y, x * x, y * y], _SUMS)]
+def terms(x: Column, y: Column) -> list[Column]:
+    """What one common rater with the values ``x`` and ``y`` adds to each of the ``SUMS``."""
+    return [term.alias(name) for term, name in zip([F.lit(1).cast("long"), x, y, x * y, x * x, y * y], SUMS)]
 
 
-def _total(terms: DataFrame) -> DataFrame:
-    return terms.groupBy(*BUSINESS_PAIR).agg(*(F.sum(name).alias(name) for name in _SUMS))
+def _total(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*BUSINESS_PAIR).agg(*(F.sum(name).alias(name) for name in SUMS))
 
 
 def _joined_sums(cells: DataFrame, targets: DataFrame | None, min_size_ratio: float = 0.0) -> DataFrame:
-    """Sums over the raters in ``cells``. A pair of two targets is produced by its lower key."""
+    """Sums over the raters in ``cells``. Each pair that includes a target comes once, lower key first."""
     if targets is None:
         cells = cells.withColumn("is_target", F.lit(True))
     else:
@@ -157,12 +164,16 @@ def _joined_sums(cells: DataFrame, targets: DataFrame | None, min_size_ratio: fl
         "deviation": "neighbour_deviation",
         "is_target": "neighbour_is_target",
     }
-    met = tiled_join(sized.where("is_target"), sized.withColumnsRenamed(as_neighbour), "user_key", *BUSINESS_PAIR)
-    met = met.where(~F.col("neighbour_is_target") | (F.col("business_key") <= F.col("neighbour_key")))
+    sides = sized.where("is_target"), sized.withColumnsRenamed(as_neighbour)
+    met = tiled_self_join(*sides, "user_key", *BUSINESS_PAIR, None if targets is None else F.col("neighbour_is_target"))
     if min_size_ratio:
         sizes = ["n_raters", "neighbour_raters"]
         met = met.where(F.least(*sizes) / F.greatest(*sizes) >= min_size_ratio)
-    return _total(met.select(*BUSINESS_PAIR, *_terms(F.col("deviation"), F.col("neighbour_deviation"))))
+    in_order = F.col("business_key") <= F.col("neighbour_key")
+    own, other = F.col("deviation"), F.col("neighbour_deviation")
+    x, y = F.when(in_order, own).otherwise(other), F.when(in_order, other).otherwise(own)
+    keys = F.least(*BUSINESS_PAIR).alias("business_key"), F.greatest(*BUSINESS_PAIR).alias("neighbour_key")
+    return _total(met.select(*keys, *terms(x, y)))
 
 
 def _add_held_raters(sums: DataFrame, long_histories: DataFrame | None) -> DataFrame:
@@ -176,7 +187,7 @@ def _add_held_raters(sums: DataFrame, long_histories: DataFrame | None) -> DataF
     def probe(held: DataFrame, held_at: str, other: DataFrame, other_at: str) -> DataFrame:
         raters = lookup(sums.select(*BUSINESS_PAIR), held, held_at, "inner")
         common = lookup(raters, other, ["user_key", other_at], "inner")
-        return common.select(*BUSINESS_PAIR, *_terms(F.col("x"), F.col("y")))
+        return common.select(*BUSINESS_PAIR, *terms(F.col("x"), F.col("y")))
 
     # A rater held back at both ends is found by the first probe alone.
     first = probe(at_business.where("is_held"), "business_key", at_neighbour, "neighbour_key")

@@ -40,22 +40,38 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], lef
     do this: it sees the input of a join, and here only the output is large. For the same reason
     the number of partitions is pinned.
     """
-    partitions = shuffle_partitions(left.sparkSession)
-    tile = [*_names(keys), "_left", "_right"]
-
-    def strips(side: str) -> Column:
-        return F.ceil(F.col(f"n_{side}") / TILE_SIDE)
-
-    def spread(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        return (
-            rows.withColumn(f"_{own}", F.pmod(F.xxhash64(row_id), strips(own)))
-            .withColumn(f"_{other}", F.explode(F.sequence(F.lit(0), strips(other) - 1)))
-            .drop("n_left", "n_right")
-            .repartition(partitions, *tile)
-        )
-
-    right_tiles = spread(right, right_id, "right", "left").hint("merge")
-    return spread(left, left_id, "left", "right").join(right_tiles, tile).drop("_left", "_right")
+    tiles = _join_tiles(_spread(left, left_id, "left", "right"), _spread(right, right_id, "right", "left"), keys)
+    return tiles.drop("_left", "_right")
+
+
+def tiled_self_join(
+    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, also_left: Column | None = None
+) -> DataFrame:
+    """A :func:`tiled_join` of rows with themselves, in which every two meet once and not in both orders.
+
+    If ``left`` has only some of the rows of ``right``, ``also_left`` tells which. Rows that are on
+    both sides are sent only to the tiles on and above the diagonal.
+    """
+    above, diagonal = F.col("_left") < F.col("_right"), F.col("_left") == F.col("_right")
+    one_sided = F.lit(False) if also_left is None else ~also_left
+    left_tiles = _spread(left, left_id, "left", "right").where(above | diagonal | F.lit(also_left is not None))
+    right_tiles = _spread(right, right_id, "right", "left").where(above | diagonal | one_sided)
+    met = _join_tiles(left_tiles, right_tiles, key)
+    return met.where(above | one_sided | (F.col(left_id) <= F.col(right_id))).drop("_left", "_right")
+
+
+def _spread(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+    own_strips, other_strips = (F.ceil(F.col(f"n_{side}") / TILE_SIDE) for side in (own, other))
+    return (
+        rows.withColumn(f"_{own}", F.pmod(F.xxhash64(row_id), own_strips))
+        .withColumn(f"_{other}", F.explode(F.sequence(F.lit(0), other_strips - 1)))
+        .drop("n_left", "n_right")
+    )
+
+
+def _join_tiles(left: DataFrame, right: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    partitions, tile = shuffle_partitions(left.sparkSession), [*_names(keys), "_left", "_right"]
+    return left.repartition(partitions, *tile).join(right.repartition(partitions, *tile).hint("merge"), tile)
 
 
 def fan_out(left: DataFrame, right: DataFrame, keys: str | Sequence[str], left_id: str, right_id: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from ratecast import skew
@@ -45,6 +46,16 @@ def test_tiled_join_spreads_one_big_key_and_meets_every_pair_once(spark):
     assert max(per_task) < sum(per_task) / 3
 
 
+@pytest.mark.parametrize("n_left", [700, 300])
+def test_tiled_self_join_meets_every_two_rows_once(spark, n_left):
+    rows = spark.range(700).selectExpr("id AS a", "'hot' AS key", "700 AS n_left", "700 AS n_right")
+    also_left = F.col("b") < n_left if n_left < 700 else None
+    sides = rows.where(F.col("a") < n_left), rows.withColumnRenamed("a", "b")
+    met = skew.tiled_self_join(*sides, "key", "a", "b", also_left)
+    unordered = met.select(F.least("a", "b"), F.greatest("a", "b")).distinct()
+    assert met.count() == unordered.count() == sum(700 - a for a in range(n_left))
+
+
 def test_top_k_cuts_groups_before_the_shuffle(spark):
     best = skew.top_k(hot_rows(spark), "key", [F.desc("id")], 2, "place")
     assert "row_number(), 2, Partial" in executed_plan(best)
