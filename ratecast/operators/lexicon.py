@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +10,6 @@ from ratecast.operators.ratings import PAIR, pair_ratings
 from ratecast.skew import lookup
 from ratecast.workspace import materialize
 
-# Spark ML broadcasts all weights. Above this many words they stay in a table instead.
-_MAX_BROADCAST_WORDS = 1_000_000
-
-# Up to this many words Spark ML solves the normal equations directly, in one pass.
-_MAX_DIRECT_WORDS = 4096
-
 _MAX_ITERATIONS = 1000
 _WEIGHT_TOLERANCE = 0.002
 
@@ -34,41 +26,14 @@ def learn_lexicon(tips: DataFrame, ratings: DataFrame, min_tips: int = 20, penal
     counts = rated.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n_tips"))
     vocabulary = materialize(counts.where(F.col("n_tips") >= min_tips))
 
-    n_words = vocabulary.count()
-    if not n_words:
+    if vocabulary.isEmpty():
         return vocabulary.withColumn("weight", F.lit(0.0))
     mean = rated.agg(F.avg("rating")).first()[0]
     examples = rated.select("example", "tokens", (F.col("rating") - mean).alias("target"))
-    solve = _solve_with_broadcast if n_words <= _MAX_BROADCAST_WORDS else _solve_with_joins
-    return solve(examples, vocabulary, penalty)
-
-
-def _solve_with_broadcast(examples: DataFrame, vocabulary: DataFrame, penalty: float) -> DataFrame:
-    spark = examples.sparkSession
-    words = sorted(vocabulary.collect())
-    # Spark gives no weight to a word that is in every example. An example without words or
-    # target rules that out and adds nothing to the error.
-    blank = spark.range(1).select(F.array().cast("array<string>").alias("tokens"), F.lit(0.0).alias("target"))
-    examples = examples.drop("example").unionByName(blank)
-    # Each solver averages the squared error and divides regParam by its own measure of the label's spread.
-    solver, stddev = ("normal", F.stddev_pop) if len(words) <= _MAX_DIRECT_WORDS else ("l-bfgs", F.stddev_samp)
-    n_examples, spread = examples.agg(F.count("*"), stddev("target")).first()
-    encoder = CountVectorizerModel.from_vocabulary([word.token for word in words], "tokens", "features")
-    regression = LinearRegression(
-        labelCol="target",
-        regParam=penalty * spread / n_examples,
-        fitIntercept=False,
-        standardization=False,
-        solver=solver,
-        maxIter=_MAX_ITERATIONS,
-        tol=1e-9,
-    )
-    weights = regression.fit(encoder.transform(examples)).coefficients.toArray().tolist()
-    rows = [(word.token, word.n_tips, weight) for word, weight in zip(words, weights)]
-    return spark.createDataFrame(rows, "token string, n_tips bigint, weight double")
+    return _solve(examples, vocabulary, penalty)
 
 
-def _solve_with_joins(examples: DataFrame, vocabulary: DataFrame, penalty: float) -> DataFrame:
+def _solve(examples: DataFrame, vocabulary: DataFrame, penalty: float) -> DataFrame:
     """Conjugate gradients on the normal equations, with one table row per word as the only state.
 
     No weight is further from the optimum than the length of the residual over ``penalty``.
