@@ -19,6 +19,7 @@ from pyspark.sql.types import MapType, StructType
 
 from ratecast import filesystem
 from ratecast.skew import latest_per_key, lookup
+from ratecast.sources.buckets import Buckets
 from ratecast.workspace import materialize
 
 
@@ -53,14 +54,19 @@ class Table:
     """A stored table: a first folder of rows, then one folder for each later write.
 
     With ``keys``, a later row replaces the earlier row of its key, so a write costs only as
-    much as what it changes. After ``max_parts`` writes the folders are folded into one.
+    much as what it changes. After ``max_parts`` writes the folders are folded into one. If the table
+    is ``bucketed``, that first folder is laid out for :meth:`read_matching`. Without keys, every
+    ``max_parts`` folders of like size are folded into one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), max_parts: int = 32):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), max_parts: int = 32, bucketed: bool = False
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.max_parts = max_parts
+        self.bucketed = bucketed
         self._log = CommitLog(spark, path)
 
     def version(self) -> int:
@@ -71,6 +77,10 @@ class Table:
         """Whether a write has been completed."""
         return self.version() > 0
 
+    def source_version(self) -> int | None:
+        """For a table that is derived from another, the version of that one which it was last said to reflect."""
+        return self._log.entry().get("source_version")
+
     def has(self, label: str) -> bool:
         """Whether the write with this label is part of the table."""
         return any(part["label"] == label for part in self._log.entry().get("parts", []))
@@ -87,18 +97,30 @@ class Table:
             raise FileNotFoundError(f"{label} has not been written to {self.path}")
         return self._scan(entry, parts)
 
-    def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose keys occur in ``rows``; no shuffle of the table if those are few."""
-        return lookup(self.read(), rows.select(*self.keys), self.keys, "left_semi")
-
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def read_since(self, version: int) -> DataFrame:
+        """The rows written after a version. If the table was folded meanwhile, that includes all others."""
+        entry, earlier = self._entry(), self._entry(version)["parts"]
+        parts = [part for part in entry["parts"] if part not in earlier]
+        return self._resolve({**entry, "parts": parts}) if parts else self._resolve(entry).limit(0)
+
+    def read_matching(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """The stored rows whose keys occur in ``rows``. A bucketed folder is pruned and never shuffled."""
+        entry, wanted = self._entry(version), rows.select(*self.keys)
+        first, *later = entry["parts"]
+        if "n_buckets" not in first:
+            return lookup(self._resolve(entry), wanted, self.keys, "left_semi")
+        layout = StructType.fromJson(entry["schema"]), self.keys, first["n_buckets"]
+        found = Buckets.open(self.spark, f"{self.path}/{first['folder']}", *layout).matching(wanted)
+        return lookup(self._resolve(entry, found), wanted, self.keys, "left_semi") if later else found
+
+    def replace(self, rows: DataFrame, source_version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole content, and return a scan of the stored copy."""
         previous = self._log.entry()
-        entry = {"schema": rows.schema.jsonValue(), "keys": self.keys, "parts": [self._write(rows, None)]}
-        self._log.commit(entry, previous)
+        entry = {"schema": rows.schema.jsonValue(), "keys": self.keys, "parts": [self._write(rows, None, True)]}
+        self._log.commit({**entry, "source_version": source_version}, previous)
         return self._resolve(entry)
 
-    def add(self, rows: DataFrame, label: str | None = None) -> None:
+    def add(self, rows: DataFrame, label: str | None = None, source_version: int | None = None) -> None:
         """Append ``rows``, or upsert them (one per key) if the table has keys.
 
         A write whose ``label`` is already in the table is skipped, which makes retries harmless.
@@ -107,21 +129,31 @@ class Table:
         if label is not None and self.has(label):
             return
         previous = self._log.entry()
-        parts = [*previous.get("parts", []), self._write(rows, label)]
+        parts = [*previous.get("parts", []), self._write(rows, label, is_first=not previous)]
         entry = {"schema": rows.schema.jsonValue(), "keys": self.keys, **previous, "parts": parts}
-        if entry["keys"] and len(parts) > self.max_parts:
-            entry["parts"] = [self._write(self._resolve(entry), label)]
-        self._log.commit(entry, previous)
+        entry["source_version"] = source_version or previous.get("source_version")
+        self._log.commit({**entry, "parts": self._folded(entry, label)}, previous)
 
-    def merge(self, rows: DataFrame) -> None:
-        """Upsert those of ``rows`` that differ from what is stored; if none does, write nothing."""
+    def merge(self, rows: DataFrame, source_version: int | None = None) -> None:
+        """Upsert those of ``rows`` that differ from what is stored; if nothing is new, write nothing."""
         rows = materialize(rows)
         content = _comparable(rows.schema)
         stored = self.read_matching(rows).select(*self.keys, content.alias("_stored"))
         compared = lookup(rows, stored, self.keys)
         changed = materialize(compared.where(~content.eqNullSafe(F.col("_stored"))).drop("_stored"))
-        if not changed.isEmpty():
-            self.add(changed)
+        if source_version not in (None, self.source_version()) or not changed.isEmpty():
+            self.add(changed, source_version=source_version)
+
+    def _folded(self, entry: dict[str, Any], label: str | None) -> list[dict[str, Any]]:
+        parts = entry["parts"]
+        if entry["keys"]:
+            return [self._write(self._resolve(entry), label, True)] if len(parts) > self.max_parts else parts
+        # Folding only what has been folded equally often rewrites a row a logarithmic number of times.
+        folds = 0
+        while len(alike := [part for part in parts if part.get("folds", 0) == folds]) >= max(self.max_parts, 2):
+            folds += 1
+            parts = [*parts[: -len(alike)], {**self._write(self._scan(entry, alike), label), "folds": folds}]
+        return parts
 
     def _entry(self, version: int | None = None) -> dict[str, Any]:
         entry = self._log.entry(version)
@@ -129,22 +161,27 @@ class Table:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return entry
 
-    def _write(self, rows: DataFrame, label: str | None) -> dict[str, Any]:
+    def _write(self, rows: DataFrame, label: str | None, is_first: bool = False) -> dict[str, Any]:
         folder = f"rows-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        return {"folder": folder, "label": label}
+        part, path = {"folder": folder, "label": label}, f"{self.path}/{folder}"
+        if is_first and self.bucketed:
+            return {**part, "n_buckets": Buckets.write(rows, self.keys, path).n_buckets}
+        rows.write.parquet(path)
+        return part
 
     def _scan(self, entry: dict[str, Any], parts: list[dict[str, Any]]) -> DataFrame:
         folders = [f"{self.path}/{part['folder']}" for part in parts]
         return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*folders)
 
-    def _resolve(self, entry: dict[str, Any]) -> DataFrame:
+    def _resolve(self, entry: dict[str, Any], first_rows: DataFrame | None = None) -> DataFrame:
+        """The current rows. ``first_rows`` stands in for the first of several folders."""
         keys, (first, *later) = entry["keys"], entry["parts"]
         if not keys or not later:
             return self._scan(entry, entry["parts"])
         numbered = (self._scan(entry, [part]).withColumn("_part", F.lit(i)) for i, part in enumerate(later))
         changes = reduce(DataFrame.unionByName, numbered)
-        kept = lookup(self._scan(entry, [first]), changes.select(*keys), keys, "left_anti")
+        first_rows = self._scan(entry, [first]) if first_rows is None else first_rows
+        kept = lookup(first_rows, changes.select(*keys), keys, "left_anti")
         newest = latest_per_key(changes, keys, F.col("_part")) if len(later) > 1 else changes
         return kept.unionByName(newest.drop("_part"))
 
