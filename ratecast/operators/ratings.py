@@ -101,8 +101,13 @@ class RatingMatrix:
         return cls.from_pairs(pair_ratings(ratings), long_history)
 
     @classmethod
-    def from_pairs(cls, pairs: DataFrame, long_history: int = LONG_HISTORY) -> RatingMatrix:
-        """Build from usable ratings that already have one row per pair."""
+    def from_pairs(
+        cls, pairs: DataFrame, long_history: int = LONG_HISTORY, businesses: DataFrame | None = None
+    ) -> RatingMatrix:
+        """Build from usable ratings that already have one row per pair.
+
+        If those are the ratings of only some users, pass the :func:`business_summary` of all as ``businesses``.
+        """
         pairs = materialize(pairs.select(*PAIR, "rating"))
 
         def summarise_users() -> tuple[DataFrame, Row]:
@@ -110,16 +115,14 @@ class RatingMatrix:
             return summary, summary.agg(F.max("n_rated"), F.sum(F.pow("n_rated", 2))).first()
 
         def summarise_businesses() -> DataFrame:
-            in_order = business_summary(pairs).orderBy("business_id")
+            in_order = (business_summary(pairs) if businesses is None else businesses).orderBy("business_id")
             return materialize(in_order.withColumn("business_key", F.monotonically_increasing_id()))
 
-        (users, (longest, squared)), businesses = concurrently(
-            pairs.sparkSession, summarise_users, summarise_businesses
-        )
-        cells = lookup(lookup(pairs, businesses, "business_id"), users, "user_id").select(
+        (users, (longest, squared)), keyed = concurrently(pairs.sparkSession, summarise_users, summarise_businesses)
+        cells = lookup(lookup(pairs, keyed, "business_id"), users, "user_id").select(
             "user_key", "n_rated", "business_key", "n_raters", "business_mean", "rating"
         )
-        return cls(materialize(cells), users, businesses, longest or 0, squared or 0.0, long_history)
+        return cls(materialize(cells), users, keyed, longest or 0, squared or 0.0, long_history)
 
     def centred(self) -> tuple[DataFrame, float]:
         """Both keys and each ``rating`` less the mean of all ratings, and that mean."""

@@ -31,12 +31,27 @@ class ModelRegistry:
         """The version in use, if any."""
         return self._log.entry().get("active")
 
+    def predecessor(self) -> int | None:
+        """The version that was in use before the present one, if any."""
+        active = self.active_version()
+        earlier = (self._log.entry(n)["active"] for n in range(self._log.version(), 0, -1))
+        return next((version for version in earlier if version != active), None)
+
     def notes(self) -> list[dict[str, Any]]:
         """What was recorded with each version, oldest first."""
         return [saved["notes"] for saved in self._log.entry().get("models", [])]
 
-    def save(self, model: RatingModel, activate: bool = True, notes: dict[str, Any] | None = None) -> int:
-        """Store the trees, settings, feature order and place codes as a new version; return its number."""
+    def find(self, wanted: dict[str, Any]) -> int | None:
+        """The first version whose notes include all of ``wanted``."""
+        return next((n for n, notes in enumerate(self.notes(), start=1) if wanted.items() <= notes.items()), None)
+
+    def save(
+        self, model: RatingModel, activate: bool = True, notes: dict[str, Any] | None = None, instead: int | None = None
+    ) -> int:
+        """Store the trees, settings, feature order and place codes as a new version; return its number.
+
+        Without ``activate``, the same commit can put the earlier version ``instead`` in use.
+        """
         name = f"model-{uuid.uuid4().hex}"
         folder = f"{self.path}/{name}"
         model.ensemble.save(f"{folder}/trees")
@@ -46,7 +61,8 @@ class ModelRegistry:
 
         previous = self._log.entry()
         models = [*previous.get("models", []), {"folder": name, "notes": notes or {}}]
-        self._log.commit({"models": models, "active": len(models) if activate else previous.get("active")}, previous)
+        active = len(models) if activate else instead or previous.get("active")
+        self._log.commit({"models": models, "active": active}, previous)
         return len(models)
 
     def activate(self, version: int) -> None:
