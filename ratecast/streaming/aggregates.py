@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratecast.operators.neighbours import NeighbourPredictor
 from ratecast.operators.ratings import usable_ratings
+from ratecast.operators.serving import NeighbourIndex
 from ratecast.operators.updates import RatingStore
 from ratecast.sources.tables import Table
 from ratecast.streaming.runner import first_deliveries, start_stream
@@ -56,7 +57,7 @@ def keep_daily_error(
     updates: DataFrame, predictor: NeighbourPredictor, errors: Table, interval: str | None = None
 ) -> StreamingQuery:
     """Score the pair of each arriving rating, once, and keep both means and the ``rmse`` per day ``rated_on``."""
-    predictor = predictor.precomputed()
+    index = NeighbourIndex.build(predictor)
     n, error = F.col("n"), F.col("cf_score") - F.col("rating")
     figures = {
         "mean_rating": F.col("rating_sum") / n,
@@ -65,7 +66,7 @@ def keep_daily_error(
     }
 
     def process(batch: DataFrame, label: str) -> None:
-        daily = predictor.score(batch).groupBy(F.col("rated_at").cast("date").alias("rated_on"))
+        daily = index.for_batch(batch).score(batch).groupBy(F.col("rated_at").cast("date").alias("rated_on"))
         sums = daily.agg(
             F.count("*").alias("n"),
             F.sum("rating").alias("rating_sum"),

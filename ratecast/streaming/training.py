@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from typing import Any
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratecast.operators.blend import ModelPredictor
-from ratecast.operators.model import BoostingSettings
+from ratecast.operators.features import FeatureTables
+from ratecast.operators.model import BoostingSettings, RatingModel
 from ratecast.operators.ratings import usable_ratings
 from ratecast.operators.registry import ModelRegistry
 from ratecast.operators.selection import model_error
+from ratecast.operators.serving import FeatureIndex
 from ratecast.sources.datasets import SideTables
 from ratecast.streaming.runner import first_deliveries, start_stream
 from ratecast.workspace import materialize, scratch_scope
 
 # A batch is small next to what the model has seen, so it gets a few cautious trees.
 BATCH_BOOSTING = BoostingSettings(n_trees=3, max_depth=3, learning_rate=0.1)
+MAX_ADDED_TREES = 30
 
 
 def keep_training(
@@ -23,54 +29,70 @@ def keep_training(
     registry: ModelRegistry,
     side: SideTables,
     per_batch: BoostingSettings = BATCH_BOOSTING,
+    max_added_trees: int = MAX_ADDED_TREES,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Publish a new model version for every batch that has new usable ratings.
 
-    Each version adds trees fitted to the errors of the one before, so the model grows until a
-    full retraining replaces it. Such a replacement, or a rollback, is picked up at the next
-    batch. Only then are the feature tables built again, with that version's place codes.
+    A version is the one in use plus trees fitted to its errors on the whole batch. It goes into use
+    only if it does no worse than that one on the next batch, which neither has seen. Before the
+    trees added since the last full training would exceed ``max_added_trees``, they are condensed.
+    A full retraining or a rollback is picked up at the next batch.
     """
-    in_hand: ModelPredictor | None = None
-    version_in_hand: int | None = None
+    if max_added_trees < 2 * per_batch.n_trees:
+        raise ValueError("max_added_trees must leave room for the trees of two batches")
+    features_by_origin: dict[int, FeatureIndex] = {}
 
     def process(batch: DataFrame, label: str) -> None:
-        nonlocal in_hand, version_in_hand
-        if batch.isEmpty() or any(notes.get("batch") == label for notes in registry.notes()):
+        history = registry.notes()
+        if batch.isEmpty() or any(notes.get("batch") == label for notes in history):
             return
-        if in_hand is None or version_in_hand != registry.active_version():
+        in_use, model = registry.active_version(), registry.load()
+        # Versions that descend from one full training share its place codes and first trees.
+        origin = history[in_use - 1].get("origin", {"version": in_use, "n_trees": model.settings.n_trees})
+        if origin["version"] not in features_by_origin:
             with scratch_scope(registry.spark, keep=True):
-                in_hand = ModelPredictor.from_model(registry.load(), side)
-        labelled = materialize(in_hand.tables.labelled(batch))
-        n_ratings, before = model_error(in_hand.model, labelled)
-        grown = in_hand.model.continued(labelled, per_batch)
-        notes = {
-            "batch": label,
-            "n_ratings": n_ratings,
-            "n_trees": grown.settings.n_trees,
-            "rmse_before": before,
-            "rmse_after": model_error(grown, labelled)[1],
-        }
-        version_in_hand = registry.save(grown, notes=notes)
-        in_hand = ModelPredictor(grown, in_hand.tables)
+                features_by_origin[origin["version"]] = FeatureIndex.build(FeatureTables.build(side, model.dictionary))
+        labelled = materialize(features_by_origin[origin["version"]].for_batch(batch).labelled(batch))
+
+        n_ratings, error_in_use = model_error(model, labelled)
+        notes: dict[str, Any] = {"batch": label, "n_ratings": n_ratings, "origin": origin}
+        if history[-1].get("parent_version") == in_use:
+            on_trial = registry.load(len(history))
+            notes["trial"] = {"rmse": model_error(on_trial, labelled)[1], "parent_rmse": error_in_use}
+            if notes["trial"]["rmse"] <= error_in_use:
+                in_use, model = len(history), on_trial
+
+        if model.settings.n_trees - origin["n_trees"] + per_batch.n_trees > max_added_trees:
+            model = _condensed(model, origin["n_trees"], labelled, replace(per_batch, n_trees=max_added_trees // 2))
+        grown = model.continued(labelled, per_batch)
+        notes |= {"parent_version": in_use, "n_trees": grown.settings.n_trees}
+        registry.save(grown, activate=False, notes=notes, instead=in_use)
 
     return start_stream(first_deliveries(usable_ratings(updates)), registry.path, process, interval)
 
 
+def _condensed(model: RatingModel, n_kept: int, rows: DataFrame, settings: BoostingSettings) -> RatingModel:
+    """Replace the trees after the first ``n_kept`` with fewer that imitate them on ``rows``."""
+    imitated = model.score(rows).withColumn("rating", F.col("model_score"))
+    shorter = model.truncated(n_kept).continued(imitated, replace(settings, learning_rate=1.0))
+    return replace(shorter, n_training=model.n_training)
+
+
 def training_history(registry: ModelRegistry) -> DataFrame:
     """One row for each version that :func:`keep_training` published.
 
-    ``rmse_before`` is the error on the batch of the version before, which had not seen it, and so
-    tracks live accuracy. ``rmse_after`` is the new version's error on the same rows.
+    ``rmse`` and ``parent_rmse`` are the errors, on the following batch, of the version and of the
+    one that it grew from. They are null for a version that has not had that trial.
     """
-    active = registry.active_version()
+    active, history = registry.active_version(), registry.notes()
     versions = [
-        {"model_version": version, **notes, "is_active": version == active}
-        for version, notes in enumerate(registry.notes(), start=1)
+        {"model_version": version, **notes, **following.get("trial", {}), "is_active": version == active}
+        for version, (notes, following) in enumerate(zip(history, [*history[1:], {}]), start=1)
         if "batch" in notes
     ]
     schema = (
-        "model_version int, batch string, n_ratings bigint, n_trees int, "
-        "rmse_before double, rmse_after double, is_active boolean"
+        "model_version int, parent_version int, batch string, n_ratings bigint, n_trees int, "
+        "rmse double, parent_rmse double, is_active boolean"
     )
     return registry.spark.createDataFrame(versions, schema)
