@@ -54,7 +54,10 @@ def audit_tables(tables: Mapping[str, DataFrame], lowest: float = 1.0, highest:
     keys = [by_ids(name, rows) for name, rows in tables.items()]
     checked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), keys)
     for key, profiles in [("user_id", "user_profiles"), ("business_id", "businesses")]:
-        checked = lookup(checked, tables[profiles].select(key, F.lit(True).alias(f"known_{key}")).distinct(), key)
+        # Every row of a table without this id has a null here; together they would be one hot key.
+        with_id, without_id = checked.where(F.col(key).isNotNull()), checked.where(F.col(key).isNull())
+        known = tables[profiles].select(key, F.lit(True).alias(f"known_{key}")).distinct()
+        checked = lookup(with_id, known, key).unionByName(without_id, allowMissingColumns=True)
 
     def total(condition: Column, amount: Column = F.col("n")) -> Column:
         return F.sum(F.when(condition, amount))

@@ -89,4 +89,4 @@ def predict_from_files(
 
 
 def _read(spark: SparkSession, data_dir: str, feed: feeds.Feed, output: str | None, strict: bool) -> DataFrame:
-    return read_restored(spark, data_dir, feed, output_path(spark, output), strict).drop("line_no")
+    return read_restored(spark, data_dir, feed, output_path(spark, output), strict, line_numbers=False)

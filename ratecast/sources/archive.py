@@ -44,7 +44,9 @@ def restore_delivery(spark: SparkSession, data_dir: str, feeds: Iterable[str] =
     return folder
 
 
-def read_restored(spark: SparkSession, data_dir: str, feed: Feed, quarantine: str, strict: bool = False) -> DataFrame:
+def read_restored(
+    spark: SparkSession, data_dir: str, feed: Feed, quarantine: str, strict: bool = False, line_numbers: bool = True
+) -> DataFrame:
     """Restore one feed's file and read it as any delivered file."""
     folder = restore_delivery(spark, data_dir, [feed.name])
-    return read_feed(spark, f"{folder}/{feed.file_name}", feed, quarantine, strict)
+    return read_feed(spark, f"{folder}/{feed.file_name}", feed, quarantine, strict, line_numbers)

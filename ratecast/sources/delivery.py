@@ -43,8 +43,10 @@ class ParsedFile:
         parsed = feed.parse(lines, _first_line(spark, path) if feed.format == "csv" else None)
         return cls(feed, materialize(parsed.withColumn("line", F.when(is_bad(), F.col("line")))))
 
-    def rows(self) -> DataFrame:
-        """``line_no`` and the typed fields of each good line."""
+    def rows(self, line_numbers: bool = True) -> DataFrame:
+        """The typed fields of each good line, after its ``line_no`` unless the join for that isn't wanted."""
+        if not line_numbers:
+            return self.lines.where(F.col("status") == GOOD).select(*self.feed.fields)
         return self._numbered().where(F.col("status") == GOOD).select("line_no", *self.feed.fields)
 
     def bad_lines(self) -> DataFrame:
@@ -87,7 +89,9 @@ def delivery_files(folder: str, file_names: Mapping[str, str] | None = None) ->
     return {name: f"{folder}/{(file_names or {}).get(name, feed.file_name)}" for name, feed in FEEDS.items()}
 
 
-def read_feed(spark: SparkSession, path: str, feed: Feed, quarantine: str, strict: bool = False) -> DataFrame:
+def read_feed(
+    spark: SparkSession, path: str, feed: Feed, quarantine: str, strict: bool = False, line_numbers: bool = True
+) -> DataFrame:
     """The good lines of a file as typed rows.
 
     The bad lines go to the table ``<quarantine>/<feed>``. If ``strict``, any of them then raises
@@ -99,7 +103,7 @@ def read_feed(spark: SparkSession, path: str, feed: Feed, quarantine: str, stric
     if strict and not bad.isEmpty():
         first = bad.orderBy("line_no").first()
         raise BadLinesError(f"{path}, line {first.line_no}: {first.reason}. All bad lines are in {set_aside.path}")
-    return parsed.rows()
+    return parsed.rows(line_numbers)
 
 
 def read_feeds(

@@ -72,6 +72,8 @@ class Feed:
                 value = value.try_cast(kind)
             elif kind == "double":
                 checks.append(value.isNull() | is_finite(value))
+            elif kind.startswith("map"):
+                value = _last_of_each_key(value)
             values.append(value.alias(name))
         status = F.when(~_is_one_object(F.col("line")), "not_object").when(reduce(and_, checks), GOOD)
         parsed = lines.withColumn("_record", record)
@@ -90,11 +92,22 @@ def _is_one_object(line: Column) -> Column:
     array before a marker, which must then come out second. The marker is the line's own hash, so
     the line cannot supply it.
     """
-    marker = F.xxhash64(line)
-    wrapped = F.concat(F.lit("["), line, F.lit(',{"_end_of_line":'), marker.cast("string"), F.lit("}]"))
-    items = F.from_json(wrapped, "array<struct<_end_of_line: bigint>>", _STANDARD_JSON)
-    expected = F.array(*(F.struct(end.alias("_end_of_line")) for end in (F.lit(None).cast("long"), marker)))
-    return items.eqNullSafe(expected)
+    marker = F.xxhash64(line).cast("string")
+    wrapped = F.concat(F.lit("["), line, F.lit(',{"_end_of_line":'), marker, F.lit("}]"))
+    items = F.from_json(wrapped, "array<struct<_end_of_line: string>>", _STANDARD_JSON)
+    is_marker = F.transform(items, lambda item: F.when(item.isNotNull(), item["_end_of_line"].eqNullSafe(marker)))
+    return is_marker.eqNullSafe(F.lit([False, True]))
+
+
+def _last_of_each_key(entries: Column) -> Column:
+    """A parsed JSON object in which, as among top-level fields, the last of a repeated key wins."""
+    keys = F.map_keys(entries)
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
+
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(has_repeats, F.map_from_entries(F.filter(F.map_entries(entries), is_last))).otherwise(entries)
 
 
 RATINGS = Feed("ratings", "csv", {"user_id": "string", "business_id": "string", "rating": "double"})
