@@ -2,7 +2,7 @@
 
 from ratecast.plans.features_sql import CURRENT_BUSINESSES
 from ratecast.plans.neighbours_sql import SIMILAR_BUSINESSES, neighbour_steps
-from ratecast.plans.ratings_sql import PAIR_RATINGS
+from ratecast.plans.ratings_sql import PAIR_RATINGS, USABLE
 
 PROPOSED_CANDIDATES = f"""
 WITH proposed AS (
@@ -20,6 +20,32 @@ SELECT user_id,
 FROM scored QUALIFY list_rank <= 5
 """
 
+LIST_QUALITY = f"""
+WITH rated AS ({PAIR_RATINGS}),
+users AS (SELECT DISTINCT user_id FROM rated),
+catalogue AS (SELECT business_id, count(*) AS n_raters FROM rated GROUP BY 1),
+lists AS (
+    SELECT 'cf' AS recommender, user_id, business_id FROM ({TOP_CF_RECOMMENDATIONS})
+    UNION ALL
+    SELECT 'popular', user_id, business_id FROM users CROSS JOIN catalogue ANTI JOIN rated USING (user_id, business_id)
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n_raters DESC, business_id) <= 5),
+targets AS (
+    SELECT user_id, list(business_id) AS wanted
+    FROM (SELECT user_id, business_id FROM validation_ratings WHERE {USABLE} GROUP BY 1, 2 HAVING avg(rating) >= 4)
+    SEMI JOIN users USING (user_id) ANTI JOIN rated USING (user_id, business_id) GROUP BY 1),
+recommenders AS (SELECT unnest(['cf', 'popular']) AS recommender),
+outcomes AS (
+    SELECT recommender, wanted, offered, len(list_intersect(wanted, coalesce(offered, []))) AS hits
+    FROM recommenders CROSS JOIN targets LEFT JOIN (
+        SELECT recommender, user_id, list(business_id) AS offered FROM lists GROUP BY 1, 2
+    ) USING (recommender, user_id))
+SELECT r.recommender, count(wanted) AS n_users, count(offered) AS n_served, coalesce(sum(hits), 0)::BIGINT AS n_hits,
+       avg((hits > 0)::INT) AS hit_rate, avg(hits / len(wanted)) AS recall,
+       (SELECT count(DISTINCT business_id) FROM lists WHERE lists.recommender = r.recommender)
+           / (SELECT nullif(count(*), 0) FROM catalogue) AS coverage
+FROM recommenders r LEFT JOIN outcomes USING (recommender) GROUP BY r.recommender
+"""
+
 CITY_TOP_BUSINESSES = f"""
 WITH eligible AS (
     SELECT coalesce(state, '') AS state, coalesce(city, '') AS city, business_id,
