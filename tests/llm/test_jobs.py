@@ -3,6 +3,9 @@
 import hashlib
 import re
 import zlib
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,26 +23,74 @@ def docs(dataset):
     return pq.read_table(f"{dataset}/documents.parquet").to_pandas().set_index("doc_id").sort_index()
 
 
-def by_id(rows):
-    return rows.toPandas().set_index("doc_id").sort_index()
+def format_chats(spark, data_dir):
+    return format_conversations(load(spark, data_dir, "conversations"))
 
 
-@pytest.mark.parametrize(
-    ("job", "statement"),
-    [
-        pytest.param(jobs.near_duplicate_components, jobs_sql.NEAR_DUPLICATE_COMPONENTS, id="near_duplicates"),
-        pytest.param(jobs.contamination_report, jobs_sql.BENCHMARK_OVERLAP, id="contamination"),
-        pytest.param(jobs.archive_pages, jobs_sql.ARCHIVED_PAGES, id="archives"),
-    ],
-)
-def test_job_matches_its_sql(spark, dataset, job, statement):
-    with written_plans() as plans:
-        assert_matches_corpus_sql(job(spark, dataset), statement, dataset)
-    assert not re.search("Cartesian|NestedLoop", "".join(plans))
+STATEMENTS = {
+    jobs.near_duplicate_components: jobs_sql.NEAR_DUPLICATE_COMPONENTS,
+    jobs.contamination_report: jobs_sql.BENCHMARK_OVERLAP,
+    jobs.archive_pages: jobs_sql.ARCHIVED_PAGES,
+}
+WITHOUT_PYTHON = [jobs.deduplicate_lines, jobs.personal_data_report, jobs.mixing_rates, format_chats]
+ALL_JOBS = [*STATEMENTS, *WITHOUT_PYTHON, jobs.identify_languages, jobs.deduplicate_passages]
 
 
-def test_personal_data_report_matches_plain_regular_expressions(spark, dataset, docs):
-    report = by_id(jobs.personal_data_report(spark, dataset))
+@pytest.fixture(scope="module")
+def runs(spark, dataset):
+    """Each job's future result and plans. One small job leaves most cores idle, so they run side by side."""
+
+    def run(job):
+        with written_plans() as plans:
+            result = job(spark, dataset)
+        return SimpleNamespace(rows=result, plans="".join([*plans, physical_plan(result)]))
+
+    with ThreadPoolExecutor(5) as pool:
+        yield {job: pool.submit(run, job) for job in ALL_JOBS}
+
+
+def by_id(run):
+    return run.result().rows.toPandas().set_index("doc_id").sort_index()
+
+
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_job_matches_its_sql(runs, dataset, job):
+    assert_matches_corpus_sql(runs[job].result().rows, STATEMENTS[job], dataset)
+
+
+@pytest.mark.parametrize("job", ALL_JOBS)
+def test_job_has_no_cross_join_and_python_only_where_expected(runs, job):
+    plans = runs[job].result().plans
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plans)
+    assert bool(re.search("Python|Arrow|Pandas", plans)) == (job not in WITHOUT_PYTHON)
+
+
+def test_no_line_of_the_dataset_stays_twice_and_unrelated_lines_all_stay(runs, docs):
+    def lines(texts):
+        return Counter(tuple(re.findall(r"[^\W_]+", line.lower())) for text in texts for line in text.split("\n"))
+
+    before, after = lines(docs.text), lines(by_id(runs[jobs.deduplicate_lines]).text)
+    assert all(n == 1 for words, n in after.items() if words)
+    for lost in before.keys() - after.keys() - {()}:
+        assert any(len(set(lost) & set(other)) >= len(set(lost)) / 2 for other in before if other != lost)
+
+
+def test_documents_lose_a_passage_if_they_repeat_fifty_words_and_only_if_they_repeat_something(runs, docs):
+    seen, repeating = set(), {1: set(), 20: set(), 50: set()}
+    for doc_id, text in docs.text.items():
+        words = re.findall(r"[^\W_]+", text.casefold())
+        stretches = [(1, line) for line in text.split("\n")]
+        stretches += [(n, " ".join(words[i : i + n])) for n in (20, 50) for i in range(len(words) - n + 1)]
+        for n, stretch in stretches:
+            if (n, hash(stretch)) in seen:
+                repeating[n].add(doc_id)
+            seen.add((n, hash(stretch)))
+    cut = set(by_id(runs[jobs.deduplicate_passages]).query("removed_chars > 0").index)
+    assert repeating[50] and repeating[50] <= cut <= repeating[20] | repeating[1]
+
+
+def test_personal_data_report_matches_plain_regular_expressions(runs, docs):
+    report = by_id(runs[jobs.personal_data_report])
     expected = [",".join(f"{kind}:{start}:{end}" for kind, start, end in plain_spans(text)) for text in docs.text]
     assert list(report.base_sha256) == [hashlib.sha256(spans.encode()).hexdigest() for spans in expected]
     for kind in ("email", "ip", "card", "phone"):
@@ -47,8 +98,8 @@ def test_personal_data_report_matches_plain_regular_expressions(spark, dataset,
     assert all(set(base.split(",")) - {""} <= set(spans.split(",")) for base, spans in zip(expected, report.spans))
 
 
-def test_languages_of_held_out_documents(spark, dataset, docs):
-    found = by_id(jobs.identify_languages(spark, dataset))
+def test_languages_of_held_out_documents(runs, docs):
+    found = by_id(runs[jobs.identify_languages])
     assert list(found.held_out) == [zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in docs.index]
     assert (found.lang_pred == docs.lang)[found.held_out].mean() >= 0.98
 
@@ -60,8 +111,8 @@ def test_labels_of_held_out_documents_are_not_learned(spark, docs, tmp_path):
     assert jobs.identify_languages(spark, str(tmp_path)).where("lang_pred = 'leaked'").isEmpty()
 
 
-def test_the_mix_meets_its_weights(spark, dataset, docs):
-    rates = by_id(jobs.mixing_rates(spark, dataset))
+def test_the_mix_meets_its_weights(runs, docs):
+    rates = by_id(runs[jobs.mixing_rates])
     assert list(rates.source) == list(docs.source)
     for domain, weight in jobs.DOMAIN_WEIGHTS.items():
         share = (rates.rate * rates.n_tokens * rates[f"p_{domain}"]).sum() / rates.n_tokens.sum()
@@ -75,18 +126,3 @@ def test_domains_of_documents_whose_labels_were_held_out(spark, dataset):
     clean = mixture.domains.index("clean")
     right = [(row.posteriors[clean] > 0.5) == (row.quality > row.toxic) for row in held_out.collect()]
     assert sum(right) / len(right) >= 0.9
-
-
-@pytest.mark.parametrize(
-    "job",
-    [
-        jobs.deduplicate_lines,
-        jobs.personal_data_report,
-        jobs.mixing_rates,
-        pytest.param(lambda spark, folder: format_conversations(load(spark, folder, "conversations")), id="chat"),
-    ],
-)
-def test_job_runs_no_python_and_no_cross_join(spark, dataset, job):
-    with written_plans() as plans:
-        result = job(spark, dataset)
-    assert plans and not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans) + physical_plan(result))
