@@ -28,7 +28,11 @@ from ratecast.llm.words import ASCII_WHITE_SPACE, Words, hash_each, scramble, sl
 from ratecast.skew import lookup
 from ratecast.workspace import materialize
 
-_SKETCHES = f"doc {DOC_TYPE}, n_shingles bigint, digest binary, buckets array<bigint>, parities array<bigint>"
+_FLIP_BITS = 1024
+_SKETCHES = (
+    f"doc {DOC_TYPE}, n_shingles bigint, digest binary, "
+    "buckets array<bigint>, parities array<bigint>, flips array<bigint>"
+)
 
 
 @dataclass(frozen=True)
@@ -87,7 +91,7 @@ def _components(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
         .agg(
             F.min("doc").alias("doc"),
             F.first("buckets").alias("buckets"),
-            F.first(F.struct("n_shingles", "parities")).alias("sketch"),
+            F.first(F.struct("n_shingles", "parities", "flips")).alias("sketch"),
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -102,12 +106,21 @@ def _components(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
 
 
 def _could_be_similar(settings: MinHashSettings, a: Column, b: Column) -> Column:
-    """Whether the sizes allow a link, and one bit of each bin comes within seven standard deviations of one."""
+    """Whether two sketches leave room for a link.
+
+    Every shingle flips one bit of ``flips``. So the sets differ in at least as many shingles as
+    those differ in bits, or as their sizes do. For long texts that says little; there, one bit of
+    each bin must come within seven standard deviations of what a link would give.
+    """
+
+    def differing(field: str, n_bits: int) -> Column:
+        return sum(F.bit_count(a[field][i].bitwiseXOR(b[field][i])) for i in range(n_bits // 64))
+
+    unshared = F.greatest(differing("flips", _FLIP_BITS), F.abs(a["n_shingles"] - b["n_shingles"]))
+    room = (100 - settings.min_percent) * (a["n_shingles"] + b["n_shingles"])
     expected = settings.bins * (100 - settings.min_percent) / 200
-    differing = sum(F.bit_count(a["parities"][i].bitwiseXOR(b["parities"][i])) for i in range(settings.bins // 64))
-    sizes = a["n_shingles"], b["n_shingles"]
-    sizes_allow = 100 * F.least(*sizes) >= settings.min_percent * F.greatest(*sizes)
-    return sizes_allow & (differing <= expected + 7 * math.sqrt(expected))
+    is_likely = differing("parities", settings.bins) <= expected + 7 * math.sqrt(expected)
+    return ((100 + settings.min_percent) * unshared <= room) & is_likely
 
 
 def _normalised(text: Column) -> Column:
@@ -166,6 +179,9 @@ def _sketch(settings: MinHashSettings, batches: Iterator[pa.RecordBatch]) -> Ite
         offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
         return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
+    def low_bits(matrix: np.ndarray) -> pa.Array:
+        return lists(np.packbits((matrix & 1).astype(bool), axis=1).view(np.int64))
+
     orders = probe_orders(settings.bins)
     for batch in slices(batches):
         # Signatures are as long for the shortest texts, so the rows are limited as well as the bytes.
@@ -176,12 +192,14 @@ def _sketch(settings: MinHashSettings, batches: Iterator[pa.RecordBatch]) -> Ite
                 if len(shingles):
                     signatures[row] = signature(shingles, orders)
             by_bin = scramble(signatures + np.arange(settings.bins, dtype=np.uint64))
+            flips = [np.bincount((own % _FLIP_BITS).astype(np.intp), minlength=_FLIP_BITS) for own in sets]
             yield pa.record_batch(
                 {
                     "doc": rows["doc"],
                     "n_shingles": [len(shingles) for shingles in sets],
                     "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
                     "buckets": lists(by_bin.reshape(len(sets), settings.bands, -1).sum(axis=2).view(np.int64)),
-                    "parities": lists(np.packbits((by_bin & 1).astype(bool), axis=1).view(np.int64)),
+                    "parities": low_bits(by_bin),
+                    "flips": low_bits(np.stack(flips)),
                 }
             )
