@@ -18,6 +18,9 @@ MAX_DOMAINS = 64
 _CONSTANT = ""
 # Chi-squared per degree of freedom that a token must reach. Chance alone gets there about once in a million.
 _MIN_CHI_SQUARED = 24
+# It must also be this many times as common in one domain as outside it. Weaker signs, such as the
+# common words of one language, come in correlated crowds that naive Bayes would count one by one.
+_MIN_LIFT = 4
 
 
 def tokens(text: Column | str) -> Column:
@@ -25,8 +28,13 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[0-9a-z\x{80}-\x{10FFFF}]++|\p{Punct}++"), 0)
 
 
-def _features(own_tokens: Column) -> Column:
-    return F.explode(F.array_union(F.array(F.lit(_CONSTANT)), own_tokens)).alias("token")
+def _features(rows: DataFrame, owner: str) -> DataFrame:
+    """A row for each distinct ``token`` of each text, for the constant, and for how repetitive the text is."""
+    tokenised = rows.select(owner, tokens("text").alias("tokens"))
+    counted = tokenised.select(owner, F.size("tokens").alias("n_tokens"), F.array_distinct("tokens").alias("tokens"))
+    uses = F.floor(F.log2((F.col("n_tokens") + 1) / (F.size("tokens") + 1)))
+    added = F.array(F.lit(_CONSTANT), F.concat(F.lit("repetition "), F.least(uses, F.lit(3)).cast("string")))
+    return counted.select(owner, "n_tokens", F.explode(F.concat(added, "tokens")).alias("token"))
 
 
 @dataclass(frozen=True)
@@ -65,9 +73,7 @@ class DomainClassifier:
 
         A null or empty text has no tokens, and is judged by the absence of all features.
         """
-        texts = docs.select(doc_key(), tokens("text").alias("tokens"))
-        features = texts.select("doc", F.size("tokens").alias("n_tokens"), "tokens")
-        features = features.select("doc", "n_tokens", _features(F.col("tokens")))
+        features = _features(docs.select(doc_key(), "text"), "doc")
         n_rows = F.count_if(F.col("token") == _CONSTANT)
         scores = F.array(*(F.sum(F.col("log_odds")[d]) / n_rows for d in range(len(self.domains))))
         scored = (
@@ -85,16 +91,18 @@ class DomainClassifier:
 def _weights(examples: DataFrame, sizes: dict[str, int], max_features: int) -> DataFrame:
     n_examples = sum(sizes.values())
     counts = (
-        examples.select("domain", _features(tokens("text")))
+        _features(examples, "domain")
         .groupBy("token")
         .agg(F.count("*").alias("n"), F.array(*(F.count_if(F.col("domain") == name) for name in sizes)).alias("counts"))
     )
     share = F.col("n") / n_examples
     by_domain = [(F.col("counts")[d], size) for d, size in enumerate(sizes.values())]
     deviation = sum(F.pow(count - size * share, 2) / size for count, size in by_domain)
+    marks = (count * (n_examples - size) >= _MIN_LIFT * (F.col("n") - count) * size for count, size in by_domain)
     informative = materialize(
         counts.withColumn("chi_squared", F.try_divide(deviation, share * (1 - share)))
         .where(F.col("chi_squared") >= _MIN_CHI_SQUARED * max(len(sizes) - 1, 1))
+        .where(F.array_contains(F.array(*marks), True))
         .orderBy(F.desc("chi_squared"), "token")
         .limit(max_features)
     )

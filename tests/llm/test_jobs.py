@@ -5,6 +5,7 @@ import re
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -119,9 +120,11 @@ def test_the_mix_meets_its_weights(runs, docs):
         assert share == pytest.approx(weight, abs=0.01)
 
 
-def test_domains_of_documents_whose_labels_were_held_out(spark, dataset):
-    labels = load(spark, dataset, "labels")
-    mixture = jobs.quality_mixture(load(spark, dataset, "documents"), labels.where("doc_id % 4 != 0"))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_domains_of_documents_whose_labels_were_held_out(spark, dataset, scale):
+    folder = str(Path(dataset).with_name(scale))
+    labels = load(spark, folder, "labels")
+    mixture = jobs.quality_mixture(load(spark, folder, "documents"), labels.where("doc_id % 4 != 0"))
     held_out = mixture.rates.select("doc.doc_id", "posteriors").join(labels.where("doc_id % 4 = 0"), "doc_id")
     clean = mixture.domains.index("clean")
     right = [(row.posteriors[clean] > 0.5) == (row.quality > row.toxic) for row in held_out.collect()]

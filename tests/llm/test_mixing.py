@@ -61,6 +61,18 @@ def test_posteriors_follow_bayes_rule_on_the_one_telling_token(spark):
     ]
 
 
+def test_lacking_the_common_words_of_the_main_language_is_no_sign_of_junk(spark):
+    # Three fifths of the good texts share 30 common words. A third of the junk is one word over and over.
+    def text(n):
+        ordinary = f"{prose(n, 10)} {prose('common', 30) * (n % 5 < 3)}"
+        return ordinary if n < 1500 else f"{prose(n, 1)} " * 40 if n % 3 == 0 else f"{ordinary} $$$"
+
+    docs = documents(spark, [(n, text(n)) for n in range(2100)])
+    labels = frame(spark, LABELS, [(n, "good" if n < 1500 else "junk") for n in range(2100) if n % 7])
+    found = DomainClassifier.fit(docs, labels).posteriors(docs).collect()
+    assert all((row.posteriors[0] > 0.5) == (row.doc.doc_id < 1500) for row in found)
+
+
 def test_unlabelled_and_odd_rows_are_mixed_by_their_predicted_domain(spark):
     rows = [(n, f"{prose(n, 8)} {'$$$ buy now' if n % 2 else 'dear fellow reader'}") for n in range(300)]
     long = f"{prose('long', 100_000)} dear fellow reader"
