@@ -67,10 +67,11 @@ def pack_once(docs: DataFrame) -> DataFrame:
 
 
 def unpack(packed: DataFrame, columns: Mapping[str, Column] | None = None) -> DataFrame:
-    """The original rows with ``columns`` added or replaced. A new ``text`` renews ``n_chars``, if present."""
+    """The original rows with ``columns`` added or replaced. A changed ``text`` renews ``n_chars``, if present."""
     columns = dict(columns or {})
     if "text" in columns and "n_chars" in packed.schema["row"].dataType.names:
-        columns["n_chars"] = F.length(columns["text"]).cast("bigint")
+        unchanged = F.when(columns["text"].eqNullSafe(F.col("row.text")), F.col("row.n_chars"))
+        columns["n_chars"] = unchanged.otherwise(F.length(columns["text"]))
     row = F.col("row")
     for name, value in columns.items():
         row = row.withField(name, value)
