@@ -28,9 +28,13 @@ def compute_findings(docs: DataFrame, steps: Callable[..., DataFrame], *argument
     """Store ``steps(docs, *arguments)``, and remove the scratch tables that it needed.
 
     Findings are small next to the corpus. Where they measure so in every partition, joins hash
-    them, which spares the large side its sorting.
+    them, which spares the large side its sorting. Texts go to Python in batches of a few megabytes.
     """
-    with configured(docs.sparkSession, {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}):
+    settings = {
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+        "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    }
+    with configured(docs.sparkSession, settings):
         return materialize_last(docs.sparkSession, lambda: steps(docs, *arguments))
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.llm.arrays import total, touching_groups, word_windows
-from ratecast.llm.corpus import pack, unpack
+from ratecast.llm.corpus import compute_findings, pack, unpack
 from ratecast.llm.phrase_index import PhraseIndex, index_words
 from ratecast.skew import lookup
-from ratecast.workspace import materialize, materialize_last, scratch_path
+from ratecast.workspace import materialize, scratch_path
 
 WINDOW_WORDS = 10
 
@@ -56,12 +56,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDO
 
     Other columns of both tables are ignored. An empty benchmark hits nothing, and no documents give no rows.
     """
-    spark = docs.sparkSession
+    return compute_findings(docs, _overlap_by_scratch_index, benchmark, width, slop)
 
-    def overlap() -> DataFrame:
-        return benchmark_overlap(PhraseIndex.build(docs, scratch_path(spark, "index")), benchmark, width, slop)
 
-    return materialize_last(spark, overlap)
+def _overlap_by_scratch_index(docs: DataFrame, benchmark: DataFrame, width: int, slop: int) -> DataFrame:
+    index = PhraseIndex.build(docs, scratch_path(docs.sparkSession, "index"))
+    return benchmark_overlap(index, benchmark, width, slop)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast.llm.corpus import DOC_TYPE, keyed_bytes, or_empty
-from ratecast.llm.words import ASCII_NON_WORD, Words, ranges, slices, stretches
+from ratecast.llm.words import ASCII_NON_WORD, Words, ranges, release_memory, slices, stretches
 from ratecast.skew import lookup
 from ratecast.workspace import materialize
 
@@ -87,21 +87,24 @@ class PhraseIndex:
 
 def _invert(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for number, batch in enumerate(slices(batches, segment_bytes)):
-        words = Words(batch["text"], ASCII_NON_WORD)
-        by_term = np.sort((words.ids.astype(np.int64) << 32) | np.arange(len(words.ids)))
-        counts = np.bincount(words.ids, minlength=len(words.vocabulary))
-        firsts = np.append(0, np.cumsum(counts))
-        gaps = np.diff(by_term, prepend=0).astype("<u4")
-        gaps[firsts[:-1]] = by_term[firsts[:-1]].astype("<u4")
-        buffers = [None, pa.py_buffer((firsts * gaps.itemsize).astype(np.int32)), pa.py_buffer(gaps)]
-
-        lists = pa.Array.from_buffers(pa.binary(), len(counts), buffers)
-        terms = pa.table({"term": words.vocabulary.cast(pa.binary()), "gaps": lists})
-        documents = pa.table({"doc": batch["doc"], "first_word": words.bounds[:-1]})
-        entries = pa.concat_tables([terms, documents], promote_options="default")
-        segment = np.full(len(entries), (TaskContext.get().partitionId() << 32) | number)
-        n_words = np.append(counts, np.diff(words.bounds))
-        yield from entries.add_column(0, "segment", [segment]).append_column("n_words", [n_words]).to_batches()
+        yield from _segment_entries((TaskContext.get().partitionId() << 32) | number, batch).to_batches()
+
+
+def _segment_entries(segment: int, batch: pa.RecordBatch) -> pa.Table:
+    words = Words(batch["text"], ASCII_NON_WORD)
+    by_term = np.sort((words.ids.astype(np.int64) << 32) | np.arange(len(words.ids)))
+    counts = np.bincount(words.ids, minlength=len(words.vocabulary))
+    firsts = np.append(0, np.cumsum(counts))
+    gaps = np.diff(by_term, prepend=0).astype("<u4")
+    gaps[firsts[:-1]] = by_term[firsts[:-1]].astype("<u4")
+    buffers = [None, pa.py_buffer((firsts * gaps.itemsize).astype(np.int32)), pa.py_buffer(gaps)]
+
+    lists = pa.Array.from_buffers(pa.binary(), len(counts), buffers)
+    terms = pa.table({"term": words.vocabulary.cast(pa.binary()), "gaps": lists})
+    documents = pa.table({"doc": batch["doc"], "first_word": words.bounds[:-1]})
+    entries = pa.concat_tables([terms, documents], promote_options="default")
+    n_words = np.append(counts, np.diff(words.bounds))
+    return entries.add_column(0, "segment", [np.full(len(entries), segment)]).append_column("n_words", [n_words])
 
 
 class _Postings:
@@ -184,8 +187,9 @@ class _PhraseSearch:
 def _search_segment(entries: pa.Table, plans: pa.Table, slop: int) -> pa.Table:
     is_document = pc.is_null(entries["term"])
     documents = entries.filter(is_document).sort_by([("first_word", "ascending"), ("n_words", "ascending")])
-    search = _PhraseSearch(_Postings(entries.filter(pc.invert(is_document))), plans, slop)
-    phrases, starts, lasts = np.concatenate([np.empty((3, 0), np.int64), *search.matches()], axis=1)
+    found = list(_PhraseSearch(_Postings(entries.filter(pc.invert(is_document))), plans, slop).matches())
+    phrases, starts, lasts = np.concatenate([np.empty((3, 0), np.int64), *found], axis=1)
+    release_memory()
 
     first_words = documents["first_word"].to_numpy()
     rows = np.searchsorted(first_words, lasts, "right") - 1

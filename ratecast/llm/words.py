@@ -28,6 +28,13 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
     for batch in batches:
         for start, end in stretches(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch.slice(start, end - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would keep it while idle."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
