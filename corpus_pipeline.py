@@ -23,9 +23,10 @@ from ratecast.workspace import materialize_last
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the languages named in ``lang``.
 
-    A document needs no label of its own to stay.
+    A document needs no label of its own to stay. It takes two named languages to learn how another
+    one in the same script scores; with one, only other scripts go.
     """
-    return LanguageModel.fit(docs).keep_recognised(docs)
+    return LanguageModel.fit(docs).calibrate(docs).keep_recognised(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

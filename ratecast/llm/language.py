@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from ratecast.llm.corpus import or_empty
 from ratecast.llm.words import SLICE_BYTES, slices
+from ratecast.skew import lookup
+from ratecast.workspace import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
@@ -28,6 +30,9 @@ _LETTER_BITS = 16
 _LETTER_MASK = (1 << _LETTER_BITS) - 1
 _NGRAMS_AT_ONCE = 4096
 
+# The quantiles that lie one standard deviation below the middle, and at it. Unlike moments, they ignore junk.
+_LOW, _MIDDLE = 0.1587, 0.5
+
 
 @dataclass(frozen=True)
 class ProfileSpace:
@@ -83,11 +88,16 @@ class ProfileSpace:
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """A prototype of unit length for each language, in alphabetical order."""
+    """A prototype of unit length for each language, in alphabetical order.
+
+    ``norms`` are their lengths before scaling. ``levels`` are set by :meth:`calibrate`.
+    """
 
     space: ProfileSpace
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    norms: np.ndarray
+    levels: np.ndarray | None = None
 
     @classmethod
     def fit(cls, labelled: DataFrame, space: ProfileSpace = ProfileSpace()) -> LanguageModel:
@@ -121,7 +131,60 @@ class LanguageModel:
         if len(learned) > MAX_LANGUAGES:
             raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values")
         sums = np.array([row.profile for row in learned], float).reshape(-1, space.dimensions)
-        return cls(space, tuple(row.lang for row in learned), sums / np.linalg.norm(sums, axis=1, keepdims=True))
+        norms = np.linalg.norm(sums, axis=1)
+        return cls(space, tuple(row.lang for row in learned), sums / norms[:, None], norms)
+
+    def calibrate(self, labelled: DataFrame) -> LanguageModel:
+        """Learn from all the rows that were fitted how texts score against their own and the other prototypes.
+
+        A cosine rises with the length of the text. Its *affinity*, the mean projection of an n-gram
+        on the prototype, does not, and only scatters less. Each language gets three ``levels``: the
+        affinity of its own texts, the scatter of that for one n-gram, and the affinity of the
+        texts of the closest other language. A single language has no such rival and gets none.
+        """
+        if len(self.languages) < 2:
+            return self
+
+        def measure_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            letter_vectors = self.space.letter_vectors()
+            for batch in slices(batches):
+                rows = []
+                for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+                    profile, size = self._profile(text, letter_vectors)
+                    if size and lang in self.languages:
+                        own, projections = self.languages.index(lang), np.einsum("ij,j->i", self.prototypes, profile)
+                        # A text is taken out of its own prototype, which a new text wouldn't be part of either.
+                        rest = np.rint(self.prototypes[own] * self.norms[own]) - profile
+                        projections[own] = (rest * profile).sum() / max(np.linalg.norm(rest), 1)
+                        rows.append({"lang": own, "size": size, "affinities": projections / size})
+                if rows:
+                    yield pa.RecordBatch.from_pylist(rows)
+
+        examples = labelled.select(F.col("lang").cast("string"), F.col("text").cast("binary")).dropna()
+        measured = materialize(examples.mapInArrow(measure_task, "lang bigint, size bigint, affinities array<double>"))
+        scores = measured.select("lang", "size", F.posexplode("affinities").alias("prototype", "affinity"))
+        is_own, usual = F.col("lang") == F.col("prototype"), F.col("usual")
+        medians = materialize(
+            scores.groupBy("prototype", "lang")
+            .agg(F.percentile_approx("affinity", _MIDDLE).alias("usual"))
+            .groupBy("prototype")
+            .agg(F.max(F.when(is_own, usual)).alias("own"), F.max(F.when(~is_own, usual)).alias("rival"))
+        )
+        deviation = (F.col("affinity") - F.col("own")) * F.sqrt("size")
+        scatter = (-F.percentile_approx(deviation, _LOW)).alias("scatter")
+        found = lookup(scores.where(is_own), medians, "prototype").groupBy(*medians.columns).agg(scatter)
+        levels = np.zeros((len(self.languages), 3))
+        for row in found.fillna(0.0).take(MAX_LANGUAGES):
+            levels[row.prototype] = row.own, row.scatter, row.rival
+        return replace(self, levels=levels)
+
+    def _profile(self, text: bytes, letter_vectors: np.ndarray) -> tuple[np.ndarray, int]:
+        """The profile of a text and the number of its n-grams."""
+        profile, size = np.zeros(self.space.dimensions), 0
+        for stretch in self.space.ngrams(text):
+            profile += self.space.bundle([stretch], letter_vectors)
+            size += len(stretch)
+        return profile, size
 
     def identify(self, text: Column | str) -> Column:
         """A struct of ``lang_pred``, the language nearest to a whole text, and ``score``, its cosine or 0 if negative.
@@ -156,8 +219,27 @@ class LanguageModel:
 
         Unrelated profiles have cosines around 0, with a standard deviation of one over the root of
         the dimensions. A score must exceed ``min_deviations`` of those, which ``und`` never does.
+        That rejects other scripts. After :meth:`calibrate`, a text also goes if its affinity to the
+        nearest language is closer to the rival's than to that language's own, and lies more than
+        ``min_deviations`` times the scatter at its length below the latter.
+
         A model that learned nothing can't judge, and rejects only the texts without a letter.
         """
         if not self.languages:
             return docs.where(F.col("text").rlike(r"\p{L}"))
-        return docs.where(self.identify("text")["score"] > min_deviations / self.space.dimensions**0.5)
+
+        def is_recognised(profile: np.ndarray, size: int) -> bool:
+            projections, norm = np.einsum("ij,j->i", self.prototypes, profile), np.linalg.norm(profile)
+            # The root of the number of n-grams if all differ, and more if some repeat, which is no new evidence.
+            noise = norm / self.space.dimensions**0.5
+            own, scatter, rival = (0, 0, 0) if self.levels is None else self.levels[projections.argmax()]
+            least = min(size * (own + rival) / 2, size * own - min_deviations * scatter * noise)
+            return bool(projections.max() > max(least, min_deviations * noise))
+
+        def recognise_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            letter_vectors = self.space.letter_vectors()
+            for texts in batches:
+                profiles = (self._profile(text.as_py(), letter_vectors) for text in texts)
+                yield pa.array([is_recognised(*profile) for profile in profiles], pa.bool_())
+
+        return docs.where(F.arrow_udf(recognise_task, "boolean")(or_empty("text").cast("binary")))

@@ -1,4 +1,4 @@
-"""Hyperdimensional profiles against plain vector arithmetic. The two languages are made up."""
+"""Hyperdimensional profiles against plain vector arithmetic. The languages are made up."""
 
 import random
 import re
@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_known_languages
 from ratecast.llm.language import LanguageModel, ProfileSpace
 from tests.llm.support import assert_clashing_columns_kept, documents
 
@@ -61,6 +62,15 @@ def test_texts_in_no_learned_language_are_rejected(spark, model):
     assert sorted(row.doc_id for row in model.keep_recognised(documents(spark, rows)).collect()) == [1, 2]
 
 
+def test_an_unlearned_language_of_the_same_script_goes_and_short_texts_stay(spark):
+    rng, syllables = random.Random(7), ["la", "no", "tok", "shu", "vei", "dor", "bu"]
+    labelled = [(0, speak(lang, n, 5 + 3 * n), lang) for lang in SYLLABLES for n in range(40)]
+    known = [(1, speak(lang, 100 + n, size)) for lang in SYLLABLES for n in range(5) for size in (2, 5, 3000)]
+    unlearned = [(2, " ".join("".join(rng.choices(syllables, k=3)) for _ in range(n))) for n in (30, 100, 3000)]
+    kept = keep_known_languages(spark, documents(spark, labelled + known + unlearned), "").collect()
+    assert sorted(row.doc_id for row in kept) == [0] * len(labelled) + [1] * len(known)
+
+
 def test_a_model_that_learned_nothing(spark):
     model, docs = LanguageModel.fit(documents(spark, [])), documents(spark, [(1, "words"), (2, "42")])
     assert {(row.lang_pred, row.score) for row in model.predict(docs).collect()} == {("und", 0.0)}
