@@ -3,6 +3,7 @@
 A passage that was pasted into the middle of a line changes that line's digest. To catch it as
 well, texts also yield overlapping pieces as units. Their starts are chosen by the words themselves
 (Schleimer, Wilkerson and Aiken, 2003), so every copy of a passage is cut at the same places.
+A run of matches can stop short of the passage's ends, and is then extended word by word.
 """
 
 from __future__ import annotations
@@ -17,15 +18,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.llm.arrays import total, touching_groups
+from ratecast.llm.arrays import let, total, touching_groups
 from ratecast.llm.corpus import DOC_TYPE, compute_findings, keyed_bytes, pack_once, unpack
 from ratecast.llm.words import ASCII_NON_WORD, Words, hash_each, ranges, scramble, slices
 from ratecast.skew import lookup
-from ratecast.workspace import materialize
+from ratecast.workspace import materialize, materialize_last
 
 # The least number of line feeds between two words of different units.
 _LINE_FEEDS = {"line": 1, "paragraph": 2}
 
+_DIGEST = ["digest_high", "digest_low"]
+_PLACE = ["first_word", "end_word", "start", "end"]
 _UNITS = f"digest_high bigint, digest_low bigint, doc {DOC_TYPE}, first_word int, end_word int, start int, end int"
 
 
@@ -35,8 +38,7 @@ class PassageSettings:
 
     ``unit`` is ``line`` or ``paragraph``. Repeated units go where they make up at least
     ``min_words`` consecutive words, so a stock phrase on a line of its own stays. A passage of
-    ``sure_words`` is found wherever it begins and ends, but for at most ``sure_words - min_words``
-    words at either end. With None, only whole units are compared.
+    ``sure_words`` goes whole, wherever it begins and ends. With None, only whole units are compared.
     """
 
     unit: str = "line"
@@ -71,49 +73,110 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
 
 def _removals(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     """The merged ``spans`` to cut from each ``doc``."""
-    units = materialize(keyed_bytes(docs).mapInArrow(partial(_digest_units, settings), _UNITS))
-    # Most units are unique, and counting half digests finds that out with the narrowest shuffle.
-    suspects = units.groupBy("digest_high").count().where("count > 1").select("digest_high")
-    repeated = materialize(lookup(units, suspects, "digest_high", "left_semi"))
-
-    digest, rank = ["digest_high", "digest_low"], F.struct("doc", "first_word")
-    keepers = repeated.groupBy(*digest).agg(F.min(rank).alias("earliest"))
-    later = lookup(repeated, keepers, digest).where(rank != F.col("earliest"))
-    by_doc = later.groupBy("doc").agg(F.collect_set(F.struct("first_word", "end_word", "start", "end")).alias("units"))
+    repeated = _repeated(keyed_bytes(docs).mapInArrow(partial(_digest_units, settings), _UNITS))
+    later = materialize(_later(repeated))
+    if settings.min_words < (settings.sure_words or 0):
+        later = later.unionByName(_later(_repeated(_slid_pieces(docs, repeated, later, settings))))
 
     def span(run: Column) -> Column:
-        is_long = F.array_max(run["end_word"]) - run[0]["first_word"] >= settings.min_words
-        return F.when(is_long, F.struct(run[0]["start"].alias("start"), F.array_max(run["end"]).alias("end")))
+        return F.struct(run[0]["start"].alias("start"), F.array_max(run["end"]).alias("end"))
 
-    spans = F.transform(touching_groups(F.col("units"), "first_word", "end_word"), span)
-    return by_doc.select("doc", F.array_compact(spans).alias("spans"))
+    return _long_runs(later, _PLACE, settings).select("doc", F.transform("runs", span).alias("spans"))
 
 
-def _digest_units(settings: PassageSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        words = Words(batch["text"], ASCII_NON_WORD)
-        if not len(words.ids):
-            continue
-        folded = (word.decode(errors="replace").casefold().encode() for word in words.vocabulary.to_pylist())
-        hashes = hash_each(folded)[words.ids]
+def _repeated(units: DataFrame) -> DataFrame:
+    """The units that may occur more than once."""
+
+    def steps() -> DataFrame:
+        stored = materialize(units)
+        # Most units are unique, and counting half digests finds that out with the narrowest shuffle.
+        suspects = stored.groupBy("digest_high").count().where("count > 1").select("digest_high")
+        return lookup(stored, suspects, "digest_high", "left_semi")
+
+    return materialize_last(units.sparkSession, steps)
+
+
+def _later(units: DataFrame) -> DataFrame:
+    """All occurrences of each unit but the earliest."""
+    rank = F.struct("doc", "first_word")
+    keepers = units.groupBy(*_DIGEST).agg(F.min(rank).alias("earliest"))
+    return lookup(units, keepers, _DIGEST).where(rank != F.col("earliest")).drop("earliest")
+
+
+def _long_runs(units: DataFrame, fields: list[str], settings: PassageSettings) -> DataFrame:
+    """For each ``doc``, the ``runs`` of touching units that are long enough to go."""
+
+    def is_long(run: Column) -> Column:
+        return F.array_max(run["end_word"]) - run[0]["first_word"] >= settings.min_words
+
+    by_doc = units.groupBy("doc").agg(F.collect_set(F.struct(*fields)).alias("units"))
+    runs = touching_groups(F.col("units"), "first_word", "end_word")
+    return by_doc.select("doc", F.filter(runs, is_long).alias("runs"))
+
+
+def _slid_pieces(docs: DataFrame, repeated: DataFrame, later: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The pieces that jut out by one word, two words and so on from the units near the ends of each run.
+
+    A repeat of ``sure_words`` holds a matched piece, and its other words lie within ``reach`` of
+    that. Pieces are taken at every occurrence, because the earliest may hold only part of the passage.
+    """
+    reach = settings.sure_words - settings.min_words
+
+    def near(run: Column, side: str, edge: Column, step: int) -> Column:
+        units = let(edge, lambda edge: F.filter(run, lambda unit: F.abs(unit[side] - edge) < reach))
+        return F.transform(units, lambda unit: unit.withField("step", F.lit(step)))
+
+    def outer_units(run: Column) -> Column:
+        first = run[0]["first_word"]
+        opening = near(run, "first_word", F.when(first > 0, first), -1)
+        return F.concat(opening, near(run, "end_word", F.array_max(run["end_word"]), 1))
+
+    runs = _long_runs(later, [*_PLACE, *_DIGEST], settings)
+    outer = runs.select(F.inline(F.flatten(F.transform("runs", outer_units)))).select(*_DIGEST, "step").distinct()
+    flush = F.when(F.col("step") < 0, F.col("first_word")).otherwise(F.col("end_word") - settings.min_words)
+    anchors = F.collect_set(F.struct(flush.alias("first_word"), "step")).alias("anchors")
+    by_doc = materialize(lookup(repeated, outer, _DIGEST, "inner").groupBy("doc").agg(anchors))
+    texts = lookup(keyed_bytes(docs), by_doc, "doc", "inner")
+    return texts.mapInArrow(partial(_digest_slid_pieces, settings.min_words, reach), _UNITS)
 
+
+def _digest_units(settings: PassageSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, words, hashes in _hashed_words(batches):
         unit_starts, piece_starts = _unit_starts(words, settings.unit), _piece_starts(words, hashes, settings)
         first = np.concatenate([unit_starts, piece_starts])
         end = np.concatenate([unit_starts[1:], [len(hashes)], piece_starts + settings.min_words])
-        raw = hashes.tobytes()
-        digests = b"".join([xxhash.xxh3_128_digest(raw[i:j]) for i, j in zip((first * 8).tolist(), (end * 8).tolist())])
-        high, low = np.frombuffer(digests, "<i8").reshape(-1, 2).T
-
-        text = words.text_of(first)
-        start_offset, end_offset = _offsets(words, text, first, end)
-        places = {
-            "first_word": first - words.bounds[text],
-            "end_word": end - words.bounds[text],
-            "start": start_offset,
-            "end": end_offset,
-        }
-        places = {name: values.astype(np.int32) for name, values in places.items()}
-        yield pa.record_batch({"digest_high": high, "digest_low": low, "doc": batch["doc"].take(text), **places})
+        yield _digested(batch["doc"], words, hashes, first, end)
+
+
+def _digest_slid_pieces(width: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, words, hashes in _hashed_words(batches):
+        text = np.repeat(np.arange(len(batch)), batch["anchors"].value_lengths().to_numpy())[:, None]
+        flush, step = (field.to_numpy()[:, None] for field in batch["anchors"].flatten().flatten())
+        slid = words.bounds[text] + flush + step * np.arange(1, reach + 1)
+        first = np.unique(slid[(slid >= words.bounds[text]) & (slid + width <= words.bounds[text + 1])])
+        if len(first):
+            yield _digested(batch["doc"], words, hashes, first, first + width)
+
+
+def _hashed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray]]:
+    """Each slice that has words, with those words and their hashes."""
+    for batch in slices(batches):
+        words = Words(batch["text"], ASCII_NON_WORD)
+        if len(words.ids):
+            folded = (word.decode(errors="replace").casefold().encode() for word in words.vocabulary.to_pylist())
+            yield batch, words, hash_each(folded)[words.ids]
+
+
+def _digested(docs: pa.Array, words: Words, hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    """A unit for the words from each ``first`` up to its ``end``."""
+    raw = hashes.tobytes()
+    digests = b"".join([xxhash.xxh3_128_digest(raw[i:j]) for i, j in zip((first * 8).tolist(), (end * 8).tolist())])
+    high, low = np.frombuffer(digests, "<i8").reshape(-1, 2).T
+
+    text = words.text_of(first)
+    places = first - words.bounds[text], end - words.bounds[text], *_offsets(words, text, first, end)
+    places = {name: values.astype(np.int32) for name, values in zip(_PLACE, places)}
+    return pa.record_batch({"digest_high": high, "digest_low": low, "doc": docs.take(text), **places})
 
 
 def _unit_starts(words: Words, unit: str) -> np.ndarray:

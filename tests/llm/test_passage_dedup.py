@@ -60,6 +60,20 @@ def test_every_passage_of_fifty_words_is_caught_inside_a_line(cleaned):
         assert removed in passage and len(removed.split()) >= max(35, len(passage.split()) - 30)
 
 
+def test_a_passage_inside_a_line_goes_to_its_last_word(cleaned):
+    for n in range(len(EMBEDDED)):
+        assert texts(cleaned, 200 + n)[0].split() == f"{prose(f'c{n}', n)} {prose(f'd{n}', 30)}".split()
+
+
+def test_a_passage_goes_whole_when_its_earliest_match_holds_only_a_part(spark):
+    rows = []
+    for n, passage in enumerate(EMBEDDED):
+        rows += [(n, " ".join(passage.split()[2:-2]) + f" {prose(f'e{n}', 20)}")]
+        rows += [(100 + n, f"one {passage} two"), (200 + n, f"thrée {passage} four")]
+    found = remove_repeated_passages(documents(spark, rows)).where("doc_id >= 200").collect()
+    assert [row.text for row in found] == ["thrée four"] * len(EMBEDDED)
+
+
 def test_offsets_refer_to_the_original_text(cleaned):
     originals = dict(ROWS)
     for row in cleaned:
