@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,37 @@ PairTest = Callable[[Column, Column], Column]
 # Each pass takes this many times the centres of the one before from every unsettled bucket.
 CENTRE_GROWTH = 64
 
+# A bucket of about this many members is too large for one task. One node in ``_CENSUS`` is counted to tell.
+CROWD, _CENSUS = 1024, 64
+
+
+def postings_with_partners(
+    postings: Callable[[Sequence[int]], DataFrame], tables: Sequence[int], passes: int, plausible: PairTest
+) -> DataFrame:
+    """The ``bucket``, ``node`` and ``root`` of every posting that could still gain a link.
+
+    ``postings(tables)`` has those columns and any others that ``plausible`` reads. A posting stays
+    if its bucket has a plausible member with another root. That is a semi-join, which stops at the
+    first partner and emits no pairs. Crowded buckets skip it and stay whole, for the stars to split.
+
+    The tables are searched in ``passes`` turns, and only one turn's shuffle is on disk at a time.
+    """
+    counted = postings(tables).where(F.pmod(F.xxhash64("node"), _CENSUS) == 0).groupBy("bucket").count()
+    crowded = materialize(counted.where(F.col("count") * _CENSUS >= CROWD).select("bucket"))
+    any_crowded, kept = not crowded.isEmpty(), ["bucket", "node", "root"]
+
+    def search(rows: DataFrame) -> DataFrame:
+        sparse = lookup(rows, crowded, "bucket", "left_anti") if any_crowded else rows
+        a, b = (F.struct(*(f"{side}.{name}" for name in rows.columns)) for side in ("own", "others"))
+        # Both sides read the same columns under the same names, which lets them share one shuffle.
+        meet = (a["bucket"] == b["bucket"]) & plausible(a, b) & (a["root"] != b["root"]) & (a["node"] != b["node"])
+        partnered = sparse.alias("own").join(sparse.hint("merge").alias("others"), meet, "left_semi").select(*kept)
+        return partnered.union(lookup(rows.select(*kept), crowded, "bucket", "left_semi")) if any_crowded else partnered
+
+    passes = min(max(passes, 1), len(tables))
+    turns = (materialize(search(postings(tables[turn::passes]))) for turn in range(passes))
+    return reduce(lambda so_far, turn: so_far.union(turn), turns)
+
 
 def shared_buckets(postings: DataFrame) -> DataFrame:
     """The ``postings`` (``bucket``, ``node``) that are not alone in their bucket, with one centre marked in each."""
@@ -55,13 +87,31 @@ def linked_groups(members: DataFrame, details: DataFrame, plausible: PairTest, s
         remaining = members.where(~F.col("is_centre")).select("bucket", "node", "root")
         if not links.isEmpty():
             merges = materialize(component_roots(links))
-            groups = _follow(groups, merges).unionByName(merges.join(groups, "node", "left_anti"))
+            groups = _merged(groups, merges)
             remaining = _follow(remaining, merges)
         centres *= CENTRE_GROWTH
         members = materialize(_next_stars(remaining, centres))
     return groups
 
 
+def extend_groups(
+    groups: DataFrame, postings: DataFrame, details: DataFrame, plausible: PairTest, similar: PairTest
+) -> DataFrame:
+    """Add to ``groups`` what :func:`linked_groups` finds among ``postings`` that carry their ``root`` in them."""
+    mixed = (
+        postings.groupBy("bucket")
+        .agg(F.min("node").alias("centre"), F.count("*").alias("n_members"), F.min("root"), F.max("root"))
+        .where(F.col("min(root)") != F.col("max(root)"))
+    )
+    star = (F.col("node") == F.col("centre")).alias("is_centre"), F.lit(1).alias("n_centres"), "n_members"
+    members = lookup(postings, mixed, "bucket", "inner").select(*postings.columns, *star)
+    return materialize(_merged(groups, linked_groups(materialize(members), details, plausible, similar)))
+
+
+def _merged(groups: DataFrame, merges: DataFrame) -> DataFrame:
+    return _follow(groups, merges).unionByName(merges.join(groups, "node", "left_anti"))
+
+
 def _next_stars(members: DataFrame, centres: int) -> DataFrame:
     """The buckets that still hold several groups, with about ``centres`` of their outsiders marked, or all."""
     unsettled = (
