@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ratecast import filesystem
 
 _scratch_name = ContextVar("scratch_name", default=f"scratch-{uuid.uuid4().hex}")
-_setup_lock = threading.Lock()
+_setup_lock, _settings_lock = threading.Lock(), threading.Lock()
+
+# For a session and a setting, its original value and then the value that each open block wants.
+_wanted_values: dict[tuple[SparkSession, str], dict[object, str]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -89,16 +92,26 @@ def materialize_last(spark: SparkSession, steps: Callable[[], DataFrame]) -> Dat
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of the block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    changed = [name for name in settings if settings[name] != before[name]]
-    for name in changed:
-        spark.conf.set(name, settings[name])
+    """Change settings of the session for the length of the block.
+
+    Blocks in several threads may overlap and end in any order. The latest of those that are still
+    open decides a setting, and the last one to end restores it.
+    """
+    block = object()
+    with _settings_lock:
+        for name, value in settings.items():
+            _wanted_values.setdefault((spark, name), {None: spark.conf.get(name)})[block] = value
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in changed:
-            spark.conf.set(name, before[name])
+        with _settings_lock:
+            for name in settings:
+                wanted = _wanted_values[spark, name]
+                del wanted[block]
+                spark.conf.set(name, next(reversed(wanted.values())))
+                if len(wanted) == 1:
+                    del _wanted_values[spark, name]
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
