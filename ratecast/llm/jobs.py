@@ -2,7 +2,8 @@
 
 The folder has one Parquet file or folder, ``<table>.parquet``, for each table that a job reads:
 ``documents`` (doc_id, text, lang, source, n_chars), ``benchmark`` (item_id, text), ``labels``
-(doc_id, quality, toxic), ``pages`` (page_id, url, html), ``conversations`` (conv_id, turn, role, text).
+(doc_id, quality, toxic), ``pages`` (page_id, url, html), ``conversations`` (conv_id, turn, role, text),
+``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecast.llm.collocations import mine_collocations
 from ratecast.llm.corpus import doc_key, load
 from ratecast.llm.decontamination import find_contamination
 from ratecast.llm.domains import DomainClassifier
@@ -19,13 +21,21 @@ from ratecast.llm.minhash import MinHashSettings, near_duplicates
 from ratecast.llm.mixing import Mixture
 from ratecast.llm.passage_dedup import remove_repeated_passages
 from ratecast.llm.personal_data import FORMATS, find_personal_data
+from ratecast.llm.quality import QualityClassifier
 from ratecast.llm.warc_reader import read_archives
 from ratecast.llm.warc_writer import PAGE_ID, REFERS_TO_PAGE_ID, write_archives
-from ratecast.workspace import output_path
+from ratecast.llm.whitening import Whitening, is_finite_vector, quantise
+from ratecast.workspace import materialize_last, output_path
 
 # The share of the training tokens that each domain should have.
 DOMAIN_WEIGHTS = {"clean": 0.95, "low_quality": 0.05, "toxic": 0.0}
 
+# The score from which a document counts as good. Losing a good one costs more than keeping a poor one.
+QUALITY_THRESHOLD = 0.3
+
+# Embeddings are rounded down to steps of one over the first number, and whitened along so many axes.
+EMBEDDING_STEPS, EMBEDDING_COMPONENTS = 256, 4
+
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that equal or resemble earlier ones, and the numbers of those lines."""
@@ -114,3 +124,39 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     posteriors = (learned.get(domain, F.lit(0.0)).alias(f"p_{domain}") for domain in DOMAIN_WEIGHTS)
     rows = docs.select(doc_key(), "source").join(mixture.rates, "doc")
     return rows.select("doc.doc_id", "source", F.col("n_tokens").cast("bigint"), *posteriors, "rate", "copies")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words, with the counts behind their scores."""
+    return mine_collocations(load(spark, data_dir, "documents"))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document. A fifth of them is held out of training, to measure accuracy."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    docs = load(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    labels = load(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    classifier = QualityClassifier.fit(docs.where(~F.col("held_out")), labels)
+    return classifier.predict(docs, QUALITY_THRESHOLD).select("doc_id", "held_out", "score", "predicted")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per finite embedding and main axis, with its whitened coordinate and the figures of the fit.
+
+    The axes are fitted on the distinct quantised vectors, so that copies don't pull them their way.
+    ``n`` is the number of those, and ``deviation`` a vector's squared distance from their mean, times ``n * n``.
+    """
+    embeddings = load(spark, data_dir, "embeddings").where(is_finite_vector("embedding"))
+    vectors = embeddings.select("vec_id", quantise("embedding", EMBEDDING_STEPS).alias("embedding"))
+    distinct = materialize_last(spark, vectors.select("embedding").distinct)
+    model = Whitening.fit(distinct, EMBEDDING_COMPONENTS)
+    whitened = model.transform(vectors).withColumn("deviation", model.moments.deviation("embedding"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened")).select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        F.lit(model.moments.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("axis")].alias("explained"),
+        F.lit(model.identity_error(distinct)).alias("identity_error"),
+    )

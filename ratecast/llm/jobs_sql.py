@@ -54,3 +54,35 @@ WITH payloads AS (
 SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
 FROM payloads
 """
+
+COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array({_LOWER_CASED}, '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), worded AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces
+), counts AS (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest([words[i : i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
+          FROM worded, range(1, 4) sizes(size))
+    GROUP BY ALL
+), candidates AS (
+    FROM counts WHERE len(words) > 1 AND f >= 10
+), cuts AS (
+    SELECT whole.lang, whole.words, whole.f AS a, head.f AS l, rest.f AS r,
+           (1000000::HUGEINT * whole.f * whole.f // (head.f::HUGEINT * rest.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) whole
+    JOIN counts head ON head.lang = whole.lang AND head.words = whole.words[: k]
+    JOIN counts rest ON rest.lang = whole.lang AND rest.words = whole.words[k + 1 :]
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.words ORDER BY score, k) = 1
+), enclosed AS (
+    SELECT lang, unnest([words[: 2], words[2 :]]) AS words, f FROM candidates WHERE len(words) = 3
+), kept AS (
+    SELECT *, array_to_string(words, ' ') AS phrase
+    FROM cuts ANTI JOIN enclosed ON enclosed.lang = cuts.lang AND enclosed.words = cuts.words AND 100 * f >= 50 * a
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM kept JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM worded GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
