@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.llm.corpus import or_empty
+from ratecast.llm.corpus import DOC_TYPE, doc_key, or_empty, pack, unpack
 from ratecast.llm.words import SLICE_BYTES, slices
 from ratecast.skew import lookup
 from ratecast.workspace import materialize
@@ -33,6 +33,8 @@ _NGRAMS_AT_ONCE = 4096
 # The quantiles that lie one standard deviation below the middle, and at it. Unlike moments, they ignore junk.
 _LOW, _MIDDLE = 0.1587, 0.5
 
+_MEASURES = "size bigint, nearest bigint, projection double, noise double, affinities array<double>, lang bigint"
+
 
 @dataclass(frozen=True)
 class ProfileSpace:
@@ -142,27 +144,45 @@ class LanguageModel:
         affinity of its own texts, the scatter of that for one n-gram, and the affinity of the
         texts of the closest other language. A single language has no such rival and gets none.
         """
-        if len(self.languages) < 2:
+        if not self.languages:
             return self
+        return self._calibrated(self._measure(labelled.where(F.col("lang").isNotNull()), F.col("lang")))
+
+    def _measure(self, docs: DataFrame, lang: Column) -> DataFrame:
+        """Store how each ``doc`` lies to the prototypes, with the number of the ``lang`` that it was fitted as."""
+        space, prototypes, norms = self.space, self.prototypes, self.norms
+
+        def measure(text: bytes, own: int | None, letter_vectors: np.ndarray) -> dict[str, object]:
+            profile, size = np.zeros(space.dimensions), 0
+            for stretch in space.ngrams(text):
+                profile += space.bundle([stretch], letter_vectors)
+                size += len(stretch)
+            projections = np.einsum("ij,j->i", prototypes, profile)
+            found = {"size": size, "nearest": projections.argmax(), "projection": projections.max()}
+            if own is not None:
+                # A text is taken out of its own prototype, which a new text wouldn't be part of either.
+                rest = np.rint(prototypes[own] * norms[own]) - profile
+                projections[own] = (rest * profile).sum() / max(np.linalg.norm(rest), 1)
+            # The root of the number of n-grams if all differ, and more if some repeat, which is no new evidence.
+            noise = np.linalg.norm(profile) / space.dimensions**0.5
+            return found | {"noise": noise, "affinities": projections / max(size, 1)}
 
         def measure_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            letter_vectors = self.space.letter_vectors()
+            letter_vectors = space.letter_vectors()
             for batch in slices(batches):
-                rows = []
-                for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                    profile, size = self._profile(text, letter_vectors)
-                    if size and lang in self.languages:
-                        own, projections = self.languages.index(lang), np.einsum("ij,j->i", self.prototypes, profile)
-                        # A text is taken out of its own prototype, which a new text wouldn't be part of either.
-                        rest = np.rint(self.prototypes[own] * self.norms[own]) - profile
-                        projections[own] = (rest * profile).sum() / max(np.linalg.norm(rest), 1)
-                        rows.append({"lang": own, "size": size, "affinities": projections / size})
-                if rows:
-                    yield pa.RecordBatch.from_pylist(rows)
+                rows = zip(batch["text"].to_pylist(), batch["lang"].to_pylist())
+                found = pa.RecordBatch.from_pylist([measure(*row, letter_vectors) for row in rows])
+                yield found.append_column("lang", batch["lang"]).append_column("doc", batch["doc"])
 
-        examples = labelled.select(F.col("lang").cast("string"), F.col("text").cast("binary")).dropna()
-        measured = materialize(examples.mapInArrow(measure_task, "lang bigint, size bigint, affinities array<double>"))
-        scores = measured.select("lang", "size", F.posexplode("affinities").alias("prototype", "affinity"))
+        number = F.nullif(F.array_position(F.lit(list(self.languages)), lang.cast("string")), F.lit(0)) - 1
+        texts = docs.select(doc_key(), number.alias("lang"), or_empty("text").cast("binary").alias("text"))
+        return materialize(texts.mapInArrow(measure_task, f"{_MEASURES}, doc {DOC_TYPE}"))
+
+    def _calibrated(self, measured: DataFrame) -> LanguageModel:
+        if len(self.languages) < 2:
+            return self
+        fitted = measured.where(F.col("lang").isNotNull() & (F.col("size") > 0))
+        scores = fitted.select("lang", "size", F.posexplode("affinities").alias("prototype", "affinity"))
         is_own, usual = F.col("lang") == F.col("prototype"), F.col("usual")
         medians = materialize(
             scores.groupBy("prototype", "lang")
@@ -178,14 +198,6 @@ class LanguageModel:
             levels[row.prototype] = row.own, row.scatter, row.rival
         return replace(self, levels=levels)
 
-    def _profile(self, text: bytes, letter_vectors: np.ndarray) -> tuple[np.ndarray, int]:
-        """The profile of a text and the number of its n-grams."""
-        profile, size = np.zeros(self.space.dimensions), 0
-        for stretch in self.space.ngrams(text):
-            profile += self.space.bundle([stretch], letter_vectors)
-            size += len(stretch)
-        return profile, size
-
     def identify(self, text: Column | str) -> Column:
         """A struct of ``lang_pred``, the language nearest to a whole text, and ``score``, its cosine or 0 if negative.
 
@@ -227,19 +239,23 @@ class LanguageModel:
         """
         if not self.languages:
             return docs.where(F.col("text").rlike(r"\p{L}"))
+        return self._recognised(docs, self._measure(docs, F.lit(None)), min_deviations)
+
+    def _recognised(self, docs: DataFrame, measured: DataFrame, min_deviations: float) -> DataFrame:
+        size, spread = F.col("size"), min_deviations * F.col("noise")
+        least = spread
+        if self.levels is not None:
+            own, scatter, rival = (F.lit(level.tolist())[F.col("nearest")] for level in self.levels.T)
+            least = F.greatest(spread, F.least(size * (own + rival) / 2, size * own - scatter * spread))
+        # Stored, the rejected keys have a known size. Where they are few, the texts need no shuffle.
+        rejected = materialize(measured.where(F.col("projection") <= least).select("doc").distinct())
+        return unpack(lookup(pack(docs), rejected, "doc", "left_anti"))
 
-        def is_recognised(profile: np.ndarray, size: int) -> bool:
-            projections, norm = np.einsum("ij,j->i", self.prototypes, profile), np.linalg.norm(profile)
-            # The root of the number of n-grams if all differ, and more if some repeat, which is no new evidence.
-            noise = norm / self.space.dimensions**0.5
-            own, scatter, rival = (0, 0, 0) if self.levels is None else self.levels[projections.argmax()]
-            least = min(size * (own + rival) / 2, size * own - min_deviations * scatter * noise)
-            return bool(projections.max() > max(least, min_deviations * noise))
-
-        def recognise_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            letter_vectors = self.space.letter_vectors()
-            for texts in batches:
-                profiles = (self._profile(text.as_py(), letter_vectors) for text in texts)
-                yield pa.array([is_recognised(*profile) for profile in profiles], pa.bool_())
-
-        return docs.where(F.arrow_udf(recognise_task, "boolean")(or_empty("text").cast("binary")))
+    @classmethod
+    def keep_own_languages(cls, docs: DataFrame, min_deviations: float = 3.0) -> DataFrame:
+        """:meth:`fit`, :meth:`calibrate` and :meth:`keep_recognised` on one table, which profiles each text once."""
+        model = cls.fit(docs)
+        if not model.languages:
+            return model.keep_recognised(docs)
+        measured = model._measure(docs, F.col("lang"))
+        return model._calibrated(measured)._recognised(docs, measured, min_deviations)
