@@ -11,7 +11,6 @@ from ratecast.llm.corpus import doc_key, or_empty
 from ratecast.workspace import materialize
 
 MAX_EXAMPLES = 20_000
-MAX_FEATURES = 4096
 MAX_DOMAINS = 64
 
 # No text has this token. Given to all of them, it carries each domain's constant term.
@@ -45,14 +44,12 @@ class DomainClassifier:
     weights: DataFrame
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_features: int = MAX_FEATURES
-    ) -> DomainClassifier:
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DomainClassifier:
         """Learn from the documents that ``labels`` (``doc_id``, ``domain``) names.
 
-        At most ``max_examples`` labelled documents are used, drawn by a hash of their ids, and of
-        their tokens the ``max_features`` that depend most on the domain. Labels with a null are
-        ignored, and a text counts once for each domain that it is given.
+        At most ``max_examples`` labelled documents are used, drawn by a hash of their ids, and all
+        of their tokens that depend clearly on the domain. Labels with a null are ignored, and a
+        text counts once for each domain that it is given.
         """
         labels = labels.select("doc_id", F.col("domain").cast("string")).dropna().distinct()
         draw = F.xxhash64("doc_id", "domain")
@@ -66,18 +63,19 @@ class DomainClassifier:
         if not sizes:
             constant = F.lit(_CONSTANT).alias("token"), F.array().cast("array<double>").alias("log_odds")
             return cls((), docs.sparkSession.range(1).select(*constant))
-        return cls(tuple(sizes), materialize(_weights(examples, sizes, max_features)))
+        return cls(tuple(sizes), materialize(_weights(examples, sizes)))
 
     def posteriors(self, docs: DataFrame) -> DataFrame:
         """One row per ``doc``: its ``n_rows`` and ``n_tokens``, and ``posteriors`` in the order of ``domains``.
 
-        A null or empty text has no tokens, and is judged by the absence of all features.
+        Texts of any length are read whole. A null or empty one has no tokens, and is judged by the
+        absence of all features. Spark broadcasts the weights only if they measure below its threshold.
         """
         features = _features(docs.select(doc_key(), "text"), "doc")
         n_rows = F.count_if(F.col("token") == _CONSTANT)
         scores = F.array(*(F.sum(F.col("log_odds")[d]) / n_rows for d in range(len(self.domains))))
         scored = (
-            features.join(F.broadcast(self.weights), "token")
+            features.join(self.weights, "token")
             .groupBy("doc", "n_tokens")
             .agg(n_rows.alias("n_rows"), scores.cast("array<double>").alias("scores"))
         )
@@ -88,7 +86,7 @@ class DomainClassifier:
         return scored.select("doc", "n_rows", "n_tokens", F.transform("scores", softmax).alias("posteriors"))
 
 
-def _weights(examples: DataFrame, sizes: dict[str, int], max_features: int) -> DataFrame:
+def _weights(examples: DataFrame, sizes: dict[str, int]) -> DataFrame:
     n_examples = sum(sizes.values())
     counts = (
         _features(examples, "domain")
@@ -103,8 +101,6 @@ def _weights(examples: DataFrame, sizes: dict[str, int], max_features: int) -> D
         counts.withColumn("chi_squared", F.try_divide(deviation, share * (1 - share)))
         .where(F.col("chi_squared") >= _MIN_CHI_SQUARED * max(len(sizes) - 1, 1))
         .where(F.array_contains(F.array(*marks), True))
-        .orderBy(F.desc("chi_squared"), "token")
-        .limit(max_features)
     )
 
     # Each domain's share of texts with the token, drawn towards the overall share by one example.

@@ -66,8 +66,8 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     confirmed on the full sets. ``component_id`` is the lowest id that links lead to, the row's own
     included, and ``kept`` says that it is the row's own.
 
-    A row without an id is kept only if its component has no id at all. Repeated rows get the same
-    result. Other columns are ignored, and no rows give no rows.
+    Texts of any length are read whole. A row without an id is kept only if its component has no id
+    at all. Repeated rows get the same result. Other columns are ignored, and no rows give no rows.
     """
     components = compute_findings(docs, _components, settings)
     component_id = F.col("earliest.doc_id")

@@ -12,6 +12,7 @@ import math
 import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,24 +28,30 @@ _STEPS_PER_TABLE = 8
 class MixSettings:
     """The size of the mix and the limits of its fit.
 
-    ``total_tokens`` defaults to the size of the corpus, and no rate exceeds ``max_rate``. The fit
-    ends when a gradient step would move less than ``tolerance`` of the tokens. If ``max_steps``
-    come first, it warns.
+    ``total_tokens`` defaults to the size of the corpus. Rates have no upper bound unless ``max_rate``
+    sets one. The fit ends when a gradient step would move less than ``tolerance`` of the tokens, or
+    with a warning after ``max_steps`` if that is given. It also warns if a domain then misses its
+    target by more than ``max_gap`` of all tokens.
     """
 
     total_tokens: float | None = None
-    max_rate: float = 8.0
+    max_rate: float = math.inf
     tolerance: float = 2e-4
-    max_steps: int = 200
+    max_steps: int | None = None
+    max_gap: float = 0.01
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """The ``rates`` of a corpus: its memberships with each document's ``rate`` and ``copies``."""
+    """The ``rates`` of a corpus: its memberships with each document's ``rate`` and ``copies``.
+
+    ``targets`` are the tokens that each domain should have, including domains that no document belongs to.
+    """
 
     domains: tuple[str, ...]
     rates: DataFrame
+    targets: Mapping[str, float]
 
     @classmethod
     def fit(
@@ -58,8 +65,8 @@ class Mixture:
 
         ``memberships`` come from :meth:`DomainClassifier.posteriors`. ``weights`` are scaled to add
         up to 1, and a domain without one gets 0. Targets that can't be met are approached as far as
-        least squares allows; :meth:`expected_tokens` tells how far. Without domains every rate
-        stays 1, and a document without tokens always has rate 0.
+        least squares allows, with a warning; :meth:`gaps` tells how far. Without domains every rate
+        stays 1, a document without tokens always has rate 0, and no rows give no rates.
 
         ``copies`` rounds the rate up or down by a hash of the document, so that it is right on average.
         """
@@ -71,13 +78,27 @@ class Mixture:
         def rates() -> DataFrame:
             return _descend(memberships, shares, settings).withColumn("copies", F.floor(F.col("rate") + draw))
 
-        return cls(tuple(domains), materialize_last(memberships.sparkSession, rates))
+        fitted = materialize_last(memberships.sparkSession, rates)
+        budget = settings.total_tokens
+        if budget is None:
+            budget = fitted.agg(_token_total(F.lit(1.0))).first()[0]
+        targets = {domain: budget * weights.get(domain, 0) / sum(weights.values()) for domain in [*domains, *weights]}
+        mixture = cls(tuple(domains), fitted, targets)
+        unmet = {domain: round(gap) for domain, gap in mixture.gaps().items() if abs(gap) > settings.max_gap * budget}
+        if unmet:
+            warnings.warn(f"Domains miss their targets by so many tokens: {unmet}", RuntimeWarning, stacklevel=2)
+        return mixture
 
     def expected_tokens(self) -> dict[str, float]:
         """The tokens that each domain is expected to have in the mix."""
         totals = self.rates.agg(_domain_totals(len(self.domains), F.col("rate")), F.count("*")).first()[0]
         return dict(zip(self.domains, totals))
 
+    def gaps(self) -> dict[str, float]:
+        """Each domain's expected tokens less its target."""
+        expected = self.expected_tokens()
+        return {domain: expected.get(domain, 0.0) - target for domain, target in self.targets.items()}
+
     def sample(self, docs: DataFrame) -> DataFrame:
         """Each row of the fitted ``docs`` as often as its ``copies`` say, numbered from 1 in ``copy``.
 
@@ -104,7 +125,7 @@ def _descend(memberships: DataFrame, shares: Sequence[float], settings: MixSetti
     budget = corpus_tokens if settings.total_tokens is None else settings.total_tokens
 
     totals = sizes
-    for step in range(settings.max_steps):
+    for step in islice(count(), settings.max_steps):
         excess = [(total - share * budget) / max(size, 1.0) for total, share, size in zip(totals, shares, sizes)]
         gradient = sum((F.col("posteriors")[d] * gap for d, gap in enumerate(excess)), F.lit(0.0))
         projected = F.least(F.greatest(ahead - start * gradient, F.lit(0.0)), F.lit(settings.max_rate))
@@ -112,7 +133,7 @@ def _descend(memberships: DataFrame, shares: Sequence[float], settings: MixSetti
         further = stepped + step / (step + 3) * (stepped - rate)
         totals, moved = rows.agg(_domain_totals(len(shares), further), _token_total(F.abs(stepped - ahead))).first()
         rows = rows.withColumns({"rate": stepped, "ahead": further}).drop("stepped")
-        if moved <= settings.tolerance * budget:
+        if moved <= settings.tolerance * max(budget, 1.0):
             break
         if (step + 1) % _STEPS_PER_TABLE == 0:
             rows = materialize(rows)

@@ -1,5 +1,7 @@
 """Domain posteriors and fitted rates, against NumPy."""
 
+from contextlib import nullcontext
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -32,14 +34,46 @@ def test_soft_memberships_reach_their_targets_with_rates_that_are_not_negative(s
 
 def test_certain_memberships_give_the_plain_ratios_within_the_limit(spark):
     rows = memberships(spark, [600, 300, 90, 10, 0], np.eye(4)[[0, 1, 2, 3, 1]])
-    mixture = Mixture.fit(rows, "abcd", {"a": 0.3, "b": 0.45, "d": 0.25}, MixSettings(max_rate=4))
+    with pytest.warns(RuntimeWarning, match="miss their targets.*'d': -210"):
+        mixture = Mixture.fit(rows, "abcd", {"a": 0.3, "b": 0.45, "d": 0.25}, MixSettings(max_rate=4))
     assert [rate for _, rate in tuples(mixture.rates.select("doc", "rate"))] == pytest.approx([0.5, 1.5, 0, 4, 0])
 
 
+def test_a_small_domain_reaches_its_target_and_an_absent_one_is_reported(spark):
+    with pytest.warns(RuntimeWarning, match="{'absent': -200}"):
+        mixture = Mixture.fit(memberships(spark, [990, 10], np.eye(2)), "ab", {"a": 0.3, "b": 0.5, "absent": 0.2})
+    assert [rate for _, rate in tuples(mixture.rates.select("doc", "rate"))] == pytest.approx([300 / 990, 50])
+    assert mixture.gaps() == pytest.approx({"a": 0, "b": 0, "absent": -200}, abs=1e-6)
+
+
+def test_soft_rates_equal_those_of_a_plain_solver_and_are_optimal_for_targets_out_of_reach(spark):
+    rng = np.random.default_rng(10)
+    tokens, posteriors = rng.integers(10, 500, 200), rng.dirichlet([2, 1, 1], 200)
+    yields, targets = tokens[:, None] * posteriors, np.array([0, 0.7, 0.3]) * tokens.sum()
+
+    def gradient(rates):
+        return posteriors @ ((rates @ yields - targets) / yields.sum(axis=0))
+
+    settings = MixSettings(tolerance=2e-3)
+    rates = ahead = np.ones(200)
+    for step in range(1000):
+        stepped = np.maximum(ahead - gradient(ahead), 0)
+        if np.abs(stepped - ahead) @ tokens <= settings.tolerance * tokens.sum():
+            break
+        rates, ahead = stepped, stepped + step / (step + 3) * (stepped - rates)
+
+    with pytest.warns(RuntimeWarning, match="miss their targets"):
+        mixture = Mixture.fit(memberships(spark, tokens, posteriors), "abc", {"b": 0.7, "c": 0.3}, settings)
+    found = np.array([rate for _, rate in tuples(mixture.rates.select("doc", "rate"))])
+    assert found == pytest.approx(stepped, abs=1e-6)
+    assert gradient(found).min() > -0.02 and np.abs(gradient(found)[found > 0]).max() < 0.02
+
+
 def test_an_unfinished_fit_warns_and_bad_weights_are_refused(spark):
     rows = memberships(spark, [10, 10], [[0.6, 0.4], [0.4, 0.6]])
-    with pytest.warns(RuntimeWarning, match="not settled"):
+    with pytest.warns(RuntimeWarning, match="not settled|miss their targets") as warned:
         Mixture.fit(rows, "ab", {"a": 0.55, "b": 0.45}, MixSettings(max_steps=1))
+    assert any("not settled" in str(warning.message) for warning in warned)
     with pytest.raises(ValueError, match="Weights"):
         Mixture.fit(rows, "ab", {"a": -1, "b": 2})
 
@@ -90,5 +124,6 @@ def test_unlabelled_and_odd_rows_are_mixed_by_their_predicted_domain(spark):
 def test_without_labels_every_rate_is_one(spark, rows):
     docs = documents(spark, rows)
     classifier = DomainClassifier.fit(docs, frame(spark, LABELS, []))
-    mixture = Mixture.fit(classifier.posteriors(docs), classifier.domains, {"a": 1})
+    with pytest.warns(RuntimeWarning, match="miss their targets") if rows else nullcontext():
+        mixture = Mixture.fit(classifier.posteriors(docs), classifier.domains, {"a": 1})
     assert tuples(mixture.rates.select("rate", "copies")) == [(1.0, 1)] * len(rows)
