@@ -1,9 +1,11 @@
 """Removal of repeated passages by hashing lines or paragraphs across the whole corpus.
 
 A passage that was pasted into the middle of a line changes that line's digest. To catch it as
-well, texts also yield overlapping pieces as units. Their starts are chosen by the words themselves
-(Schleimer, Wilkerson and Aiken, 2003), so every copy of a passage is cut at the same places.
-A run of matches can stop short of the passage's ends, and is then extended word by word.
+well, every window of ``sure_words`` words is a unit too, but few of them are ever listed. Each
+window picks one piece of itself by its words alone (Schleimer, Wilkerson and Aiken, 2003), and
+neighbours that pick the same piece travel together as one stretch. Equal windows lie in stretches
+with equal pieces. Equal stretches are settled whole, and only unequal ones with equal pieces are
+taken apart into their windows.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.llm.arrays import let, total, touching_groups
+from ratecast.llm.arrays import let, running, total, touching_groups
 from ratecast.llm.corpus import DOC_TYPE, compute_findings, keyed_bytes, pack_once, unpack
 from ratecast.llm.words import ASCII_NON_WORD, Words, hash_each, ranges, scramble, slices
 from ratecast.skew import lookup
@@ -27,22 +29,23 @@ from ratecast.workspace import materialize, materialize_last
 # The least number of line feeds between two words of different units.
 _LINE_FEEDS = {"line": 1, "paragraph": 2}
 
+# Equal units agree in both halves of the digest. For a stretch, the first half is that of its piece.
 _DIGEST = ["digest_high", "digest_low"]
-_PLACE = ["first_word", "end_word", "start", "end"]
-_UNITS = f"digest_high bigint, digest_low bigint, doc {DOC_TYPE}, first_word int, end_word int, start int, end int"
+_PLACE = ["first_word", "n_words", "first_byte", "n_bytes"]
+_UNITS = f"digest_high bigint, digest_low bigint, doc {DOC_TYPE}, {', '.join(f'{name} int' for name in _PLACE)}"
 
 
 @dataclass(frozen=True)
 class PassageSettings:
     """What counts as a repeated passage.
 
-    ``unit`` is ``line`` or ``paragraph``. Repeated units go where they make up at least
-    ``min_words`` consecutive words, so a stock phrase on a line of its own stays. A passage of
-    ``sure_words`` goes whole, wherever it begins and ends. With None, only whole units are compared.
+    ``unit`` is ``line`` or ``paragraph``. Besides those, any ``sure_words`` consecutive words are
+    a unit, wherever they begin and end, unless that is None. Every later occurrence of a unit goes.
+    Raising ``min_words`` spares the runs of repeated units that have fewer words, such as stock phrases.
     """
 
     unit: str = "line"
-    min_words: int = 35
+    min_words: int = 1
     sure_words: int | None = 50
 
     def __post_init__(self) -> None:
@@ -55,107 +58,122 @@ class PassageSettings:
 def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
     """Keep the earliest occurrence of each unit, by document and then by offset, and cut out the others.
 
-    Units are compared by their words, ignoring case, white space and ASCII punctuation.
+    Units are compared by their words, ignoring case, white space and ASCII punctuation. Texts of any
+    length are read whole. A cut reaches up to the next word, or to the ends of its text.
 
-    Returns the rows of ``docs`` with the new ``text``, ``removed_chars`` and ``removed_spans``:
-    the ``start`` and exclusive ``end`` of each cut in code points of the original text. Columns of
-    these names are replaced; others pass through. Null and empty texts stay as they are. Rows that
-    repeat both id and text are one document and come out once. No rows give no rows.
+    Returns the rows of ``docs`` with the new ``text`` and with ``removed_spans``: the ``start`` and
+    exclusive ``end`` of each cut in code points of the original text, and its ``n_words``. Their
+    lengths add up to ``removed_chars``, and those of at least ``sure_words`` to ``passage_chars``.
+    Columns of these names are replaced; others pass through. Null and empty texts stay as they
+    are. Rows that repeat both id and text are one document and come out once. No rows give no rows.
     """
-    removals = compute_findings(docs, _removals, settings)
-    spans, text = F.coalesce("spans", F.array()), F.col("row.text")
-    # Only the texts that change are sent to Python.
-    cleaned = F.arrow_udf(_cut, "string")(F.when(F.size(spans) > 0, text.cast("binary")), spans)
-    rows = pack_once(docs).join(removals, "doc", "left").withColumn("cleaned", F.coalesce(cleaned, text))
-    removed_chars = total(F.transform(spans, lambda span: span["end"] - span["start"]))
-    return unpack(rows, {"text": F.col("cleaned"), "removed_chars": removed_chars, "removed_spans": spans})
+
+    def chars(spans: Column) -> Column:
+        return total(F.transform(spans, lambda span: span["end"] - span["start"]))
+
+    rows = pack_once(docs).join(compute_findings(docs, _removals, settings), "doc", "left")
+    rows = rows.withColumn("cuts", F.coalesce("cuts", F.array()))
+    rows = rows.select("row", F.inline(F.array(_cut(F.col("row.text"), F.col("cuts")))))
+    spans = F.col("spans")
+    passages = F.filter(spans, lambda span: span["n_words"] >= (settings.sure_words or 0))
+    added = {"passage_chars": chars(passages), "removed_chars": chars(spans), "removed_spans": spans}
+    return unpack(rows, {"text": F.when(F.col("row.text").isNotNull(), F.col("cleaned"))} | added)
+
+
+def _cut(text: Column, cuts: Column) -> Column:
+    """The ``cleaned`` text and the ``spans`` of the cuts. Slicing bytes takes no scan, as slicing characters would."""
+
+    def pieces(encoded: Column) -> Column:
+        inner = F.flatten(F.transform(cuts, lambda cut: F.array(cut["first_byte"], cut["end_byte"])))
+        starts, ends = F.array_prepend(inner, 0), F.array_append(inner, F.length(encoded))
+        return F.zip_with(starts, ends, lambda start, end: F.substring(encoded, start + 1, end - start).cast("string"))
+
+    def outcome(kept_and_cut: Column) -> Column:
+        def spans(ends: Column) -> Column:
+            return F.transform(cuts, lambda cut, i: F.struct(ends[2 * i], ends[2 * i + 1], cut["n_words"]))
+
+        located = let(running(F.transform(kept_and_cut, lambda piece: F.length(piece))), spans)
+        cleaned = F.array_join(F.filter(kept_and_cut, lambda piece, i: i % 2 == 0), "").alias("cleaned")
+        return F.struct(cleaned, located.cast("array<struct<start: int, end: int, n_words: int>>").alias("spans"))
+
+    return let(let(text.cast("binary"), pieces), outcome)
 
 
 def _removals(docs: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The merged ``spans`` to cut from each ``doc``."""
+    """The merged ``cuts`` of each ``doc``."""
     repeated = _repeated(keyed_bytes(docs).mapInArrow(partial(_digest_units, settings), _UNITS))
-    later = materialize(_later(repeated))
-    if settings.min_words < (settings.sure_words or 0):
-        later = later.unionByName(_later(_repeated(_slid_pieces(docs, repeated, later, settings))))
+    keepers = _keepers(repeated)
+    later = _later(repeated, keepers)
+    if settings.sure_words:
+        windows = _repeated(_windows(docs, keepers, settings.sure_words))
+        later = later.union(_later(windows, _keepers(windows)))
 
-    def span(run: Column) -> Column:
-        return F.struct(run[0]["start"].alias("start"), F.array_max(run["end"]).alias("end"))
+    def cut(run: Column) -> Column:
+        borders = run[0]["first_byte"].alias("first_byte"), F.array_max(run["end_byte"]).alias("end_byte")
+        return F.struct(*borders, (F.array_max(run["end_word"]) - run[0]["first_word"]).alias("n_words"))
 
-    return _long_runs(later, _PLACE, settings).select("doc", F.transform("runs", span).alias("spans"))
+    ends = {"end_word": F.col("first_word") + F.col("n_words"), "end_byte": F.col("first_byte") + F.col("n_bytes")}
+    units = F.collect_set(F.struct("first_word", "end_word", "first_byte", "end_byte")).alias("units")
+    by_doc = later.withColumns(ends).groupBy("doc").agg(units)
+    cuts = F.transform(touching_groups(F.col("units"), "first_word", "end_word"), cut)
+    return by_doc.select("doc", F.filter(cuts, lambda own: own["n_words"] >= settings.min_words).alias("cuts"))
 
 
 def _repeated(units: DataFrame) -> DataFrame:
-    """The units that may occur more than once."""
+    """The units that share the first half of their digest with another."""
 
     def steps() -> DataFrame:
         stored = materialize(units)
-        # Most units are unique, and counting half digests finds that out with the narrowest shuffle.
-        suspects = stored.groupBy("digest_high").count().where("count > 1").select("digest_high")
-        return lookup(stored, suspects, "digest_high", "left_semi")
+        return lookup(stored, _shared_halves(stored), "digest_high", "left_semi")
 
     return materialize_last(units.sparkSession, steps)
 
 
-def _later(units: DataFrame) -> DataFrame:
-    """All occurrences of each unit but the earliest."""
-    rank = F.struct("doc", "first_word")
-    keepers = units.groupBy(*_DIGEST).agg(F.min(rank).alias("earliest"))
-    return lookup(units, keepers, _DIGEST).where(rank != F.col("earliest")).drop("earliest")
+def _shared_halves(units: DataFrame) -> DataFrame:
+    return units.groupBy("digest_high").count().where("count > 1").select("digest_high")
 
 
-def _long_runs(units: DataFrame, fields: list[str], settings: PassageSettings) -> DataFrame:
-    """For each ``doc``, the ``runs`` of touching units that are long enough to go."""
+def _keepers(units: DataFrame) -> DataFrame:
+    """The ``earliest`` place of each unit."""
+    return materialize(units.groupBy(*_DIGEST).agg(F.min(F.struct("doc", "first_word", "n_words")).alias("earliest")))
 
-    def is_long(run: Column) -> Column:
-        return F.array_max(run["end_word"]) - run[0]["first_word"] >= settings.min_words
 
-    by_doc = units.groupBy("doc").agg(F.collect_set(F.struct(*fields)).alias("units"))
-    runs = touching_groups(F.col("units"), "first_word", "end_word")
-    return by_doc.select("doc", F.filter(runs, is_long).alias("runs"))
+def _later(units: DataFrame, keepers: DataFrame) -> DataFrame:
+    """All occurrences of each unit but the earliest."""
+    others = lookup(units, keepers, _DIGEST).where(F.struct("doc", "first_word", "n_words") != F.col("earliest"))
+    return materialize(others.select("doc", *_PLACE))
 
 
-def _slid_pieces(docs: DataFrame, repeated: DataFrame, later: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The pieces that jut out by one word, two words and so on from the units near the ends of each run.
+def _windows(docs: DataFrame, keepers: DataFrame, width: int) -> DataFrame:
+    """The windows of the stretches that differ from another with the same piece.
 
-    A repeat of ``sure_words`` holds a matched piece, and its other words lie within ``reach`` of
-    that. Pieces are taken at every occurrence, because the earliest may hold only part of the passage.
+    Each stretch's earliest occurrence stands for all: the others go whole, and hold no window's earliest.
     """
-    reach = settings.sure_words - settings.min_words
-
-    def near(run: Column, side: str, edge: Column, step: int) -> Column:
-        units = let(edge, lambda edge: F.filter(run, lambda unit: F.abs(unit[side] - edge) < reach))
-        return F.transform(units, lambda unit: unit.withField("step", F.lit(step)))
-
-    def outer_units(run: Column) -> Column:
-        first = run[0]["first_word"]
-        opening = near(run, "first_word", F.when(first > 0, first), -1)
-        return F.concat(opening, near(run, "end_word", F.array_max(run["end_word"]), 1))
-
-    runs = _long_runs(later, [*_PLACE, *_DIGEST], settings)
-    outer = runs.select(F.inline(F.flatten(F.transform("runs", outer_units)))).select(*_DIGEST, "step").distinct()
-    flush = F.when(F.col("step") < 0, F.col("first_word")).otherwise(F.col("end_word") - settings.min_words)
-    anchors = F.collect_set(F.struct(flush.alias("first_word"), "step")).alias("anchors")
-    by_doc = materialize(lookup(repeated, outer, _DIGEST, "inner").groupBy("doc").agg(anchors))
-    texts = lookup(keyed_bytes(docs), by_doc, "doc", "inner")
-    return texts.mapInArrow(partial(_digest_slid_pieces, settings.min_words, reach), _UNITS)
+    unsettled = lookup(keepers, _shared_halves(keepers), "digest_high", "left_semi").select("earliest.*")
+    by_doc = unsettled.groupBy("doc").agg(F.collect_list(F.struct("first_word", "n_words")).alias("stretches"))
+    texts = lookup(keyed_bytes(docs), materialize(by_doc), "doc", "inner")
+    return texts.mapInArrow(partial(_digest_windows, width), _UNITS)
 
 
 def _digest_units(settings: PassageSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, words, hashes in _hashed_words(batches):
-        unit_starts, piece_starts = _unit_starts(words, settings.unit), _piece_starts(words, hashes, settings)
-        first = np.concatenate([unit_starts, piece_starts])
-        end = np.concatenate([unit_starts[1:], [len(hashes)], piece_starts + settings.min_words])
-        yield _digested(batch["doc"], words, hashes, first, end)
-
-
-def _digest_slid_pieces(width: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = _unit_starts(words, settings.unit)
+        end = np.append(first[1:], len(hashes))
+        yield _units(batch["doc"], words, first, end, *_digests(hashes, first, end))
+        if settings.sure_words and np.diff(words.bounds).max() >= settings.sure_words:
+            width = (settings.sure_words + 1) // 2
+            pieces, first, end = _stretches(words, hashes, settings.sure_words, width)
+            # Inverted, the digest of a piece is not that of a line with the same words.
+            halves = ~_digests(hashes, pieces, pieces + width)[0], _digests(hashes, first, end)[1]
+            yield _units(batch["doc"], words, first, end, *halves)
+
+
+def _digest_windows(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, words, hashes in _hashed_words(batches):
-        text = np.repeat(np.arange(len(batch)), batch["anchors"].value_lengths().to_numpy())[:, None]
-        flush, step = (field.to_numpy()[:, None] for field in batch["anchors"].flatten().flatten())
-        slid = words.bounds[text] + flush + step * np.arange(1, reach + 1)
-        first = np.unique(slid[(slid >= words.bounds[text]) & (slid + width <= words.bounds[text + 1])])
-        if len(first):
-            yield _digested(batch["doc"], words, hashes, first, first + width)
+        text = batch["stretches"].value_parent_indices().to_numpy()
+        first_word, n_words = (field.to_numpy() for field in batch["stretches"].flatten().flatten())
+        first = ranges(words.bounds[text] + first_word, n_words - width + 1)
+        yield _units(batch["doc"], words, first, first + width, *_digests(hashes, first, first + width))
 
 
 def _hashed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray]]:
@@ -167,16 +185,21 @@ def _hashed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Record
             yield batch, words, hash_each(folded)[words.ids]
 
 
-def _digested(docs: pa.Array, words: Words, hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-    """A unit for the words from each ``first`` up to its ``end``."""
+def _digests(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Both halves of the digest of the words from each ``first`` up to its ``end``."""
     raw = hashes.tobytes()
     digests = b"".join([xxhash.xxh3_128_digest(raw[i:j]) for i, j in zip((first * 8).tolist(), (end * 8).tolist())])
-    high, low = np.frombuffer(digests, "<i8").reshape(-1, 2).T
+    return np.frombuffer(digests, "<i8").reshape(-1, 2).T
+
 
+def _units(docs: pa.Array, words: Words, first: np.ndarray, end: np.ndarray, *digest: np.ndarray) -> pa.RecordBatch:
+    """A unit's bytes reach to the next word, and those of the outer ones to the ends of their text."""
     text = words.text_of(first)
-    places = first - words.bounds[text], end - words.bounds[text], *_offsets(words, text, first, end)
-    places = {name: values.astype(np.int32) for name, values in zip(_PLACE, places)}
-    return pa.record_batch({"digest_high": high, "digest_low": low, "doc": docs.take(text), **places})
+    origin, next_word = words.text_starts[text], words.starts.take(end, mode="clip")
+    first_byte = np.where(first == words.bounds[text], origin, words.starts[first])
+    end_byte = np.where(end == words.bounds[text + 1], words.text_starts[text + 1] - 1, next_word)
+    place = np.array([first - words.bounds[text], end - first, first_byte - origin, end_byte - first_byte], np.int32)
+    return pa.record_batch([*digest, docs.take(text), *place], names=[*_DIGEST, "doc", *_PLACE])
 
 
 def _unit_starts(words: Words, unit: str) -> np.ndarray:
@@ -187,39 +210,15 @@ def _unit_starts(words: Words, unit: str) -> np.ndarray:
     return np.flatnonzero(opens_unit[:-1])
 
 
-def _piece_starts(words: Words, hashes: np.ndarray, settings: PassageSettings) -> np.ndarray:
-    """For every ``sure_words`` consecutive words of a text, the piece among them that draws the lowest number."""
-    if settings.sure_words is None or len(hashes) < settings.sure_words:
-        return np.empty(0, np.int64)
-    last_words = hashes[settings.min_words - 1 :]
+def _stretches(words: Words, hashes: np.ndarray, window: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The piece, first word and end of each stretch. A window picks the piece that draws the lowest number."""
+    last_words = hashes[width - 1 :]
     draws = scramble(scramble(hashes[: len(last_words)]) + last_words)
     ranked = (draws << 32) | np.arange(len(draws), dtype=np.uint64)
-    lowest = ranked[: len(hashes) - settings.sure_words + 1].copy()
-    for offset in range(1, settings.sure_words - settings.min_words + 1):
+    lowest = ranked[: len(hashes) - window + 1].copy()
+    for offset in range(1, window - width + 1):
         np.minimum(lowest, ranked[offset : offset + len(lowest)], out=lowest)
-    within_a_text = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - settings.sure_words + 1, 0))
-    chosen = (lowest[within_a_text] & 0xFFFFFFFF).astype(np.int64)
-    return chosen[np.diff(chosen, prepend=-1) != 0]
-
-
-def _offsets(words: Words, text: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Code point offsets of units. Each reaches to the next word, and the outer ones to the ends of their text."""
-    continuation_bytes = np.flatnonzero((words.data & 0xC0) == 0x80)
-
-    def code_points(byte: np.ndarray) -> np.ndarray:
-        return byte - np.searchsorted(continuation_bytes, byte)
-
-    origin, next_word = words.text_starts[text], words.starts.take(end, mode="clip")
-    start_byte = np.where(first == words.bounds[text], origin, words.starts[first])
-    end_byte = np.where(end == words.bounds[text + 1], words.text_starts[text + 1] - 1, next_word)
-    return code_points(start_byte) - code_points(origin), code_points(end_byte) - code_points(origin)
-
-
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    def remainder(text: str, cuts: list[dict[str, int]]) -> str:
-        starts, ends = [0, *(cut["end"] for cut in cuts)], [*(cut["start"] for cut in cuts), len(text)]
-        return "".join(text[start:end] for start, end in zip(starts, ends))
-
-    cases = zip(texts.to_pylist(), spans.to_pylist())
-    remainders = [remainder(text.decode(errors="replace"), cuts) if cuts else None for text, cuts in cases]
-    return pa.array(remainders, pa.string())
+    windows = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - window + 1, 0))
+    picked = (lowest[windows] & 0xFFFFFFFF).astype(np.int64)
+    opens, closes = np.diff(picked, prepend=-1) != 0, np.diff(picked, append=-1) != 0
+    return picked[opens], windows[opens], windows[closes] + window

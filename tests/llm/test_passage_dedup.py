@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -41,9 +42,49 @@ def texts(cleaned, doc_id):
     return sorted(row.text for row in cleaned if row.doc_id == doc_id)
 
 
-def test_a_repeated_line_goes_whatever_its_case_and_punctuation_and_a_stock_phrase_stays(cleaned):
+def test_every_repeated_line_goes_whatever_its_case_punctuation_and_length(cleaned):
     assert texts(cleaned, 0) == [ROWS[0][1]]
-    assert texts(cleaned, 1) == [f"é😀 {prose(1, 5)}\n{prose(2, 5)}\n{STOCK_PHRASE}"]
+    (row,) = [row for row in cleaned if row.doc_id == 1]
+    assert row.text == f"é😀 {prose(1, 5)}\n{prose(2, 5)}\n"
+    assert ([span.n_words for span in row.removed_spans], row.passage_chars) == ([40, 12], 0)
+
+
+def test_a_stock_phrase_can_be_spared(spark):
+    found = remove_repeated_passages(documents(spark, ROWS[:4]), PassageSettings(min_words=35)).collect()
+    assert texts(found, 1) == [f"é😀 {prose(1, 5)}\n{prose(2, 5)}\n{STOCK_PHRASE}"]
+    assert texts(found, 3) == [""]
+
+
+def plain_spans(texts, window):
+    """For each text in turn, the spans that its later lines and later windows cover."""
+    seen = set()
+    for text in texts:
+        matches = list(re.finditer(r"[^\x00-/:-@\[-`{-\x7f]+", text))
+        words = [match[0].casefold() for match in matches]
+        breaks = [i for i in range(1, len(words)) if "\n" in text[matches[i - 1].end() : matches[i].start()]]
+        lines = [("line", *span) for span in pairwise([0, *breaks, len(words)])]
+        is_cut = [False] * len(words)
+        for kind, first, end in lines + [("window", i, i + window) for i in range(len(words) - window + 1)]:
+            if (kind, *words[first:end]) in seen:
+                is_cut[first:end] = [True] * (end - first)
+            seen.add((kind, *words[first:end]))
+        borders = [0, *(match.start() for match in matches[1:]), len(text)]
+        runs = (match.span() for match in re.finditer(b"\x01+", bytes(is_cut)))
+        yield [(borders[first], borders[end], end - first) for first, end in runs]
+
+
+@pytest.mark.parametrize("settings", [PassageSettings(), PassageSettings(sure_words=5)])
+def test_spans_equal_those_of_listing_every_line_and_window(spark, settings):
+    rng, pool, corpus = random.Random(8), ["é", "😀", *prose("pool", 300).split(), *["la", "LA", "di"] * 40], []
+    for number in range(120):
+        starts = rng.choices(range(len(pool)), k=rng.randint(0, 4))
+        words = [word for at in starts for word in [*pool[at : at + rng.randint(1, 90)], f"x{number}y{at}"]]
+        corpus.append("".join(rng.choices([" ", ", ", "\n", ".\n\n"], [30, 3, 2, 1])[0] + word for word in words))
+    found = remove_repeated_passages(documents(spark, list(enumerate(corpus))), settings).orderBy("doc_id").collect()
+    assert [list(map(tuple, row.removed_spans)) for row in found] == list(plain_spans(corpus, settings.sure_words))
+    for row in found:
+        passages = [span for span in row.removed_spans if span.n_words >= settings.sure_words]
+        assert row.passage_chars == sum(span.end - span.start for span in passages)
 
 
 def test_short_lines_go_in_a_run_and_a_document_can_repeat_itself(cleaned):
