@@ -20,7 +20,7 @@ from ratecast.llm.line_dedup import remove_repeated_lines
 from ratecast.llm.minhash import MinHashSettings, near_duplicates
 from ratecast.llm.mixing import Mixture
 from ratecast.llm.passage_dedup import remove_repeated_passages
-from ratecast.llm.personal_data import FORMATS, find_personal_data
+from ratecast.llm.personal_data import FORMATS, SECRET, find_personal_data
 from ratecast.llm.quality import QualityClassifier
 from ratecast.llm.warc_reader import read_archives
 from ratecast.llm.warc_writer import PAGE_ID, REFERS_TO_PAGE_ID, write_archives
@@ -48,21 +48,26 @@ def deduplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the count of each validated format, a digest of those spans, and all spans as text."""
+    """Per document, the count of each validated format, a digest of those spans, and all spans as text.
+
+    ``n_spans`` counts them all, ``n_secret`` the secrets, and ``n_learned`` those that patterns discovered.
+    """
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    def count(kind: str) -> Column:
-        return F.size(F.filter(validated, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    def count(spans: Column, field: str, value: str | bool) -> Column:
+        return F.size(F.filter(spans, lambda span: span[field] == value)).cast("bigint")
 
-    validated = F.filter("spans", lambda span: ~span["is_learned"])
+    validated = F.filter("spans", lambda span: ~span["is_learned"] & (span["kind"] != SECRET))
     return find_personal_data(load(spark, data_dir, "documents")).select(
         "doc_id",
-        *(count(known.kind) for known in FORMATS),
+        *(count(validated, "kind", known.kind).alias(f"n_{known.kind}") for known in FORMATS),
         F.sha2(listed(validated), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
-        (F.size("spans") - F.size(validated)).cast("bigint").alias("n_learned"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        count(F.col("spans"), "kind", SECRET).alias("n_secret"),
+        count(F.col("spans"), "is_learned", True).alias("n_learned"),
     )
 
 
@@ -117,13 +122,17 @@ def quality_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its tokens, its probability for each domain, its rate in the mix and the copies drawn."""
+    """Per document, its tokens, its probability for each domain, its rate in the mix and the copies drawn.
+
+    ``target_gap``, the same in all rows, is the largest share of the tokens by which a domain misses its target.
+    """
     docs = load(spark, data_dir, "documents")
     mixture = quality_mixture(docs, load(spark, data_dir, "labels"))
     learned = {domain: F.col("posteriors")[d] for d, domain in enumerate(mixture.domains)}
     posteriors = (learned.get(domain, F.lit(0.0)).alias(f"p_{domain}") for domain in DOMAIN_WEIGHTS)
     rows = docs.select(doc_key(), "source").join(mixture.rates, "doc")
-    return rows.select("doc.doc_id", "source", F.col("n_tokens").cast("bigint"), *posteriors, "rate", "copies")
+    gap = F.lit(max(map(abs, mixture.gaps().values())) / max(sum(mixture.targets.values()), 1)).alias("target_gap")
+    return rows.select("doc.doc_id", "source", F.col("n_tokens").cast("bigint"), *posteriors, "rate", "copies", gap)
 
 
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:

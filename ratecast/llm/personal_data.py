@@ -1,14 +1,17 @@
 """Personal data by bootstrapped contextual extraction, in DataFrame operations only.
 
-Validated formats find the seeds. The words around identifiers are patterns, which form a graph with
-the identifiers that they surround. Patterns and identifiers then score each other in turns (Agichtein
-and Gravano, 2000): if "call me on" mostly precedes phone numbers, what else it precedes is one too.
+Validated formats and strict rules for secrets find the seeds. The words and punctuation around
+identifiers are patterns, which form a graph with the identifiers that they surround. Patterns and
+identifiers then score each other in turns, until nothing new turns up (Agichtein and Gravano, 2000):
+if "call me on" mostly precedes phone numbers, what else it precedes is one too.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -58,14 +61,30 @@ FORMATS = (
     Format("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15)),
 )
 
-# Anything that could be an identifier: digits in groups, or a compound word with a digit or an at sign.
+SECRET = "secret"
+KINDS = (*(known.kind for known in FORMATS), SECRET)
+
+# Anything that could be an identifier: a compound word with a digit or an at sign, or digits in groups.
+# Neither branch can fail after a long scan and be tried again from the next character.
 _IDENTIFIER = (
     r"(?<![\p{L}\p{N}._@/+-])(?:"
-    r"[+(]?[0-9](?:[ ().-]{0,2}[0-9]){1,40}+(?![._@/+-]?[\p{L}\p{N}])"
-    r"|(?=[\p{L}._/+-]*+[0-9@])[\p{L}\p{N}]++(?:[._@/+-][\p{L}\p{N}]++)*+"
+    r"(?=[\p{L}._/+-]*+[0-9@])(?=[0-9._@/+-]*+\p{L})[\p{L}\p{N}]++(?:[._@/+-][\p{L}\p{N}]++)*+"
+    r"|[+(]?[0-9]++(?:[ ()./-]{1,2}[0-9]++(?![\p{L}@_]))*+"
     r")"
 )
-_CONTEXT_CHARS = 48
+
+
+def _is_secret(value: Column) -> Column:
+    """Whether an identifier has a run of letters and digits that is too long, varied and mixed to be a name.
+
+    Many real keys fall short of this. They are left to the patterns that the others teach.
+    """
+
+    def is_random(run: Column) -> Column:
+        is_varied = F.size(F.array_distinct(F.split(run, ""))) >= 15
+        return is_varied & (F.regexp_count(run, F.lit("[A-Za-z][0-9]")) >= 4)
+
+    return F.exists(F.regexp_extract_all(value, F.lit("[A-Za-z0-9]{32,}+"), 0), is_random)
 
 
 @dataclass(frozen=True)
@@ -76,10 +95,11 @@ class BootstrapSettings:
     divided by one more than the number of all its identifiers; those of no known kind count
     ``unknown_weight`` each. It is trusted from ``min_confidence``, given ``min_support`` distinct
     identifiers of the kind, so copies of a text prove nothing. Identifiers have at least
-    ``min_length`` characters.
+    ``min_length`` characters. Discovery goes on until it finds nothing new; if ``iterations`` is
+    given and ends it earlier, it warns.
     """
 
-    iterations: int = 3
+    iterations: int | None = None
     min_confidence: float = 0.7
     min_support: int = 5
     unknown_weight: float = 0.25
@@ -87,15 +107,17 @@ class BootstrapSettings:
 
 
 def find_personal_data(docs: DataFrame, settings: BootstrapSettings = BootstrapSettings()) -> DataFrame:
-    """One row for each row of ``docs``: ``doc_id`` and ``spans``, ordered by start and then as in ``FORMATS``.
+    """One row for each row of ``docs``: ``doc_id`` and ``spans``, ordered by start and then as in ``KINDS``.
 
     A span has a ``start`` and an exclusive ``end`` in code points, a ``kind``, a ``confidence`` and
     ``is_learned``. Each format gives its leftmost non-overlapping matches that are valid, with
-    confidence 1. An identifier that a trusted pattern discovers is marked wherever it occurs,
+    confidence 1, and so do keys that are plainly random, as the kind ``secret``. An identifier that
+    a trusted pattern discovers has that pattern's confidence and is marked wherever it occurs,
     provided it is made like the seeds of its kind: of digits, with letters, or with an at sign.
 
-    Null and empty texts have no spans, and repeated rows get the same spans. Null ids are kept,
-    other columns are ignored, and no rows give no rows.
+    Texts, identifiers and context words of any length are read whole. Null and empty texts have no
+    spans, and repeated rows get the same spans. Null ids are kept, other columns are ignored, and
+    no rows give no rows.
     """
     return materialize_last(docs.sparkSession, lambda: _spans(docs, settings))
 
@@ -107,21 +129,20 @@ def _spans(docs: DataFrame, settings: BootstrapSettings) -> DataFrame:
     scanned = materialize(docs.select(doc_key(), F.inline(F.array(found)).alias("spans", "mentions")))
 
     mentions = scanned.select("doc", F.inline("mentions"))
-    edges = materialize(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct())
-    learned = (
-        lookup(mentions, _discover(edges, settings), "value", "inner")
-        .groupBy("doc")
-        .agg(F.collect_set(_span(F.struct("start", "end"), F.col("kind"), F.col("confidence"), True)).alias("new"))
-    )
+    edges = materialize(mentions.select(F.explode_outer("patterns").alias("pattern"), "value").distinct())
+    # The formats have marked their own seeds.
+    unmarked = _bootstrap(edges, settings).where(F.col("is_learned") | (F.col("kind") == SECRET))
+    span = _span(F.struct("start", "end"), F.col("kind"), F.col("confidence"), F.col("is_learned"))
+    learned = lookup(mentions, unmarked, "value", "inner").groupBy("doc").agg(F.collect_set(span).alias("new"))
     ordered = F.sort_array(F.concat("spans", F.coalesce("new", F.array())))
     spans = F.transform(ordered, lambda span: span.dropFields("rank"))
     return lookup(scanned.drop("mentions"), learned, "doc").select("doc.doc_id", spans.alias("spans"))
 
 
-def _span(place: Column, kind: Column, confidence: Column, is_learned: bool) -> Column:
+def _span(place: Column, kind: Column, confidence: Column, is_learned: Column | bool) -> Column:
     return F.struct(
         place["start"].alias("start"),
-        F.array_position(F.lit([known.kind for known in FORMATS]), kind).alias("rank"),
+        F.array_position(F.lit(list(KINDS)), kind).alias("rank"),
         place["end"].alias("end"),
         kind.alias("kind"),
         confidence.alias("confidence"),
@@ -159,20 +180,26 @@ def _format_spans(text: Column) -> Column:
 
 
 def _mentions(text: Column, settings: BootstrapSettings) -> Column:
-    """Possible identifiers with their ``patterns``: the word before, the two before, and one on each side."""
+    """Possible identifiers with their ``patterns``.
+
+    Those are the word before, the two before, one on each side, and the word before together with
+    the punctuation that leads from it to the identifier and the mark that follows, as in ``key="_"``.
+    """
 
-    def words(context: Column) -> Column:
-        return F.regexp_extract_all(F.lower(context), F.lit(r"\p{L}+"), 0)
+    def nearest(context: Column, part: int) -> Column:
+        """What comes before the first word of a context (1), that word (2), or the second (3); null if empty."""
+        return F.nullif(F.regexp_extract(context, r"^(\P{L}*+)(\p{L}*+)\P{L}*+(\p{L}*+)", part), F.lit(""))
 
-    def patterns(before: Column, after: Column) -> Column:
-        slot = F.concat(F.try_element_at(before, F.lit(-1)), F.lit(" _"))
-        longer = F.concat(F.try_element_at(before, F.lit(-2)), F.lit(" "), slot)
-        return F.array_compact(F.array(slot, longer, F.concat(slot, F.lit(" "), F.get(after, 0))))
+    def patterns(backwards: Column, after: Column) -> Column:
+        opening, last, second_last = (F.reverse(nearest(backwards, part)) for part in (1, 2, 3))
+        marks = F.nullif(F.regexp_replace(opening, r"[\s\p{N}]+", ""), F.lit(""))
+        closing = F.regexp_extract(after, r"^[^\s\p{L}\p{N}]?", 0)
+        slot, space = F.concat(last, F.lit(" _")), F.lit(" ")
+        worded = slot, F.concat(second_last, space, slot), F.concat(slot, space, nearest(after, 2))
+        return F.array_compact(F.array(*map(F.lower, [*worded, F.concat(last, marks, F.lit("_"), closing)])))
 
     def mention(match: Column) -> Column:
-        reach = F.lit(_CONTEXT_CHARS)
-        after = words(F.left(match["after"], reach))
-        around = let(words(F.right(match["before"], reach)), lambda before: patterns(before, after))
+        around = let(F.reverse(match["before"]), lambda backwards: patterns(backwards, match["after"]))
         return match.dropFields("before", "after").withField("patterns", around)
 
     long_enough = F.filter(_matches(text, _IDENTIFIER), lambda match: F.length(match["value"]) >= settings.min_length)
@@ -180,33 +207,40 @@ def _mentions(text: Column, settings: BootstrapSettings) -> Column:
 
 
 def _seed_kind(value: Column) -> Column:
-    """The first kind of which an identifier holds a valid match."""
+    """``secret`` if an identifier is one, or else the first kind of which it holds a valid match."""
     holds = (F.exists(F.regexp_extract_all(value, F.lit(known.pattern), 0), known.is_valid) for known in FORMATS)
     kinds = [F.when(held, known.kind) for held, known in zip(holds, FORMATS)]
-    return F.coalesce(*kinds)
+    return F.coalesce(F.when(_is_secret(value), SECRET), *kinds)
 
 
 def _make(value: Column) -> Column:
     return F.when(value.contains("@"), "address").when(value.rlike(r"\p{L}"), "letters").otherwise("digits")
 
 
-def _discover(edges: DataFrame, settings: BootstrapSettings) -> DataFrame:
-    """The ``value``, ``kind`` and ``confidence`` of the identifiers that are no seeds but share their patterns."""
+def _bootstrap(edges: DataFrame, settings: BootstrapSettings) -> DataFrame:
+    """The ``value``, ``kind``, ``confidence`` and ``is_learned`` of the seeds and of all that they lead to.
+
+    An identifier keeps the score with which it was discovered. So the known ones only grow, and the search ends.
+    """
     values = edges.select("value").distinct()
     values = materialize(values.withColumns({"kind": _seed_kind(F.col("value")), "make": _make(F.col("value"))}))
-    seeds = values.dropna(subset="kind").select("value", "kind", F.lit(1.0).alias("confidence"))
-    seed_makes = values.dropna(subset="kind").select("kind", "make").distinct()
-    open_edges = lookup(edges, values.where(F.col("kind").isNull()).drop("kind"), "value", "inner")
-
-    discovered = seeds.limit(0)
-    for _ in range(settings.iterations):
-        trusted = _trusted_patterns(edges, seeds.unionByName(discovered), settings)
-        offers = lookup(lookup(open_edges, trusted, "pattern", "inner"), seed_makes, ["kind", "make"], "left_semi")
-        best = offers.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
-        discovered = materialize(best.select("value", "best.kind", "best.confidence"))
+    seeds, edges = values.dropna(subset="kind"), edges.dropna()
+    seed_makes = seeds.select("kind", "make").distinct()
+
+    known = seeds.select("value", "kind", F.lit(1.0).alias("confidence"), F.lit(False).alias("is_learned"))
+    for iteration in count():
+        open_edges = lookup(edges.withColumn("make", _make(F.col("value"))), known, "value", "left_anti")
+        offers = lookup(open_edges, _trusted_patterns(edges, known, settings), "pattern", "inner")
+        fitting = lookup(offers, seed_makes, ["kind", "make"], "left_semi")
+        best = fitting.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
+        discovered = materialize(best.select("value", "best.kind", "best.confidence", F.lit(True).alias("is_learned")))
         if discovered.isEmpty():
             break
-    return discovered
+        if iteration == settings.iterations:
+            warnings.warn(f"Identifiers still turned up after {iteration} iterations", RuntimeWarning, stacklevel=2)
+            break
+        known = known.union(discovered)
+    return known
 
 
 def _trusted_patterns(edges: DataFrame, known: DataFrame, settings: BootstrapSettings) -> DataFrame:
