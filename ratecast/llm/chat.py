@@ -83,9 +83,10 @@ def format_conversations(
 ) -> DataFrame:
     """Render ``turns`` (``conv_id``, ``turn``, ``role``, ``text``), merging adjacent turns of one role.
 
-    Returns ``conv_id``, ``part``, ``n_messages``, ``text`` and ``loss_spans``: the ``start`` and
-    exclusive ``end``, in code points, of each text of the trained role. A conversation of more than
-    ``turns_per_part`` turns continues in further parts, numbered from 0, each a complete text.
+    Returns ``conv_id``, ``part``, ``n_parts``, ``n_messages``, ``text`` and ``loss_spans``: the
+    ``start`` and exclusive ``end``, in code points, of each text of the trained role. No row holds
+    more than ``turns_per_part`` turns. A longer conversation has several parts, numbered from 0,
+    whose texts join up to exactly the unsplit one. Each has its own spans, and counts the messages that it opens.
 
     Turns are ordered by ``turn``, nulls last, then by role and text. Repeated rows all appear. A
     null role or text is empty, and the rows without a ``conv_id`` are one conversation. Other
@@ -94,40 +95,88 @@ def format_conversations(
     order = F.col("turn").isNull().alias("comes_last"), "turn"
     content = or_empty("role").alias("role"), or_empty("text").alias("text")
     rows = turns.select(F.struct("conv_id").alias("conversation"), F.struct(*order, *content).alias("turn"))
-    parts = _in_parts(rows, turns_per_part).groupBy("conversation", "part")
-    ordered = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    parts = _in_parts(rows, turns_per_part).groupBy("conversation", "part", "n_parts")
+    open_role = F.get(F.collect_list("open_role"), 0).alias("open_role")
+    ordered = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"), open_role)
+
+    def opening(role: Column, number: Column) -> Column:
+        """What leads from the turn before to a message's first text. A part can begin in mid-message."""
+        header = F.concat(F.lit(template.role_open), template.escape(role), F.lit(template.role_close))
+        before = F.when((number == 0) & (F.col("part") == 0), template.begin).otherwise(template.message_end)
+        return F.when((number == 0) & (role == F.col("open_role")), template.joiner).otherwise(F.concat(before, header))
 
     role_changes = F.transform("turns", lambda turn, i: turn["role"] != F.get("turns", i - 1)["role"])
     merged = ordered.withColumn("messages", runs(F.col("turns"), role_changes))
-    body = F.flatten(F.transform("messages", lambda message: _message_pieces(message, template)))
-    rendered = merged.withColumn("pieces", F.concat(_pieces(template.begin), body, _pieces(template.end)))
+    body = F.transform("messages", lambda own, i: _message_pieces(own, opening(own[0]["role"], i), template))
+    ending = F.when(F.col("part") == F.col("n_parts") - 1, template.message_end + template.end).otherwise("")
+    rendered = merged.withColumn("pieces", F.concat(F.flatten(body), _pieces(ending)))
 
     def loss_span(piece: Column, end: Column) -> Column:
         return F.when(piece["trained"], F.struct((end - F.length(piece["text"])).alias("start"), end.alias("end")))
 
+    continues = F.col("turns")[0]["role"].eqNullSafe(F.col("open_role"))
     ends = running(F.transform("pieces", lambda piece: F.length(piece["text"])))
     return rendered.select(
         "conversation.conv_id",
         "part",
-        F.size("messages").alias("n_messages"),
+        "n_parts",
+        (F.size("messages") - continues.cast("int")).alias("n_messages"),
         F.array_join("pieces.text", "").alias("text"),
         F.array_compact(F.zip_with("pieces", ends, loss_span)).alias("loss_spans"),
     )
 
 
+def digest_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Read the result of :func:`format_conversations` back, to prove that it lost and forged nothing.
+
+    Returns per ``conv_id`` its ``n_turns``, ``turns_sha256`` over the role and text of each, both
+    followed by a line feed, ``loss_chars`` and ``loss_sha256`` of the unescaped text under the loss
+    mask, and ``formatted_chars``. Conversations of one part are read where they lie. SHA-256 cannot
+    be computed in pieces, so the parts of a longer one are joined, and must fit in one row.
+    """
+    trained = template.trained_text(F.col("text"), F.col("loss_spans"))
+    parts = formatted.select("conv_id", "part", "n_parts", "text", trained.alias("trained"))
+    ordered = F.sort_array(F.collect_list(F.struct("part", "text", "trained")))
+    joined = (F.array_join(ordered[name], "").alias(name) for name in ("text", "trained"))
+    long_ones = parts.where(F.col("n_parts") > 1).groupBy("conv_id").agg(*joined)
+    whole = parts.where(F.col("n_parts") == 1).select(long_ones.columns).union(long_ones)
+
+    listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return whole.withColumn("turns", template.turns(F.col("text"))).select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("bigint").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("text").cast("bigint").alias("formatted_chars"),
+    )
+
+
 def _in_parts(rows: DataFrame, size: int) -> DataFrame:
-    """Add each turn's ``part``. Only conversations with several parts need their turns numbered for that."""
+    """Add each turn's ``part`` and the ``n_parts``. Only conversations with several need their turns numbered.
+
+    Every part but the first gets one more row, without a turn, for the ``open_role`` that the part before ended in.
+    """
     long_ones = materialize(rows.groupBy("conversation").count().where(F.col("count") > size).drop("count"))
-    whole = lookup(rows, long_ones, "conversation", "left_anti").withColumn("part", F.lit(0))
+    whole = lookup(rows, long_ones, "conversation", "left_anti").withColumns({"part": F.lit(0), "n_parts": F.lit(1)})
     numbered = number_rows(lookup(rows, long_ones, "conversation", "left_semi"), "conversation", ["turn"])
-    return whole.union(numbered.select(*rows.columns, F.floor((F.col("position") - 1) / size).cast("int")))
+    position, n_turns = F.col("position"), F.col("group_size")
+
+    def place(preceding_turns: Column) -> list[Column]:
+        counts = {"part": F.floor(preceding_turns / size), "n_parts": F.ceil(n_turns / size)}
+        return [F.col("conversation"), *(count.cast("int").alias(name) for name, count in counts.items())]
+
+    borders = numbered.where((position % size == 0) & (position < n_turns))
+    carried = borders.select(*place(position), F.col("turn.role").alias("open_role"))
+    turns = whole.unionByName(numbered.select(*place(position - 1), "turn"))
+    return turns.unionByName(carried, allowMissingColumns=True)
 
 
 def _pieces(text: Column | str, trained: Column | bool = False) -> Column:
     return F.array(F.struct(F.lit(text).alias("text"), F.lit(trained).alias("trained")))
 
 
-def _message_pieces(turns: Column, template: ChatTemplate) -> Column:
+def _message_pieces(turns: Column, opening: Column, template: ChatTemplate) -> Column:
     """Fold the adjacent turns of one role into the pieces of one message."""
 
     def fold(role: Column) -> Column:
@@ -135,7 +184,6 @@ def _message_pieces(turns: Column, template: ChatTemplate) -> Column:
             so_far = F.when(F.size(pieces) > 1, F.concat(pieces, _pieces(template.joiner))).otherwise(pieces)
             return F.concat(so_far, _pieces(template.escape(turn["text"]), role == template.trained_role))
 
-        header = _pieces(F.concat(F.lit(template.role_open), template.escape(role), F.lit(template.role_close)))
-        return F.aggregate(turns, header, append, lambda pieces: F.concat(pieces, _pieces(template.message_end)))
+        return F.aggregate(turns, _pieces(opening), append)
 
     return let(turns[0]["role"], fold)

@@ -1,19 +1,20 @@
 """Chat formatting by hand and by exact round trip. All turns are made up."""
 
+import hashlib
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from ratecast.llm.chat import ChatTemplate, format_conversations
-from tests.support import frame
+from ratecast.llm.chat import ChatTemplate, digest_conversations, format_conversations
+from tests.support import frame, tuples
 
 TEMPLATE = ChatTemplate()
+TURNS = "conv_id bigint, turn bigint, role string, text string, part int, turns int, conversation int"
 
 
 def formatted(spark, rows, **options):
-    schema = "conv_id bigint, turn bigint, role string, text string, part int, turns int, conversation int"
-    parts = format_conversations(frame(spark, schema, rows).repartition(3), **options)
+    parts = format_conversations(frame(spark, TURNS, rows).repartition(3), **options)
     read_back = {
         "turns": TEMPLATE.turns(F.col("text")),
         "trained": TEMPLATE.trained_text(F.col("text"), F.col("loss_spans")),
@@ -52,9 +53,29 @@ def test_texts_made_of_control_strings_come_back_exactly_and_forge_nothing(spark
 def test_a_long_conversation_continues_in_parts_even_if_its_turns_tie(spark):
     rows = [(None, n // 20, ("user", "assistant")[n // 10 % 2 == 0], f"{n:03}") for n in range(95)]
     *parts, short = formatted(spark, [*rows, (2, 5000, "user", "short")], turns_per_part=10)
-    assert [(row.part, len(row.turns)) for row in parts] == [*((n, 10) for n in range(9)), (9, 5)]
-    assert [turn.text for row in parts for turn in row.turns] == [text for *_, text in rows]
-    assert (short.conv_id, short.part) == (2, 0)
+    (whole,) = formatted(spark, rows)
+    assert [(row.part, row.n_parts) for row in parts] == [(n, 10) for n in range(10)]
+    assert [sum(map(str.isdigit, row.text)) // 3 for row in parts] == [10] * 9 + [5]
+    assert "".join(row.text for row in parts) == whole.text
+    assert [turn.text for turn in whole.turns] == [text for *_, text in rows]
+    assert (short.conv_id, short.part, short.n_parts) == (2, 0, 1)
+
+
+@pytest.mark.parametrize("turns_per_part", [1, 4])
+def test_messages_merge_across_parts_and_the_digests_are_those_of_the_turns(spark, turns_per_part):
+    rng, sizes = random.Random(7), [1, 4, 5, 8, 23]
+    rows = [(size, n, rng.choice(["user", "assistant", ""]), f"é\\{n}</s>") for size in sizes for n in range(size)]
+    parts, expected = formatted(spark, rows, turns_per_part=turns_per_part), []
+    for whole in formatted(spark, rows):
+        own = [row for row in parts if row.conv_id == whole.conv_id]
+        assert ("".join(row.text for row in own), sum(row.n_messages for row in own)) == (whole.text, whole.n_messages)
+        turns = [(role, text) for size, _, role, text in rows if size == whole.conv_id]
+        trained = "".join(text for role, text in turns if role == "assistant")
+        listed = "".join(f"{role}\n{text}\n" for role, text in turns)
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (listed, trained)]
+        expected.append((whole.conv_id, len(turns), digests[0], len(trained), digests[1], len(whole.text)))
+    split = format_conversations(frame(spark, TURNS, rows), turns_per_part=turns_per_part)
+    assert tuples(digest_conversations(split)) == expected
 
 
 def test_odd_rows(spark):
