@@ -18,9 +18,11 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ratecast.llm.task_files import FileBytes, is_reachable, locate
+
 # Skippable frames have one of 16 magic numbers, then their length.
 SKIPPABLE_MAGIC, DICTIONARY_MAGIC = 0x184D2A50, 0x184D2A5D
-_SKIPPABLE_HEADER_BYTES = 8
+_SKIPPABLE_HEADER_BYTES, _MAX_FRAME_HEADER_BYTES = 8, 18
 END_OF_HEADERS = b"\r\n\r\n"
 
 MAX_RECORD_BYTES = 1 << 30
@@ -46,7 +48,7 @@ _RECORDS = pa.schema(
 def read_archives(
     spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
 ) -> DataFrame:
-    """One row per record of the archives in a file, folder or glob pattern. Each file must be under 2 GB.
+    """One row per record of the archives in a file, folder or glob pattern.
 
     A row has its ``archive`` and the ``offset`` of its frame, ``record_type``, ``url``, all
     ``headers`` by lower-cased name, the ``payload`` without HTTP headers, its ``payload_bytes``
@@ -56,32 +58,55 @@ def read_archives(
     Frame checksums, the version line, required headers, lengths and declared digests are checked.
     A failure raises if ``strict``. Otherwise it gives a row with only its place and a ``problem``,
     and reading goes on at the next frame. Empty files and folders give no rows.
+
+    Tasks read a file a few megabytes at a time, so it may have any size. Only from a store that
+    Arrow cannot open does Spark hand them each file whole, which must then be under 2 GB.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(partial(_read_files, strict, max_record_bytes), from_arrow_schema(_RECORDS))
+    files, is_direct = list_files(spark, path)
+    handed = files.select("path") if is_direct else files.select("path", "content")
+    return handed.mapInArrow(partial(_read_files, strict, max_record_bytes), from_arrow_schema(_RECORDS))
+
+
+def list_files(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
+    """The ``path`` and ``content`` of each file in a file, folder or glob pattern, and whether tasks can open them."""
+    files = spark.read.format("binaryFile").load(path)
+    return files, all(is_reachable(row.path) for row in files.select("path").take(1))
 
 
 def _read_files(strict: bool, max_record_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for record in _records(content.as_py(), max_record_bytes):
-                if strict and "problem" in record:
-                    raise ValueError(f"{path}, byte {record['offset']}: {record['problem']}")
-                rows.append({"archive": path, **record})
-                size += 1024 + len(record.get("payload") or b"")
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-                    rows, size = [], 0
+    for path, data in _opened(batches):
+        for record in _records(data, max_record_bytes):
+            if strict and "problem" in record:
+                raise ValueError(f"{path}, byte {record['offset']}: {record['problem']}")
+            rows.append({"archive": path, **record})
+            size += 1024 + len(record.get("payload") or b"")
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+                rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
-def _records(data: bytes, max_record_bytes: int) -> Iterator[dict[str, Any]]:
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, FileBytes]]:
+    for batch in batches:
+        for row, path in enumerate(batch["path"].to_pylist()):
+            if "content" in batch.column_names:
+                file = pa.BufferReader(batch["content"][row].as_buffer())
+            else:
+                store, location = locate(path)
+                file = store.open_input_file(location)
+            with file:
+                yield path, FileBytes(file)
+
+
+def _records(data: FileBytes, max_record_bytes: int) -> Iterator[dict[str, Any]]:
     decoder, offset = zstandard.ZstdDecompressor(), 0
     while 0 <= offset < len(data):
         try:
             magic = int.from_bytes(data[offset : offset + 4], "little")
             end = _frame_end(data, offset, magic)
+            if end - offset > max_record_bytes + _MAX_DICTIONARY_BYTES:
+                raise ValueError(f"the frame holds more than {max_record_bytes} bytes")
             if magic == zstandard.MAGIC_NUMBER:
                 yield {"offset": offset, **_parse(_decode(decoder, data[offset:end], max_record_bytes))}
             elif magic == DICTIONARY_MAGIC:
@@ -92,12 +117,12 @@ def _records(data: bytes, max_record_bytes: int) -> Iterator[dict[str, Any]]:
         offset = end
 
 
-def _frame_end(data: bytes, start: int, magic: int) -> int:
+def _frame_end(data: FileBytes, start: int, magic: int) -> int:
     """Where a frame ends, by its own headers and those of its blocks (RFC 8878)."""
     if magic & ~0xF == SKIPPABLE_MAGIC:
         end = start + _SKIPPABLE_HEADER_BYTES + int.from_bytes(data[start + 4 : start + 8], "little")
     elif magic == zstandard.MAGIC_NUMBER:
-        header = memoryview(data)[start:]
+        header = data[start : start + _MAX_FRAME_HEADER_BYTES]
         end, is_last = start + zstandard.frame_header_size(header), False
         while not is_last and end <= len(data):
             block = int.from_bytes(data[end : end + 3], "little")

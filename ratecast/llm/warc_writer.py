@@ -15,12 +15,13 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast import filesystem
 from ratecast.llm.corpus import or_empty
-from ratecast.llm.warc_reader import DICTIONARY_MAGIC, END_OF_HEADERS, SKIPPABLE_MAGIC
+from ratecast.llm.task_files import change_suffix
+from ratecast.llm.warc_reader import DICTIONARY_MAGIC, END_OF_HEADERS, SKIPPABLE_MAGIC, list_files
 from ratecast.skew import lookup
 from ratecast.workspace import materialize, scratch_scope
 
@@ -46,7 +47,7 @@ def write_archives(
     Among equal payloads of at least ``min_revisit_bytes``, the page with the highest id is a
     response and the others are revisits of it. Rows that tie for that id are all responses, and a
     null id is the lowest. A null ``html`` is empty, a null ``url`` is ``about:blank``, and other
-    columns are ignored. No rows give a folder without records.
+    columns are ignored. A page of any length is one record. No rows give a folder without records.
 
     Files are closed at about ``archive_bytes``. Each has a dictionary trained on its first records,
     unless it has too few. They go through Spark's own file commit, so a task that is run again
@@ -68,8 +69,26 @@ def write_archives(
         archives = records.mapInArrow(partial(_pack_archives, date, archive_bytes), "archive binary")
         writer = archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
         writer.text(path, compression="none", lineSep="\n")
-    for name in filesystem.data_files(spark, path):
-        filesystem.rename(spark, name, f"{name.removesuffix('.txt')}.warc.zst")
+    _name_archives(spark, path)
+
+
+def _name_archives(spark: SparkSession, path: str, written: str = ".txt", proper: str = ".warc.zst") -> None:
+    """Tasks rename the committed files. The driver does only in a store that Arrow cannot open."""
+
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch["path"].to_pylist():
+                change_suffix(name, written, proper)
+            yield batch
+
+    files, is_direct = list_files(spark, path)
+    if is_direct:
+        with scratch_scope(spark):
+            # A repeated task needs the names even after their files have moved.
+            materialize(files.select("path")).mapInArrow(rename, "path string").count()
+    else:
+        for name in filesystem.data_files(spark, path):
+            filesystem.rename(spark, name, name.removesuffix(written) + proper)
 
 
 def _pack_archives(date: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
