@@ -26,21 +26,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A document needs no label of its own to stay. It takes two named languages to learn how another
     one in the same script scores; with one, only other scripts go.
     """
-    return LanguageModel.fit(docs).calibrate(docs).keep_recognised(docs)
+    return LanguageModel.keep_own_languages(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the earliest of each group of similar lines. Repeated rows and documents that lose every word go."""
-    return keep_first_lines(docs)
+    """Keep the earliest of each group of similar lines. Null and empty texts stay, and repeated rows come out once.
+
+    A document that loses every word or over four fifths of its text goes whole. It was a near copy,
+    which the next stage could no longer tell from what is left of it.
+    """
+    return keep_first_lines(docs, min_share=0.2)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the earliest of each group of documents that share 80% of their five-word shingles."""
+    """Keep the earliest of each group of documents that share 80% of their five-word shingles.
+
+    Null and empty texts resemble nothing and stay. Repeated rows come out once.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
