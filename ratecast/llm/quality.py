@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ratecast.llm.corpus import compute_findings, or_empty
 from ratecast.llm.words import ASCII_WHITE_SPACE, SLICE_BYTES, Words, hash_each, release_memory, scramble, stretches
 from ratecast.skew import lookup
-from ratecast.workspace import scratch_scope
+from ratecast.workspace import materialize, scratch_scope
 
 _SHAPE_OF_BYTE = bytes(
     ord("0") if chr(code) in "0123456789" else ord("a") if code > 127 or chr(code).isalpha() else code
@@ -33,6 +33,9 @@ _SHAPE_OF_BYTE = bytes(
 # The first features belong to no n-gram: the constant, then one for each power of two in a text's word count.
 _CONSTANT, _RESERVED = 0, 64
 
+# Up to this many labels, some 50 MB, are sent to the texts. More than that take a shuffle of the corpus.
+MAX_BROADCAST_LABELS = 1_000_000
+
 
 class SparseRows(NamedTuple):
     """Row ``i`` has the distinct ``features`` and their ``values`` from ``bounds[i]`` up to ``bounds[i + 1]``."""
@@ -149,7 +152,7 @@ class QualityClassifier:
         """
         sums = np.zeros((2, 1 << space.bits))
         with scratch_scope(docs.sparkSession):
-            examples = compute_findings(compute_findings(docs, _labelled, labels), _distinct_examples)
+            examples = compute_findings(docs, _examples, labels)
             shards = math.ceil((examples.agg(F.sum("size")).first()[0] or 0) / settings.shard_bytes)
             for number in range(settings.rounds if shards else 0):
                 gains = compute_findings(examples, _round, sums, number, shards, settings, space).toArrow()
@@ -180,13 +183,12 @@ class QualityClassifier:
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
-    votes = usable.groupBy("doc_id").agg(F.sum("label").alias("ayes"), F.count("*").alias("votes"))
-    return lookup(docs.select("doc_id", or_empty("text").alias("text")), votes, "doc_id", "inner").drop("doc_id")
-
-
-def _distinct_examples(labelled: DataFrame) -> DataFrame:
+    votes = materialize(usable.groupBy("doc_id").agg(F.sum("label").alias("ayes"), F.count("*").alias("votes")))
+    if votes.count() <= MAX_BROADCAST_LABELS:
+        votes = F.broadcast(votes)
+    labelled = lookup(docs.select("doc_id", or_empty("text").alias("text")), votes, "doc_id", "inner")
     examples = labelled.groupBy("text").agg((F.sum("ayes") / F.sum("votes")).alias("label"))
     # However short its text, an example takes some memory in its shard.
     return examples.withColumn("size", F.octet_length("text") + 200)
@@ -210,6 +212,8 @@ def _round(
         return pa.table([changed, *(own - sums)[:, changed]], names=["feature", "z", "n"])
 
     draw = F.xxhash64(F.lit(number), "text")
-    dealt = examples.select(F.col("text").cast("binary"), "label", draw.alias("draw"))
-    gains = dealt.groupBy(F.pmod("draw", shards)).applyInArrow(train_shard, "feature bigint, z double, n double")
+    shard = F.pmod(draw, F.lit(shards)).cast("int").alias("shard")
+    dealt = examples.select(F.col("text").cast("binary"), "label", draw.alias("draw"), shard)
+    by_shard = dealt.repartitionById(shards, "shard").groupBy("shard")
+    gains = by_shard.applyInArrow(train_shard, "feature bigint, z double, n double")
     return gains.groupBy("feature").agg(F.sum("z").alias("z"), F.sum("n").alias("n"))

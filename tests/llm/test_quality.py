@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ratecast.llm import quality
 from ratecast.llm.quality import FeatureSpace, FtrlSettings, QualityClassifier
 from tests.llm.support import assert_clashing_columns_kept, documents, made_up_words, prose
 from tests.support import frame
@@ -65,7 +66,9 @@ def test_a_vector_has_the_roots_of_the_shares_of_its_ngrams():
 
 
 @pytest.mark.parametrize("shards", [1, 3])
-def test_weights_equal_those_of_plain_updates(spark, shards):
+def test_weights_equal_those_of_plain_updates(spark, configure, monkeypatch, shards):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(quality, "MAX_BROADCAST_LABELS", 100 // shards)
     docs, labels = labelled(spark, range(60))
     settings = FtrlSettings(shard_bytes=sum(len(text(n)) + 201 for n in range(60)) // shards)
     rounds = []
