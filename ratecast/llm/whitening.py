@@ -31,22 +31,20 @@ def quantise(vector: Column | str, steps: int) -> Column:
     return F.transform(vector, lambda entry: F.floor(entry.cast("double") * steps))
 
 
-def _as_matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
-    """The vectors as rows, cut or filled up with zeros to ``dimensions``."""
+def _as_matrix(vectors: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors as rows, cut or filled up with zeros to ``dimensions``, and which of them are not finite."""
     rows, starts = vectors.value_parent_indices().to_numpy(), vectors.offsets.to_numpy()
+    entries = vectors.flatten().to_numpy(zero_copy_only=False)
     columns = np.arange(len(rows)) + starts[0] - starts[rows]
-    matrix, fits = np.zeros((len(vectors), dimensions)), columns < dimensions
-    matrix[rows[fits], columns[fits]] = vectors.flatten().to_numpy()[fits]
-    return matrix
-
-
-def _as_vectors(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+    matrix, fits = np.zeros((len(vectors), dimensions)), (columns < dimensions) & np.isfinite(entries)
+    matrix[rows[fits], columns[fits]] = entries[fits]
+    n_unusable = np.bincount(rows[~np.isfinite(entries)], minlength=len(vectors))
+    return matrix, (n_unusable > 0) | vectors.is_null().to_numpy(zero_copy_only=False)
 
 
 @dataclass(frozen=True, eq=False)
 class Moments:
-    """The ``count`` of some vectors, their ``sums``, exact for whole numbers, and their ``covariance`` by that count."""
+    """The ``count`` of some vectors, their ``sums``, exact for whole numbers, and their population ``covariance``."""
 
     count: int
     sums: tuple[float, ...]
@@ -66,7 +64,7 @@ class Moments:
         def scatter_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             scatter = np.zeros((len(mean), len(mean)))
             for batch in batches:
-                centred = _as_matrix(batch["vector"], len(mean)) - mean
+                centred = _as_matrix(batch["vector"], len(mean))[0] - mean
                 scatter += centred.T @ centred
             cells = np.flatnonzero(np.triu(scatter))
             yield pa.record_batch({"cell": cells, "product": scatter.flat[cells]})
@@ -84,15 +82,18 @@ class Moments:
 
     def deviation(self, vector: Column | str) -> Column:
         """For whole numbers, the exact squared distance from the mean times the squared count; null beyond 64 bits."""
-        sums = F.lit([str(total) for total in self.sums]).try_cast("array<decimal(37, 0)>")
+        # Taking off the whole part of the mean first keeps the products small.
+        parts = [divmod(total, self.count) for total in self.sums]
+        wholes, remainders = (F.lit([own[side] for own in parts]).cast("array<bigint>") for side in (0, 1))
 
-        def gap(entry: Column, total: Column) -> Column:
-            return (F.coalesce(entry, F.lit(0)).cast("decimal(19, 0)") * self.count - total).try_cast("bigint")
+        def scaled(entry: Column, whole: Column) -> Column:
+            return F.try_multiply(F.try_subtract(F.coalesce(entry, F.lit(0)), whole), F.lit(self.count))
 
         def add_square(so_far: Column, own: Column) -> Column:
             return F.try_add(so_far, F.try_multiply(own, own))
 
-        return F.aggregate(F.zip_with(vector, sums, gap), F.lit(0).cast("bigint"), add_square)
+        gaps = F.zip_with(F.zip_with(vector, wholes, scaled), remainders, lambda a, b: F.try_subtract(a, b))
+        return F.aggregate(gaps, F.lit(0).cast("bigint"), add_square)
 
 
 def _count_and_sums(vectors: DataFrame) -> tuple[int, tuple[float, ...]]:
@@ -137,11 +138,12 @@ class Whitening:
         mean, projection = self.moments.mean, self.axes / np.sqrt(self.variances)
 
         def whiten_batch(vectors: pa.Array) -> pa.Array:
-            return _as_vectors((_as_matrix(vectors, len(mean)) - mean) @ projection)
+            matrix, is_unusable = _as_matrix(vectors, len(mean))
+            starts = np.arange(len(vectors) + 1, dtype=np.int32) * projection.shape[1]
+            return pa.ListArray.from_arrays(starts, ((matrix - mean) @ projection).ravel(), mask=pa.array(is_unusable))
 
-        vector = (F.col(vector) if isinstance(vector, str) else vector).cast("array<double>")
-        usable = F.when(is_finite_vector(vector), vector).otherwise(F.array())
-        return F.when(is_finite_vector(vector), F.arrow_udf(whiten_batch, "array<double>")(usable))
+        # Spark would run a deterministic function a second time for each filter on its result.
+        return F.arrow_udf(whiten_batch, "array<double>").asNondeterministic()(vector)
 
     def transform(self, rows: DataFrame, column: str = "embedding") -> DataFrame:
         """Every row with the column ``whitened``, which replaces one of that name. Others pass through."""
