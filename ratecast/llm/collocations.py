@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecast.llm.corpus import compute_findings
@@ -42,7 +42,7 @@ def mine_collocations(docs: DataFrame, settings: CollocationSettings = Collocati
     text is empty, a null ``lang`` is ``und``, repeated rows all count, and other columns are ignored.
     A language without candidates has no rows, and neither has an empty table.
     """
-    # With this, every task cuts its own candidates to the top ones before a language's meet in one task.
+    # With this, every task cuts its own contenders to the top ones, however many tie, before they meet in one task.
     with configured(docs.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(max(settings.top, 1000))}):
         return compute_findings(docs, _ranked, settings)
 
@@ -61,12 +61,21 @@ def _ranked(docs: DataFrame, settings: CollocationSettings) -> DataFrame:
     counts = materialize(count_phrases(docs, settings.max_words, settings.min_count, settings.trie))
     candidates = counts.withColumn("n_words", F.size(F.split("phrase", " "))).where(F.col("n_words") > 1)
     scored = _weakest_cuts(_without_fragments(candidates, settings.fragment_percent), counts)
-    best = top_k(scored, "lang", [F.desc("score"), F.desc("a"), "phrase"], settings.top, "rank")
+    contenders = _contenders(materialize(scored), settings.top)
+    best = top_k(contenders, "lang", [F.desc("score"), F.desc("a"), "phrase"], settings.top, "rank")
     sizes = counts.where(F.col("phrase") == "").select("lang", F.col("count").alias("n"))
     rank = F.col("rank").cast("bigint")
     return lookup(best, sizes, "lang").select("lang", rank, "phrase", "a", "l", "r", "n", "score")
 
 
+def _contenders(scored: DataFrame, top: int) -> DataFrame:
+    """The phrases that fewer than ``top`` others outscore. A language has at most ``FULL_SCORE + 1`` scores."""
+    higher = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("score"))) - F.col("count")
+    reached = scored.groupBy("lang", "score").count().withColumn("higher", higher).where(F.col("higher") < top)
+    floors = materialize(reached.groupBy("lang").agg(F.min("score").alias("floor")))
+    return lookup(scored, floors, "lang").where(F.col("score") >= F.col("floor"))
+
+
 def _end_words(n_words: Column) -> Column:
     """The first ``n_words`` words of the phrase, or the last ones if that is negative."""
     return F.call_function("substring_index", F.col("phrase"), F.lit(" "), n_words)
