@@ -18,7 +18,7 @@ PairTest = Callable[[Column, Column], Column]
 CENTRE_GROWTH = 64
 
 # A bucket of about this many members is too large for one task. One node in ``_CENSUS`` is counted to tell.
-CROWD, _CENSUS = 1024, 64
+CROWD, _CENSUS = 4096, 256
 
 
 def postings_with_partners(
