@@ -82,8 +82,7 @@ def linked_groups(members: DataFrame, details: DataFrame, plausible: PairTest, s
     groups = members.select("node", "root").limit(0)
     centres = 1
     while not members.isEmpty():
-        pairs = _star_edges(lookup(members, details.drop("content"), "node", "inner"), plausible)
-        links = materialize(_confirmed(pairs, details.drop("sketch"), similar))
+        links = _star_links(members, details, plausible, similar)
         remaining = members.where(~F.col("is_centre")).select("bucket", "node", "root")
         if not links.isEmpty():
             merges = materialize(component_roots(links))
@@ -94,18 +93,32 @@ def linked_groups(members: DataFrame, details: DataFrame, plausible: PairTest, s
     return groups
 
 
+def first_groups(postings: DataFrame, details: DataFrame, plausible: PairTest, similar: PairTest) -> DataFrame:
+    """The groups after only the first pass of :func:`linked_groups`. :func:`extend_groups` can finish them."""
+    return materialize(component_roots(_star_links(_first_stars(postings), details, plausible, similar)))
+
+
 def extend_groups(
     groups: DataFrame, postings: DataFrame, details: DataFrame, plausible: PairTest, similar: PairTest
 ) -> DataFrame:
     """Add to ``groups`` what :func:`linked_groups` finds among ``postings`` that carry their ``root`` in them."""
+    return materialize(_merged(groups, linked_groups(_first_stars(postings), details, plausible, similar)))
+
+
+def _first_stars(postings: DataFrame) -> DataFrame:
+    """The buckets that hold several groups, with one centre marked in each."""
     mixed = (
         postings.groupBy("bucket")
         .agg(F.min("node").alias("centre"), F.count("*").alias("n_members"), F.min("root"), F.max("root"))
         .where(F.col("min(root)") != F.col("max(root)"))
     )
     star = (F.col("node") == F.col("centre")).alias("is_centre"), F.lit(1).alias("n_centres"), "n_members"
-    members = lookup(postings, mixed, "bucket", "inner").select(*postings.columns, *star)
-    return materialize(_merged(groups, linked_groups(materialize(members), details, plausible, similar)))
+    return materialize(lookup(postings, mixed, "bucket", "inner").select(*postings.columns, *star))
+
+
+def _star_links(members: DataFrame, details: DataFrame, plausible: PairTest, similar: PairTest) -> DataFrame:
+    pairs = _star_edges(lookup(members, details.drop("content"), "node", "inner"), plausible)
+    return materialize(_confirmed(pairs, details.drop("sketch"), similar))
 
 
 def _merged(groups: DataFrame, merges: DataFrame) -> DataFrame:
