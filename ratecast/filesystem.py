@@ -34,6 +34,12 @@ def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(store.listStatus(location, matching))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    store, location = _locate(spark, path)
+    return store.getContentSummary(location).getLength()
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """The files that Spark reads for a file, folder or glob pattern, in the order of their paths."""
     return [unquote(uri) for uri in sorted(spark.read.text(path).inputFiles())]

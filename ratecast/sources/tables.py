@@ -54,9 +54,10 @@ class Table:
     """A stored table: a first folder of rows, then one folder for each later write.
 
     With ``keys``, a later row replaces the earlier row of its key, so a write costs only as
-    much as what it changes. After ``max_parts`` writes the folders are folded into one. If the table
-    is ``bucketed``, that first folder is laid out for :meth:`read_matching`. Without keys, every
-    ``max_parts`` folders of like size are folded into one.
+    much as what it changes. Every ``max_parts`` folders of like size are folded into one. The first
+    folder of a table with keys stays out of that until the changes have grown to half its bytes, so
+    rewriting it never costs much more than they did. If the table is ``bucketed``, that folder is
+    laid out for :meth:`read_matching`.
     """
 
     def __init__(
@@ -98,7 +99,7 @@ class Table:
         return self._scan(entry, parts)
 
     def read_since(self, version: int) -> DataFrame:
-        """The rows written after a version. If the table was folded meanwhile, that includes all others."""
+        """The rows written after a version. That includes older ones which were folded together with them."""
         entry, earlier = self._entry(), self._entry(version)["parts"]
         parts = [part for part in entry["parts"] if part not in earlier]
         return self._resolve({**entry, "parts": parts}) if parts else self._resolve(entry).limit(0)
@@ -107,11 +108,12 @@ class Table:
         """The stored rows whose keys occur in ``rows``. A bucketed folder is pruned and never shuffled."""
         entry, wanted = self._entry(version), rows.select(*self.keys)
         first, *later = entry["parts"]
-        if "n_buckets" not in first:
-            return lookup(self._resolve(entry), wanted, self.keys, "left_semi")
-        layout = StructType.fromJson(entry["schema"]), self.keys, first["n_buckets"]
-        found = Buckets.open(self.spark, f"{self.path}/{first['folder']}", *layout).matching(wanted)
-        return lookup(self._resolve(entry, found), wanted, self.keys, "left_semi") if later else found
+        if "n_buckets" in first:
+            layout = StructType.fromJson(entry["schema"]), self.keys, first["n_buckets"]
+            found = Buckets.open(self.spark, self._folder(first), *layout).matching(wanted)
+        else:
+            found = lookup(self._scan(entry, [first]), wanted, self.keys, "left_semi")
+        return self._changed(found, entry, later, wanted)
 
     def replace(self, rows: DataFrame, source_version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole content, and return a scan of the stored copy."""
@@ -145,15 +147,23 @@ class Table:
             self.add(changed, source_version=source_version)
 
     def _folded(self, entry: dict[str, Any], label: str | None) -> list[dict[str, Any]]:
-        parts = entry["parts"]
-        if entry["keys"]:
-            return [self._write(self._resolve(entry), label, True)] if len(parts) > self.max_parts else parts
+        base = entry["parts"][:1] if entry["keys"] else []
+        parts = entry["parts"][len(base) :]
         # Folding only what has been folded equally often rewrites a row a logarithmic number of times.
         folds = 0
         while len(alike := [part for part in parts if part.get("folds", 0) == folds]) >= max(self.max_parts, 2):
             folds += 1
-            parts = [*parts[: -len(alike)], {**self._write(self._scan(entry, alike), label), "folds": folds}]
-        return parts
+            folded = self._write(self._resolve({**entry, "parts": alike}), label)
+            parts = [*parts[: -len(alike)], {**folded, "folds": folds}]
+        if base and folds and 2 * self._bytes(parts) >= self._bytes(base):
+            return [self._write(self._resolve({**entry, "parts": base + parts}), label, is_first=True)]
+        return base + parts
+
+    def _bytes(self, parts: list[dict[str, Any]]) -> int:
+        return sum(filesystem.size(self.spark, self._folder(part)) for part in parts)
+
+    def _folder(self, part: dict[str, Any]) -> str:
+        return f"{self.path}/{part['folder']}"
 
     def _entry(self, version: int | None = None) -> dict[str, Any]:
         entry = self._log.entry(version)
@@ -170,19 +180,28 @@ class Table:
         return part
 
     def _scan(self, entry: dict[str, Any], parts: list[dict[str, Any]]) -> DataFrame:
-        folders = [f"{self.path}/{part['folder']}" for part in parts]
-        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*folders)
+        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*map(self._folder, parts))
 
-    def _resolve(self, entry: dict[str, Any], first_rows: DataFrame | None = None) -> DataFrame:
-        """The current rows. ``first_rows`` stands in for the first of several folders."""
-        keys, (first, *later) = entry["keys"], entry["parts"]
-        if not keys or not later:
+    def _resolve(self, entry: dict[str, Any]) -> DataFrame:
+        """The current rows of an entry's folders."""
+        if not entry["keys"]:
             return self._scan(entry, entry["parts"])
-        numbered = (self._scan(entry, [part]).withColumn("_part", F.lit(i)) for i, part in enumerate(later))
+        first, *later = entry["parts"]
+        return self._changed(self._scan(entry, [first]), entry, later)
+
+    def _changed(
+        self, rows: DataFrame, entry: dict[str, Any], parts: list[dict[str, Any]], wanted: DataFrame | None = None
+    ) -> DataFrame:
+        """``rows`` after the changes in ``parts``, or after only those to the ``wanted`` keys."""
+        if not parts:
+            return rows
+        keys = entry["keys"]
+        numbered = (self._scan(entry, [part]).withColumn("_part", F.lit(i)) for i, part in enumerate(parts))
         changes = reduce(DataFrame.unionByName, numbered)
-        first_rows = self._scan(entry, [first]) if first_rows is None else first_rows
-        kept = lookup(first_rows, changes.select(*keys), keys, "left_anti")
-        newest = latest_per_key(changes, keys, F.col("_part")) if len(later) > 1 else changes
+        if wanted is not None:
+            changes = lookup(changes, wanted, keys, "left_semi")
+        kept = lookup(rows, changes.select(*keys), keys, "left_anti")
+        newest = latest_per_key(changes, keys, F.col("_part")) if len(parts) > 1 else changes
         return kept.unionByName(newest.drop("_part"))
 
 
