@@ -63,7 +63,8 @@ def keep_training(
             if notes["trial"]["rmse"] <= error_in_use:
                 in_use, model = len(history), on_trial
 
-        if model.settings.n_trees - origin["n_trees"] + per_batch.n_trees > max_added_trees:
+        notes["is_condensed"] = model.settings.n_trees - origin["n_trees"] + per_batch.n_trees > max_added_trees
+        if notes["is_condensed"]:
             model = _condensed(model, origin["n_trees"], labelled, replace(per_batch, n_trees=max_added_trees // 2))
         grown = model.continued(labelled, per_batch)
         notes |= {"parent_version": in_use, "n_trees": grown.settings.n_trees}
@@ -83,7 +84,8 @@ def training_history(registry: ModelRegistry) -> DataFrame:
     """One row for each version that :func:`keep_training` published.
 
     ``rmse`` and ``parent_rmse`` are the errors, on the following batch, of the version and of the
-    one that it grew from. They are null for a version that has not had that trial.
+    one that it grew from. They are null for a version that has not had that trial. A version
+    ``is_condensed`` if its parent's added trees were replaced by fewer that imitate them on its batch.
     """
     active, history = registry.active_version(), registry.notes()
     versions = [
@@ -93,6 +95,6 @@ def training_history(registry: ModelRegistry) -> DataFrame:
     ]
     schema = (
         "model_version int, parent_version int, batch string, n_ratings bigint, n_trees int, "
-        "rmse double, parent_rmse double, is_active boolean"
+        "is_condensed boolean, rmse double, parent_rmse double, is_active boolean"
     )
     return registry.spark.createDataFrame(versions, schema)
