@@ -20,6 +20,9 @@ CENTRE_GROWTH = 64
 # A bucket of about this many members is too large for one task. One node in ``_CENSUS`` is counted to tell.
 CROWD, _CENSUS = 4096, 256
 
+# Once most copies are grouped, a bucket of up to this many members holds a few separate pairs, and no star.
+_HANDFUL = 16
+
 
 def postings_with_partners(
     postings: Callable[[Sequence[int]], DataFrame], tables: Sequence[int], passes: int, plausible: PairTest
@@ -102,17 +105,18 @@ def extend_groups(
     groups: DataFrame, postings: DataFrame, details: DataFrame, plausible: PairTest, similar: PairTest
 ) -> DataFrame:
     """Add to ``groups`` what :func:`linked_groups` finds among ``postings`` that carry their ``root`` in them."""
-    return materialize(_merged(groups, linked_groups(_first_stars(postings), details, plausible, similar)))
+    return materialize(_merged(groups, linked_groups(_first_stars(postings, _HANDFUL), details, plausible, similar)))
 
 
-def _first_stars(postings: DataFrame) -> DataFrame:
-    """The buckets that hold several groups, with one centre marked in each."""
+def _first_stars(postings: DataFrame, handful: int = 0) -> DataFrame:
+    """The buckets that hold several groups. One member of each is a centre, or all if they are only a ``handful``."""
     mixed = (
         postings.groupBy("bucket")
         .agg(F.min("node").alias("centre"), F.count("*").alias("n_members"), F.min("root"), F.max("root"))
         .where(F.col("min(root)") != F.col("max(root)"))
     )
-    star = (F.col("node") == F.col("centre")).alias("is_centre"), F.lit(1).alias("n_centres"), "n_members"
+    is_centre = (F.col("node") == F.col("centre")) | (F.col("n_members") <= handful)
+    star = is_centre.alias("is_centre"), F.lit(max(handful, 1)).alias("n_centres"), "n_members"
     return materialize(lookup(postings, mixed, "bucket", "inner").select(*postings.columns, *star))
 
 
