@@ -32,9 +32,10 @@ STATEMENTS = {
     jobs.near_duplicate_components: jobs_sql.NEAR_DUPLICATE_COMPONENTS,
     jobs.contamination_report: jobs_sql.BENCHMARK_OVERLAP,
     jobs.archive_pages: jobs_sql.ARCHIVED_PAGES,
+    jobs.collocations: jobs_sql.COLLOCATIONS,
 }
 WITHOUT_PYTHON = [jobs.deduplicate_lines, jobs.personal_data_report, jobs.mixing_rates, format_chats]
-ALL_JOBS = [*STATEMENTS, *WITHOUT_PYTHON, jobs.identify_languages, jobs.deduplicate_passages]
+ALL_JOBS = [*STATEMENTS, *WITHOUT_PYTHON, jobs.identify_languages, jobs.deduplicate_passages, jobs.score_quality]
 
 
 @pytest.fixture(scope="module")
@@ -76,18 +77,19 @@ def test_no_line_of_the_dataset_stays_twice_and_unrelated_lines_all_stay(runs, d
         assert any(len(set(lost) & set(other)) >= len(set(lost)) / 2 for other in before if other != lost)
 
 
-def test_documents_lose_a_passage_if_they_repeat_fifty_words_and_only_if_they_repeat_something(runs, docs):
-    seen, repeating = set(), {1: set(), 20: set(), 50: set()}
+def test_documents_lose_a_passage_exactly_if_they_repeat_a_line_or_fifty_words(runs, docs):
+    seen, repeating = set(), {1: set(), 50: set()}
     for doc_id, text in docs.text.items():
-        words = re.findall(r"[^\W_]+", text.casefold())
-        stretches = [(1, line) for line in text.split("\n")]
-        stretches += [(n, " ".join(words[i : i + n])) for n in (20, 50) for i in range(len(words) - n + 1)]
+        lines = [re.findall(r"[^\W_]+", line) for line in text.casefold().split("\n")]
+        words = [word for line in lines for word in line]
+        stretches = [(1, " ".join(line)) for line in lines if line]
+        stretches += [(50, " ".join(words[i : i + 50])) for i in range(len(words) - 49)]
         for n, stretch in stretches:
             if (n, hash(stretch)) in seen:
                 repeating[n].add(doc_id)
             seen.add((n, hash(stretch)))
     cut = set(by_id(runs[jobs.deduplicate_passages]).query("removed_chars > 0").index)
-    assert repeating[50] and repeating[50] <= cut <= repeating[20] | repeating[1]
+    assert repeating[50] and cut == repeating[50] | repeating[1]
 
 
 def test_personal_data_report_matches_plain_regular_expressions(runs, docs):
@@ -99,6 +101,25 @@ def test_personal_data_report_matches_plain_regular_expressions(runs, docs):
     assert all(set(base.split(",")) - {""} <= set(spans.split(",")) for base, spans in zip(expected, report.spans))
 
 
+def test_assigned_secrets_are_found_and_some_through_learned_patterns(spark, dataset):
+    folder = Path(dataset).with_name("sf0.1")
+    report = jobs.personal_data_report(spark, str(folder)).toPandas().set_index("doc_id")
+    texts = pq.read_table(folder / "documents.parquet").to_pandas().set_index("doc_id").text
+    secrets = [(doc_id, found) for doc_id, text in texts.items() for found in re.finditer('token = "([^"]+)"', text)]
+    caught = [f"secret:{found.start(1)}:{found.end(1)}" in report.spans[doc_id].split(",") for doc_id, found in secrets]
+    assert len(caught) > 100 and sum(caught) >= 0.9 * len(caught)
+    assert report.n_learned[[doc_id for doc_id, _ in secrets]].sum() > 0
+    assert not report.n_spans[texts[~texts.str.contains("[0-9@]")].index].any()
+
+
+def test_quality_of_held_out_documents(runs, docs, dataset):
+    found = by_id(runs[jobs.score_quality])
+    assert list(found.held_out) == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in docs.index]
+    assert list(found.predicted) == list(found.score >= jobs.QUALITY_THRESHOLD)
+    labels = pq.read_table(f"{dataset}/labels.parquet").to_pandas().join(found[found.held_out], "doc_id", how="inner")
+    assert (labels.predicted == labels.quality).mean() >= 0.9
+
+
 def test_languages_of_held_out_documents(runs, docs):
     found = by_id(runs[jobs.identify_languages])
     assert list(found.held_out) == [zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in docs.index]

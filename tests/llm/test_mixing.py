@@ -54,7 +54,7 @@ def test_soft_rates_equal_those_of_a_plain_solver_and_are_optimal_for_targets_ou
     def gradient(rates):
         return posteriors @ ((rates @ yields - targets) / yields.sum(axis=0))
 
-    settings = MixSettings(tolerance=2e-3)
+    settings = MixSettings()
     rates = ahead = np.ones(200)
     for step in range(1000):
         stepped = np.maximum(ahead - gradient(ahead), 0)

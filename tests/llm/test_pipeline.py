@@ -1,6 +1,10 @@
 """Each stage of the pipeline acts on what was planted for it, and leaves the rest alone."""
 
+import os
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -72,5 +76,58 @@ def test_the_mix_keeps_the_clean_documents_and_no_toxic_one(stages):
     assert_clashing_columns_kept(mixed)
 
 
+def test_the_mix_holds_no_window_of_the_benchmark(stages):
+    words = ITEM.split()
+    windows = [" ".join(words[start : start + 10]) for start in range(len(words) - 9)]
+    assert not any(window in row.text for row in stages["mixing"][1] for window in windows)
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [3, 3, 4, 4, None]),
+        ("line_dedup", [1, 2, 3, 4, 4, None]),
+        ("near_dedup", [1, 2, 3, 4, 4, None]),
+        ("decontamination", [1, 2, 3, 3, 4, 4, None]),
+        ("mixing", [3, 3, 4, 4, None]),
+    ],
+)
+@pytest.mark.filterwarnings("ignore:Domains miss their targets")
+def test_each_stage_alone_on_odd_rows(spark, tmp_path, name, kept):
+    repeated, tied = (3, prose(3, 40), "made-up"), [(4, prose(4, 40), "made-up"), (4, prose(5, 30_000), "made-up")]
+    rows = [(1, None), (2, ""), repeated, repeated, *tied, (None, prose(6, 400))]
+    stage = dict(corpus_pipeline.STAGES)[name]
+    found = stage(spark, documents(spark, rows), write_corpus(spark, tmp_path, [])).collect()
+    assert Counter(row.doc_id for row in found) == Counter(kept)
+    assert {(row.doc_id, row.text) for row in found} <= {row[:2] for row in rows}
+    assert_clashing_columns_kept(found)
+
+
+# Only the submitting process learns where the package lies.
+WITHOUT_THE_PACKAGE = """
+import sys
+from importlib.util import find_spec
+
+project, folder = sys.argv[1:]
+sys.path.append(project)
+from corpus_pipeline import drop_benchmark_quotes, drop_near_copies, keep_known_languages
+from ratecast.session import build_session
+
+spark = build_session({"spark.master": "local[1]", "spark.sql.shuffle.partitions": "1", "spark.checkpoint.dir": folder})
+assert not spark.sparkContext.parallelize(["ratecast"], 1).map(lambda name: bool(find_spec(name))).first()
+docs = spark.read.parquet(f"{folder}/documents.parquet")
+for stage in (keep_known_languages, drop_near_copies, drop_benchmark_quotes):
+    print(stage(spark, docs, folder).count())
+"""
+
+
+def test_the_stages_with_python_tasks_run_on_workers_that_lack_the_package(spark, tmp_path):
+    arguments = Path(corpus_pipeline.__file__).parent, write_corpus(spark, tmp_path, CLEAN)
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    command = [sys.executable, "-c", WITHOUT_THE_PACKAGE, *arguments]
+    run = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=600)
+    assert run.stdout.split() == [str(len(CLEAN))] * 3, run.stderr[-2000:]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
