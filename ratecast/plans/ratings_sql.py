@@ -24,6 +24,28 @@ SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY business_id, ra
 FROM ratings WHERE {USABLE}
 """
 
+RATING_SPLITS = f"""
+WITH RECURSIVE pairs AS MATERIALIZED ({PAIR_RATINGS}),
+peeled AS (
+    SELECT user_id, business_id, false AS is_settled FROM pairs
+    UNION ALL
+    SELECT user_id, business_id, all_dense FROM (
+        SELECT *, bool_and(is_dense) OVER () AS all_dense FROM (
+            SELECT user_id, business_id,
+                   count(*) OVER (PARTITION BY user_id) >= 5
+                       AND count(*) OVER (PARTITION BY business_id) >= 5 AS is_dense
+            FROM peeled WHERE NOT is_settled))
+    WHERE is_dense),
+core AS (
+    SELECT user_id, business_id,
+           row_number() OVER (PARTITION BY user_id ORDER BY md5(user_id || ',' || business_id), business_id)
+               <= count(*) OVER (PARTITION BY user_id) // 4 AS is_held_out
+    FROM peeled WHERE is_settled)
+SELECT user_id, business_id, rating,
+       CASE is_held_out WHEN true THEN 'validation' WHEN false THEN 'training' ELSE 'sparse' END AS split
+FROM pairs LEFT JOIN core USING (user_id, business_id)
+"""
+
 _BIAS_SWEEPS = ",".join(
     f"""
 business_{sweep} AS MATERIALIZED (
