@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ratecast.llm.corpus import or_empty
 from ratecast.llm.hat_trie import DEPTH, ID_LIMIT, HatTrie, at_depth, word_ids
-from ratecast.llm.words import Words, hash_each, release_memory, scramble, slices
+from ratecast.llm.words import Words, hash_each, leaving_no_memory, scramble, slices
 from ratecast.workspace import materialize, shuffle_partitions
 
 # No phrase reaches across a break. Within the pieces between them, blanks separate the words.
@@ -66,8 +66,9 @@ def count_phrases(
     texts = docs.select(lang.alias("lang"), or_empty("text").cast("binary").alias("text"))
     partitions = shuffle_partitions(docs.sparkSession)
     spill = partial(_spilled_runs, shards=_shards(texts, partitions), max_words=max_words, settings=settings)
-    runs = texts.mapInArrow(spill, _RUN).repartition(partitions, *_PREFIX).sortWithinPartitions(*_PREFIX)
-    merged = runs.mapInArrow(partial(_merged_runs, min_count=min_count), "lang string, phrase binary, count bigint")
+    runs = texts.mapInArrow(leaving_no_memory(spill), _RUN).repartition(partitions, *_PREFIX)
+    merge = leaving_no_memory(partial(_merged_runs, min_count=min_count))
+    merged = runs.sortWithinPartitions(*_PREFIX).mapInArrow(merge, "lang string, phrase binary, count bigint")
     return merged.withColumn("phrase", F.col("phrase").cast("string"))
 
 
@@ -149,7 +150,6 @@ def _spilled_runs(
             yield from counters.pop(largest).runs(largest, shards)
     for lang in list(counters):
         yield from counters.pop(lang).runs(lang, shards)
-    release_memory()
 
 
 def _word_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
@@ -180,7 +180,6 @@ def _merged_runs(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[
     if waiting:
         runs = pa.concat_batches(waiting)
         yield _spelled(runs, _merge(runs), min_count)
-    release_memory()
 
 
 def _merge(runs: pa.RecordBatch) -> pa.RecordBatch:

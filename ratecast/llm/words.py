@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +16,8 @@ ASCII_NON_WORD = bytes(code for code in range(128) if not chr(code).isalnum())
 # Working arrays take some 30 times the size of the text that is split.
 SLICE_BYTES = 2 << 20
 
+BatchTask = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def stretches(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive index ranges whose sizes add up to at most ``limit`` plus the size of their last item."""
@@ -37,6 +39,21 @@ def release_memory() -> None:
         pool.release_unused()
 
 
+def leaving_no_memory(task: BatchTask) -> BatchTask:
+    """Run a task on the system's allocator. Arrow's own keeps over 100 MB even after :func:`release_memory`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        usual = pa.default_memory_pool()
+        pa.set_memory_pool(pa.system_memory_pool())
+        try:
+            yield from task(batches)
+        finally:
+            pa.set_memory_pool(usual)
+            release_memory()
+
+    return run
+
+
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``counts[i]`` consecutive integers from each ``starts[i]``, concatenated."""
     return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)

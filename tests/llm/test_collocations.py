@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from ratecast.llm import phrase_counts
 from ratecast.llm.collocations import CollocationSettings, cohesion, mine_collocations
 from ratecast.llm.hat_trie import ID_LIMIT, Container, HatTrie, at_depth
 from ratecast.llm.phrase_counts import TrieSettings, count_phrases
+from ratecast.llm.words import leaving_no_memory
 from tests.llm.support import documents, made_up_words
 from tests.support import frame, tuples
 
@@ -110,5 +112,17 @@ def test_scores_are_exact_beyond_64_bits(spark):
     assert tuples(scored) == sorted((a, left, right, 10**6 * a * a // (left * right)) for a, left, right in rows)
 
 
+def test_a_task_borrows_the_system_allocator_and_gives_it_back_even_if_it_fails():
+    def task(batches):
+        yield pa.default_memory_pool().backend_name
+        raise MemoryError
+
+    usual, running = pa.default_memory_pool().backend_name, leaving_no_memory(task)(iter([]))
+    assert next(running) == "system"
+    with pytest.raises(MemoryError):
+        next(running)
+    assert pa.default_memory_pool().backend_name == usual
+
+
 def test_no_rows(spark):
     assert mine_collocations(documents(spark, [])).collect() == []
