@@ -42,7 +42,7 @@ _CENSUS = 0.02
 class TrieSettings:
     """The keys at which a container bursts, and the slots, of 16 bytes each, at which a task spills its tries."""
 
-    container_keys: int = 1 << 14
+    container_keys: int = 1 << 15
     spill_slots: int = 6 << 20
 
     def __post_init__(self) -> None:
