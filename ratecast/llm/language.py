@@ -30,6 +30,9 @@ _LETTER_BITS = 16
 _LETTER_MASK = (1 << _LETTER_BITS) - 1
 _NGRAMS_AT_ONCE = 4096
 
+# Which of the code points up to the end of the general punctuation are letters. Most texts have no others.
+_IS_LETTER = np.array([chr(code).isalpha() for code in range(0x2070)])
+
 # The quantiles that lie one standard deviation below the middle, and at it. Unlike moments, they ignore junk.
 _LOW, _MIDDLE = 0.1587, 0.5
 
@@ -56,7 +59,7 @@ class ProfileSpace:
     def ngrams(self, text: bytes) -> Iterator[np.ndarray]:
         """The n-grams of a lower-cased text, a stretch at a time. Each run of non-letters is one space."""
         codes = np.frombuffer(f" {text.decode(errors='replace').lower()} ".encode("utf-32-le"), "<u4")
-        is_letter = np.char.isalpha(codes.view("<U1"))
+        is_letter = _IS_LETTER.take(codes) if codes.max() < len(_IS_LETTER) else np.char.isalpha(codes.view("<U1"))
         if not is_letter.any():
             return
         letters = np.where(is_letter, codes & _LETTER_MASK, ord(" "))[is_letter | np.append(True, is_letter[:-1])]
@@ -81,10 +84,11 @@ class ProfileSpace:
         return profile
 
     def _bind(self, ngrams: np.ndarray, letter_vectors: np.ndarray) -> np.ndarray:
-        bound = letter_vectors[ngrams & _LETTER_MASK]
-        for place in range(1, self.n):
-            bound = np.roll(bound, 1, axis=1)
-            bound ^= letter_vectors[(ngrams >> (_LETTER_BITS * place)) & _LETTER_MASK]
+        *earlier, last = ngrams.view("<u2").reshape(len(ngrams), -1).T[: self.n]
+        bound = letter_vectors.take(last, axis=0)
+        for turns, letters in enumerate(reversed(earlier), start=1):
+            vectors = letter_vectors.take(letters, axis=0)
+            bound ^= np.concatenate([vectors[:, -turns:], vectors[:, :-turns]], axis=1)
         return bound
 
 
