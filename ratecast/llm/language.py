@@ -30,8 +30,9 @@ _LETTER_BITS = 16
 _LETTER_MASK = (1 << _LETTER_BITS) - 1
 _NGRAMS_AT_ONCE = 4096
 
-# Which of the code points up to the end of the general punctuation are letters. Most texts have no others.
-_IS_LETTER = np.array([chr(code).isalpha() for code in range(0x2070)])
+# The code points up to the end of the general punctuation, a space for each non-letter. Most texts have no others.
+_SPACE = ord(" ")
+_LETTERS = np.array([code if chr(code).isalpha() else _SPACE for code in range(0x2070)], "<u2")
 
 # The quantiles that lie one standard deviation below the middle, and at it. Unlike moments, they ignore junk.
 _LOW, _MIDDLE = 0.1587, 0.5
@@ -59,16 +60,20 @@ class ProfileSpace:
     def ngrams(self, text: bytes) -> Iterator[np.ndarray]:
         """The n-grams of a lower-cased text, a stretch at a time. Each run of non-letters is one space."""
         codes = np.frombuffer(f" {text.decode(errors='replace').lower()} ".encode("utf-32-le"), "<u4")
-        is_letter = _IS_LETTER.take(codes) if codes.max() < len(_IS_LETTER) else np.char.isalpha(codes.view("<U1"))
+        if codes.max() < len(_LETTERS):
+            letters = _LETTERS.take(codes)
+            is_letter = letters != _SPACE
+        else:
+            is_letter = np.char.isalpha(codes.view("<U1"))
+            letters = np.where(is_letter, codes & _LETTER_MASK, _SPACE).astype("<u2")
         if not is_letter.any():
             return
-        letters = np.where(is_letter, codes & _LETTER_MASK, ord(" "))[is_letter | np.append(True, is_letter[:-1])]
-        if len(letters) < self.n:
-            letters = np.append(letters, letters[-1])
-        for start in range(0, len(letters) - self.n + 1, SLICE_BYTES):
-            stretch = letters[start : start + SLICE_BYTES + self.n - 1].astype(np.uint64)
-            count = len(stretch) - self.n + 1
-            yield sum(stretch[place : place + count] << (_LETTER_BITS * place) for place in range(self.n))
+        letters = letters[is_letter | np.concatenate(([True], is_letter[:-1]))]
+        # An n-gram is the first letters of the eight bytes that begin at its place.
+        padded = letters.tobytes() + "   ".encode("utf-16-le")
+        windows = np.ndarray(max(len(letters) - self.n + 1, 1), "<u8", padded, strides=letters.itemsize)
+        for start in range(0, len(windows), SLICE_BYTES):
+            yield windows[start : start + SLICE_BYTES] & ((1 << _LETTER_BITS * self.n) - 1)
 
     def bundle(self, stretches: Iterable[np.ndarray], letter_vectors: np.ndarray) -> np.ndarray:
         """The sum of the vectors of all these n-grams."""
