@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.functions.text import tokenize
 from ratecast.operators.ratings import PAIR, pair_ratings
-from ratecast.skew import lookup
+from ratecast.skew import lookup, number_rows
 from ratecast.workspace import materialize
 
 _MAX_ITERATIONS = 1000
@@ -34,33 +38,48 @@ def learn_lexicon(tips: DataFrame, ratings: DataFrame, min_tips: int = 20, penal
 
 
 def _solve(examples: DataFrame, vocabulary: DataFrame, penalty: float) -> DataFrame:
-    """Conjugate gradients on the normal equations, with one table row per word as the only state.
+    """Conjugate gradients on the normal equations, with a few numbers per word as the only state.
 
-    No weight is further from the optimum than the length of the residual over ``penalty``.
+    The examples are stored once as lists of word numbers. An iteration reads them where they lie,
+    and shuffles only each task's sums. No weight is further from the optimum than the length of
+    the residual over ``penalty``.
     """
+    numbered = number_rows(vocabulary.withColumn("all", F.lit(0)), "all", ["token"])
+    vocabulary = materialize(numbered.select("token", "n_tips", (F.col("position") - 1).cast("int").alias("word")))
     words = examples.select("example", "target", F.explode("tokens").alias("token"))
-    occurrences = materialize(lookup(words, vocabulary.select("token"), "token", "left_semi"))
-    weight, residual, direction = F.col("weight"), F.col("residual"), F.col("direction")
-    preconditioned = residual / (F.col("n_tips") + penalty)
-
-    def total(rows: DataFrame, *terms: Column) -> tuple[float, ...]:
-        return tuple(rows.agg(*map(F.sum, terms)).first())
+    known = lookup(words, vocabulary.drop("n_tips"), "token", "inner")
+    coded = materialize(known.groupBy("example", "target").agg(F.collect_list("word").alias("words")).drop("example"))
 
-    def with_product(state: DataFrame) -> DataFrame:
-        per_example = lookup(occurrences, state, "token").groupBy("example").agg(F.sum(direction).alias("estimate"))
-        per_word = occurrences.join(per_example, "example").groupBy("token").agg(F.sum("estimate").alias("product"))
-        return state.join(per_word, "token").withColumn("product", F.col("product") + penalty * direction)
-
-    start = occurrences.groupBy("token").agg(F.count("*").alias("n_tips"), F.sum("target").alias("residual"))
-    state = materialize(start.withColumns({"weight": F.lit(0.0), "direction": F.lit(0.0)}))
-    previous_alignment = 1.0
+    start = coded.select(F.explode("words").alias("word"), "target").groupBy("word")
+    start = start.agg(F.count("*").alias("n_tips"), F.sum("target").alias("residual")).toArrow().sort_by("word")
+    diagonal, residual = start["n_tips"].to_numpy() + penalty, start["residual"].to_numpy()
+    weights, direction, previous_alignment = np.zeros_like(residual), np.zeros_like(residual), 1.0
     for _ in range(_MAX_ITERATIONS):
-        alignment, squared_length = total(state, residual * preconditioned, residual * residual)
-        if squared_length <= (_WEIGHT_TOLERANCE * penalty) ** 2:
-            return state.select("token", "n_tips", "weight")
-        state = state.withColumn("direction", preconditioned + alignment / previous_alignment * direction)
-        state = materialize(with_product(state))
-        step = alignment / total(state, direction * F.col("product"))[0]
-        moved = {"weight": weight + step * direction, "residual": residual - step * F.col("product")}
-        state, previous_alignment = state.withColumns(moved).drop("product"), alignment
+        if np.linalg.norm(residual) <= _WEIGHT_TOLERANCE * penalty:
+            learned = pa.table({"word": start["word"], "weight": weights})
+            return vocabulary.join(coded.sparkSession.createDataFrame(learned), "word").drop("word")
+        alignment = residual @ (residual / diagonal)
+        direction = residual / diagonal + alignment / previous_alignment * direction
+        product = _summed_estimates(coded, direction) + penalty * direction
+        step = alignment / (direction @ product)
+        weights, residual, previous_alignment = weights + step * direction, residual - step * product, alignment
     raise RuntimeError(f"The word weights did not converge in {_MAX_ITERATIONS} iterations")
+
+
+def _summed_estimates(coded: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """For each word, the sum of the estimates that ``weights`` gives to the examples that have it."""
+    spark = coded.sparkSession
+    shared = spark.sparkContext.broadcast(weights)
+
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros_like(shared.value)
+        for batch in batches:
+            words, owners = batch["words"].flatten().to_numpy(), batch["words"].value_parent_indices().to_numpy()
+            np.add.at(sums, words, np.bincount(owners, shared.value[words])[owners])
+        present = np.flatnonzero(sums)
+        yield pa.record_batch({"word": present, "total": sums[present]})
+
+    sums = coded.select("words").mapInArrow(task_sums, "word bigint, total double")
+    totals = sums.groupBy("word").agg(F.sum("total").alias("total")).toArrow()
+    shared.destroy()
+    return np.bincount(totals["word"].to_numpy(), totals["total"].to_numpy(), len(weights))
