@@ -86,6 +86,7 @@ class RatingMatrix:
     cells: DataFrame  # user_key, n_rated, business_key, n_raters, business_mean, rating
     users: DataFrame  # user_id, n_rated, user_mean, user_key
     businesses: DataFrame  # business_id, n_raters, business_mean, business_key
+    n_cells: int
     longest_history: int
     squared_histories: float  # sum of n_rated squared: the size of a plain self-join on the user
     long_history: int = LONG_HISTORY
@@ -112,17 +113,17 @@ class RatingMatrix:
 
         def summarise_users() -> tuple[DataFrame, Row]:
             summary = materialize(user_summary(pairs).withColumn("user_key", F.monotonically_increasing_id()))
-            return summary, summary.agg(F.max("n_rated"), F.sum(F.pow("n_rated", 2))).first()
+            return summary, summary.agg(F.sum("n_rated"), F.max("n_rated"), F.sum(F.pow("n_rated", 2))).first()
 
         def summarise_businesses() -> DataFrame:
             in_order = (business_summary(pairs) if businesses is None else businesses).orderBy("business_id")
             return materialize(in_order.withColumn("business_key", F.monotonically_increasing_id()))
 
-        (users, (longest, squared)), keyed = concurrently(pairs.sparkSession, summarise_users, summarise_businesses)
+        (users, sizes), keyed = concurrently(pairs.sparkSession, summarise_users, summarise_businesses)
         cells = lookup(lookup(pairs, keyed, "business_id"), users, "user_id").select(
             "user_key", "n_rated", "business_key", "n_raters", "business_mean", "rating"
         )
-        return cls(materialize(cells), users, keyed, longest or 0, squared or 0.0, long_history)
+        return cls(materialize(cells), users, keyed, *(size or 0 for size in sizes), long_history)
 
     def centred(self) -> tuple[DataFrame, float]:
         """Both keys and each ``rating`` less the mean of all ratings, and that mean."""

@@ -1,8 +1,12 @@
 """Exact statistics over the users that two businesses have in common.
 
 Two businesses meet only through a user who rated both, so the work follows the ratings and not
-the square of the catalogue. Popular businesses are harmless, because sums are keyed by business
-pair and reduced before the shuffle. Very active users are the danger, and two things contain them:
+the square of the catalogue. Most pairs meet only once or twice, so they are never shuffled. A
+history is sorted by popularity, and each business in it is sent the rest as one list. All raters
+of a pair then lie with its less popular business, and are summed and filtered on the spot.
+
+Pairs of two very popular businesses would crowd one task. There are few of them, so their sums are
+reduced before a shuffle instead. Very active users are the other danger, and two things contain them:
 
 * Prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). A pair that needs ``m`` common raters has
   one who is not among the ``m - 1`` most active raters of either business. Those raters are held
@@ -13,13 +17,16 @@ pair and reduced before the shuffle. Very active users are the danger, and two t
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.functions.numeric import pearson_similarity
 from ratecast.operators.ratings import RatingMatrix
 from ratecast.skew import lookup, tiled_self_join, top_k
-from ratecast.workspace import materialize
+from ratecast.workspace import materialize, partitions_for
 
 BUSINESS_PAIR = ["business_key", "neighbour_key"]
 
@@ -28,6 +35,9 @@ SUMS = ["n_common", "sum_x", "sum_y", "sum_xy", "sum_xx", "sum_yy"]
 # Looking raters up afterwards makes a pair about this many times dearer than joining them.
 _LOOKUP_COST = 3
 
+# A business with more raters than this is sent no lists.
+POPULAR = 10_000
+
 
 def correlations(matrix: RatingMatrix, min_common: int = 3, targets: DataFrame | None = None) -> DataFrame:
     """``n_common`` and Pearson ``weight`` of the business pairs with enough common raters.
@@ -75,7 +85,7 @@ def count_co_raters(matrix: RatingMatrix, wanted: DataFrame) -> DataFrame:
     cells = materialize(lookup(_deviations(matrix, min_raters=1), involved, "business_key", "left_semi"))
     proposing, long_histories = _hold_back(matrix, cells, n_held=2)
     unordered = {"lower_key": F.least(*BUSINESS_PAIR), "higher_key": F.greatest(*BUSINESS_PAIR)}
-    joined = _joined_sums(proposing, targets=wanted).withColumnsRenamed(dict(zip(BUSINESS_PAIR, unordered)))
+    joined = _joined_sums(matrix, proposing, wanted).withColumnsRenamed(dict(zip(BUSINESS_PAIR, unordered)))
     sums = wanted.withColumns(unordered).join(joined, list(unordered), "left").drop(*unordered).fillna(0, SUMS)
     return _add_held_raters(sums, long_histories).select(*BUSINESS_PAIR, "n_common")
 
@@ -105,7 +115,7 @@ def co_rating_sums(
 ) -> DataFrame:
     """The ``SUMS`` over the common raters of each pair that :func:`correlations` has, on centred ratings."""
     proposing, long_histories = _hold_back(matrix, _deviations(matrix, min_common), n_held=min_common - 1)
-    sums = _add_held_raters(_joined_sums(proposing, targets, min_size_ratio), long_histories)
+    sums = _add_held_raters(_joined_sums(matrix, proposing, targets, min_size_ratio), long_histories)
     return sums.where(F.col("n_common") >= min_common)
 
 
@@ -150,30 +160,79 @@ def _total(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*BUSINESS_PAIR).agg(*(F.sum(name).alias(name) for name in SUMS))
 
 
-def _joined_sums(cells: DataFrame, targets: DataFrame | None, min_size_ratio: float = 0.0) -> DataFrame:
+def _joined_sums(
+    matrix: RatingMatrix, cells: DataFrame, targets: DataFrame | None, min_size_ratio: float = 0.0
+) -> DataFrame:
     """Sums over the raters in ``cells``. Each pair that includes a target comes once, lower key first."""
-    if targets is None:
-        cells = cells.withColumn("is_target", F.lit(True))
-    else:
-        marks = targets.select("business_key", F.lit(True).alias("is_target")).distinct()
-        cells = lookup(cells, marks, "business_key").fillna(False, ["is_target"])
+    marks = None if targets is None else targets.select("business_key", F.lit(True).alias("is_target")).distinct()
+
+    def met(join: Callable[..., DataFrame], rows: DataFrame) -> DataFrame:
+        if marks is None:
+            return join(rows.withColumn("is_target", F.lit(True)), False, min_size_ratio)
+        return join(lookup(rows, marks, "business_key").fillna(False, ["is_target"]), True, min_size_ratio)
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return _total(rows.select(*BUSINESS_PAIR, *terms(F.col("x"), F.col("y"))))
+
+    sums = summed(met(partial(_met_in_lists, matrix), cells))
+    is_popular = F.col("n_raters") > POPULAR
+    if matrix.n_cells > POPULAR:
+        sums = sums.unionByName(summed(met(_met_in_tiles, cells.where(is_popular))))
+    in_order = F.col("business_key") <= F.col("neighbour_key")
+    return _swapped_unless(in_order, sums, BUSINESS_PAIR, ["sum_x", "sum_y"], ["sum_xx", "sum_yy"])
+
+
+def _swapped_unless(in_order: Column, rows: DataFrame, *partners: list[str]) -> DataFrame:
+    both_ways = [*partners, *(pair[::-1] for pair in partners)]
+    return rows.withColumns({own: F.when(in_order, F.col(own)).otherwise(F.col(other)) for own, other in both_ways})
+
+
+def _met_in_lists(matrix: RatingMatrix, cells: DataFrame, has_targets: bool, min_size_ratio: float) -> DataFrame:
+    """The rows of :func:`_met_in_tiles` but those of two popular businesses, partitioned by ``business_key``."""
+    is_long = F.col("n_rated") > matrix.long_history
+    entry = F.struct("n_raters", "business_key", "deviation", "is_target")
+    histories = cells.where(~is_long).groupBy("user_key").agg(F.sort_array(F.collect_list(entry)).alias("history"))
+    rest = F.slice("history", F.col("place") + 1, F.size("history"))
+    own = F.col("own")
+    if has_targets:
+        rest = F.when(own["is_target"], rest).otherwise(F.filter(rest, lambda other: other["is_target"]))
+    if min_size_ratio:
+        rest = F.filter(rest, lambda other: own["n_raters"] / other["n_raters"] >= min_size_ratio)
+    placed = histories.select("history", F.posexplode("history").alias("place", "own"))
+    sent = placed.select("own.*", rest.alias("rest"))
+    # Arrays of plain numbers take far fewer bytes in a shuffle than an array of structs.
+    lists = sent.select("business_key", "n_raters", "deviation", "rest.business_key", "rest.deviation")
+    lists = lists.toDF("business_key", "n_raters", "x", "keys", "ys")
+    if matrix.has_long_histories:
+        singles = _met_in_tiles(cells.where(is_long), has_targets, min_size_ratio)
+        lists = lists.union(singles.select("business_key", "n_raters", "x", F.array("neighbour_key"), F.array("y")))
+
+    # The longest histories are mostly held back, and then cost far less than their square.
+    n_met = min(matrix.squared_histories, matrix.n_cells * matrix.long_history) / 2
+    partitions = partitions_for(cells.sparkSession, n_met)
+    gathered = lists.where(F.col("n_raters") <= POPULAR).repartition(partitions, "business_key")
+    entries = gathered.select("business_key", "x", "ys", F.posexplode_outer("keys").alias("place", "neighbour_key"))
+    entries = entries.where(F.col("place").isNotNull())
+    return entries.select(*BUSINESS_PAIR, "x", F.col("ys")[F.col("place")].alias("y"))
+
+
+def _met_in_tiles(cells: DataFrame, has_targets: bool, min_size_ratio: float) -> DataFrame:
+    """The deviations ``x`` and ``y`` of each common rater of a pair, with its less popular business first."""
     sized = cells.withColumns({"n_left": F.col("n_rated"), "n_right": F.col("n_rated")}).drop("n_rated")
     as_neighbour = {
         "business_key": "neighbour_key",
         "n_raters": "neighbour_raters",
-        "deviation": "neighbour_deviation",
+        "deviation": "y",
         "is_target": "neighbour_is_target",
     }
-    sides = sized.where("is_target"), sized.withColumnsRenamed(as_neighbour)
-    met = tiled_self_join(*sides, "user_key", *BUSINESS_PAIR, None if targets is None else F.col("neighbour_is_target"))
+    sides = sized.where("is_target").withColumnRenamed("deviation", "x"), sized.withColumnsRenamed(as_neighbour)
+    met = tiled_self_join(*sides, "user_key", *BUSINESS_PAIR, F.col("neighbour_is_target") if has_targets else None)
+    sizes = ["n_raters", "neighbour_raters"]
     if min_size_ratio:
-        sizes = ["n_raters", "neighbour_raters"]
         met = met.where(F.least(*sizes) / F.greatest(*sizes) >= min_size_ratio)
-    in_order = F.col("business_key") <= F.col("neighbour_key")
-    own, other = F.col("deviation"), F.col("neighbour_deviation")
-    x, y = F.when(in_order, own).otherwise(other), F.when(in_order, other).otherwise(own)
-    keys = F.least(*BUSINESS_PAIR).alias("business_key"), F.greatest(*BUSINESS_PAIR).alias("neighbour_key")
-    return _total(met.select(*keys, *terms(x, y)))
+    gap = F.col("neighbour_raters") - F.col("n_raters")
+    in_order = (gap > 0) | ((gap == 0) & (F.col("business_key") <= F.col("neighbour_key")))
+    return _swapped_unless(in_order, met, BUSINESS_PAIR, sizes, ["x", "y"]).select(*BUSINESS_PAIR, "n_raters", "x", "y")
 
 
 def _add_held_raters(sums: DataFrame, long_histories: DataFrame | None) -> DataFrame:

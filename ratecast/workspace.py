@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 import uuid
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratecast import filesystem
 
+# Narrow rows that one task can sort or aggregate without spilling.
+TASK_ROWS = 1_000_000
+
 _scratch_name = ContextVar("scratch_name", default=f"scratch-{uuid.uuid4().hex}")
 _setup_lock, _settings_lock = threading.Lock(), threading.Lock()
 
@@ -125,6 +129,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, n_rows: float) -> int:
+    """The width of a shuffle whose output expands to ``n_rows``, such that a task can sort its share in memory."""
+    return max(shuffle_partitions(spark), math.ceil(n_rows / TASK_ROWS))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit the Spark jobs of independent steps side by side; return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:

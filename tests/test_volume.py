@@ -1,10 +1,62 @@
 """Jobs shuffle lists instead of the rows that those expand to, and free the space of steps that are done."""
 
 import random
+import re
 
+import pytest
 
-from ratecast.operators import lexicon
-from tests.support import frame, numbered, written_plans
+from ratecast.operators import lexicon, similarity
+from ratecast.operators.ratings import RatingMatrix
+from ratecast.plans import neighbours_sql
+from ratecast.plans.steps import rating_matrix
+from ratecast.sources.datasets import load
+from tests.support import assert_matches_sql, frame, numbered, physical_plan, write_dataset, written_plans
+
+
+@pytest.fixture(scope="module")
+def data_dir(tmp_path_factory):
+    """Ratings made up for the test, with a few popular businesses and one active user."""
+    chance = random.Random(3)
+
+    def rated(n):
+        pairs = [(f"u{chance.randrange(60)}", f"b{int(30 * chance.random() ** 2)}") for _ in range(n)]
+        return [(*pair, chance.randint(1, 5)) for pair in pairs]
+
+    tables = {
+        "ratings": [*rated(500), *(("active", f"b{n}", chance.randint(1, 5)) for n in range(28))],
+        "candidates": numbered([*(row[:2] for row in rated(150)), ("active", "b0"), ("active", "b29")]),
+        "validation_ratings": rated(100),
+        "rating_updates": numbered(rated(40)),
+    }
+    return write_dataset(tmp_path_factory.mktemp("volume"), **tables)
+
+
+@pytest.fixture
+def shuffle_keys(spark, configure, data_dir):
+    """Run a job without broadcasts, and give the column names in the keys of each of its shuffles."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def run(job):
+        with written_plans() as plans:
+            result = job(spark, data_dir)
+        exchanges = re.findall("Exchange hashpartitioning.*", "\n".join([*plans, physical_plan(result)]))
+        return [set(re.findall(r"(\w+)#", exchange)) for exchange in exchanges]
+
+    return run
+
+
+def test_business_pairs_are_summed_without_being_shuffled(shuffle_keys):
+    keys = shuffle_keys(lambda *inputs: similarity.correlations(rating_matrix(*inputs)))
+    assert keys and not any("neighbour_key" in key for key in keys)
+
+
+def test_pairs_of_popular_businesses_are_summed_apart_and_exactly(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(similarity, "POPULAR", 20)
+    matrix = RatingMatrix.from_ratings(load(spark, data_dir, "ratings"), long_history=20)
+    assert_matches_sql(similarity.similarity_table(matrix), neighbours_sql.ITEM_PEARSON, data_dir)
+    targets = matrix.businesses.where("business_id IN ('b0', 'b17')")
+    statement = f"FROM ({neighbours_sql.ITEM_PEARSON}) WHERE list_has_any([business_id, neighbour_id], ['b0', 'b17'])"
+    assert_matches_sql(similarity.similarity_table(matrix, targets=targets), statement, data_dir)
 
 
 def test_word_weights_store_nothing_per_iteration(spark):
