@@ -5,10 +5,10 @@ import re
 
 import pytest
 
-from ratecast.operators import history, lexicon, similarity
+from ratecast.operators import history, lexicon, recommend, similarity
 from ratecast.operators.neighbours import NeighbourPredictor
 from ratecast.operators.ratings import RatingMatrix
-from ratecast.plans import neighbours, neighbours_sql
+from ratecast.plans import neighbours, neighbours_sql, recommendations, recommendations_sql
 from ratecast.plans.steps import rating_matrix
 from ratecast.sources.datasets import load
 from tests.support import assert_matches_sql, frame, numbered, physical_plan, write_dataset, written_plans
@@ -82,3 +82,12 @@ def test_word_weights_store_nothing_per_iteration(spark):
     with written_plans() as plans:
         assert lexicon.learn_lexicon(tips, rated).count() > 30
     assert len(plans) <= 5
+
+
+def test_proposals_are_summed_and_ranked_after_one_shuffle(shuffle_keys):
+    assert {"user_key", "business_key"} not in shuffle_keys(recommendations.generate_candidates)
+
+
+def test_proposals_for_long_histories_are_exact(spark, data_dir):
+    predictor = NeighbourPredictor(RatingMatrix.from_ratings(load(spark, data_dir, "ratings"), long_history=8))
+    assert_matches_sql(recommend.propose(predictor), recommendations_sql.PROPOSED_CANDIDATES, data_dir)
