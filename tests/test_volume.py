@@ -2,15 +2,17 @@
 
 import random
 import re
+from pathlib import Path
 
 import pytest
 
-from ratecast.operators import history, lexicon, recommend, similarity
+from ratecast.operators import evaluation, history, lexicon, recommend, similarity
 from ratecast.operators.neighbours import NeighbourPredictor
 from ratecast.operators.ratings import RatingMatrix
-from ratecast.plans import neighbours, neighbours_sql, recommendations, recommendations_sql
+from ratecast.plans import evaluation_sql, neighbours, neighbours_sql, recommendations, recommendations_sql
 from ratecast.plans.steps import rating_matrix
 from ratecast.sources.datasets import load
+from ratecast.workspace import scratch_path, scratch_scope
 from tests.support import assert_matches_sql, frame, numbered, physical_plan, write_dataset, written_plans
 
 
@@ -46,6 +48,18 @@ def shuffle_keys(spark, configure, data_dir):
     return run
 
 
+def scratch_tables(spark):
+    return set(Path(scratch_path(spark)).parent.glob("rows-*"))
+
+
+def test_folds_are_scored_one_at_a_time_and_leave_only_their_results(spark, data_dir):
+    with scratch_scope(spark):
+        errors = evaluation.cross_validate(load(spark, data_dir, "ratings"))
+        assert_matches_sql(errors, evaluation_sql.CF_CROSS_VALIDATION, data_dir)
+        stored = sorted(spark.read.parquet(str(table)).count() for table in scratch_tables(spark))
+        assert stored == [1] * 5 + [sum(row.n for row in errors.collect())]
+
+
 def test_business_pairs_are_summed_without_being_shuffled(shuffle_keys):
     keys = shuffle_keys(lambda *inputs: similarity.correlations(rating_matrix(*inputs)))
     assert keys and not any("neighbour_key" in key for key in keys)
