@@ -9,7 +9,7 @@ import pytest
 from ratecast.operators import evaluation, history, lexicon, recommend, similarity
 from ratecast.operators.neighbours import NeighbourPredictor
 from ratecast.operators.ratings import RatingMatrix
-from ratecast.plans import evaluation_sql, neighbours, neighbours_sql, recommendations, recommendations_sql
+from ratecast.plans import evaluation_sql, maintenance, maintenance_sql, neighbours, neighbours_sql, recommendations, recommendations_sql
 from ratecast.plans.steps import rating_matrix
 from ratecast.sources.datasets import load
 from ratecast.workspace import scratch_path, scratch_scope
@@ -87,6 +87,13 @@ def test_crowded_targets_and_long_histories_are_weighed_exactly(spark, data_dir,
     assert_matches_sql(predictor.score(candidates), neighbours_sql.PREDICT_CF, data_dir)
 
 
+def test_refreshing_predictions_leaves_no_rating_matrix_behind(spark, data_dir):
+    with scratch_scope(spark):
+        refreshed = maintenance.refresh_cf_predictions(spark, data_dir)
+        assert_matches_sql(refreshed, maintenance_sql.REFRESHED_PREDICTIONS, data_dir)
+        assert not any("business_key" in spark.read.parquet(str(table)).columns for table in scratch_tables(spark))
+
+
 def test_word_weights_store_nothing_per_iteration(spark):
     # Tips made up for the test.
     chance = random.Random(4)
