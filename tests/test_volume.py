@@ -9,7 +9,15 @@ import pytest
 from ratecast.operators import evaluation, history, lexicon, recommend, refresh, similarity
 from ratecast.operators.neighbours import NeighbourPredictor
 from ratecast.operators.ratings import RatingMatrix
-from ratecast.plans import evaluation_sql, maintenance, maintenance_sql, neighbours, neighbours_sql, recommendations, recommendations_sql
+from ratecast.plans import (
+    evaluation_sql,
+    maintenance,
+    maintenance_sql,
+    neighbours,
+    neighbours_sql,
+    recommendations,
+    recommendations_sql,
+)
 from ratecast.plans.steps import rating_matrix
 from ratecast.sources.datasets import load
 from ratecast.workspace import scratch_path, scratch_scope
@@ -119,3 +127,9 @@ def test_proposals_are_summed_and_ranked_after_one_shuffle(shuffle_keys):
 def test_proposals_for_long_histories_are_exact(spark, data_dir):
     predictor = NeighbourPredictor(RatingMatrix.from_ratings(load(spark, data_dir, "ratings"), long_history=8))
     assert_matches_sql(recommend.propose(predictor), recommendations_sql.PROPOSED_CANDIDATES, data_dir)
+
+
+def test_histories_get_their_ids_before_they_are_expanded(spark, data_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = physical_plan(neighbours.candidate_history(spark, data_dir))
+    assert "_left" in next(line for line in plan.splitlines() if "Exchange" in line)
