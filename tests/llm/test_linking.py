@@ -42,3 +42,19 @@ def test_a_large_group_with_outsiders_costs_a_few_comparisons_per_member(spark,
     found = groups_of_close_numbers(spark, [(0, node) for node in [*range(3000), *outsiders]], 3000)
     assert set(found.values()) == {0, 10**6, 10**7}
     assert sum(compared) < 5 * 3000
+
+
+def test_members_of_settled_buckets_do_not_have_their_roots_looked_up(spark, monkeypatch):
+    followed, follow = [], linking._follow
+
+    def counting(rows, merges):
+        followed.append(rows.count())
+        return follow(rows, merges)
+
+    monkeypatch.setattr(linking, "_follow", counting)
+    groups = frame(spark, "node bigint, root bigint", [(node, node // 200) for node in range(400)])
+    postings = groups.withColumn("bucket", F.explode(F.lit(list(range(20)))))
+    details = groups.selectExpr("node", "node AS sketch", "node AS content")
+    found = linking.extend_groups(groups, postings, details, lambda a, b: F.lit(True), lambda a, b: F.lit(True))
+    assert len({row.root for row in found.collect()}) == 1
+    assert sum(followed) < 2 * 400
