@@ -7,7 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.operators.model import GRADIENT_FACTOR, RatingModel
+from ratecast.operators.boosting import GRADIENT_FACTOR
+from ratecast.operators.model import RatingModel
 from ratecast.workspace import scratch_path
 
 
