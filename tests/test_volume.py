@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 
 from ratecast.operators import evaluation, history, lexicon, recommend, refresh, similarity
+from ratecast.operators.features import FeatureTables
+from ratecast.operators.model import BoostingSettings
 from ratecast.operators.neighbours import NeighbourPredictor
 from ratecast.operators.ratings import RatingMatrix
 from ratecast.plans import (
@@ -133,3 +135,11 @@ def test_histories_get_their_ids_before_they_are_expanded(spark, data_dir, confi
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = physical_plan(neighbours.candidate_history(spark, data_dir))
     assert "_left" in next(line for line in plan.splitlines() if "Exchange" in line)
+
+
+def test_retraining_reduces_the_side_tables_once(spark, data_dir, monkeypatch):
+    built, build = [], FeatureTables.build
+    monkeypatch.setattr(FeatureTables, "build", lambda *inputs: built.append(build(*inputs)) or built[-1])
+    report = maintenance.retrain_and_promote_model(spark, data_dir, boosting=BoostingSettings(n_trees=1))
+    assert report.count() == 2 and len(built) == 1
+    assert not built[0].has_codes(frame(spark, "field string, category string, code int", [("city", "Reno", 0)]))
