@@ -143,3 +143,10 @@ def test_retraining_reduces_the_side_tables_once(spark, data_dir, monkeypatch):
     report = maintenance.retrain_and_promote_model(spark, data_dir, boosting=BoostingSettings(n_trees=1))
     assert report.count() == 2 and len(built) == 1
     assert not built[0].has_codes(frame(spark, "field string, category string, code int", [("city", "Reno", 0)]))
+
+
+def test_proposals_are_scored_without_a_detour_through_their_ids(shuffle_keys):
+    def by_pair(job):
+        return sum({"user_id", "business_id"} <= key for key in shuffle_keys(job))
+
+    assert by_pair(recommendations.recommend_top_cf) == by_pair(lambda *inputs: rating_matrix(*inputs).cells)
