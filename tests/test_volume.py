@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from ratecast.operators import evaluation, history, lexicon, recommend, refresh, similarity
+from ratecast.operators import evaluation, history, lexicon, ratings, recommend, refresh, similarity
 from ratecast.operators.features import FeatureTables
 from ratecast.operators.model import BoostingSettings
 from ratecast.operators.neighbours import NeighbourPredictor
@@ -150,3 +150,25 @@ def test_proposals_are_scored_without_a_detour_through_their_ids(shuffle_keys):
         return sum({"user_id", "business_id"} <= key for key in shuffle_keys(job))
 
     assert by_pair(recommendations.recommend_top_cf) == by_pair(lambda *inputs: rating_matrix(*inputs).cells)
+
+
+def test_the_matrix_is_built_without_joining_ratings_to_their_summaries(shuffle_keys):
+    keys = shuffle_keys(lambda *inputs: rating_matrix(*inputs).cells)
+    assert [key for key in keys if key & {"user_id", "business_id"}] == [{"user_id", "chunk"}]
+
+
+def test_crowded_users_and_businesses_are_gathered_in_chunks_and_exactly(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(ratings, "MATRIX_CHUNK", 10)
+    matrix = rating_matrix(spark, data_dir)
+    assert matrix.lists.count() > matrix.users.count() == 61
+    ids = [row.business_id for row in matrix.businesses.orderBy("business_key").collect()]
+    assert ids == sorted(set(ids))
+    scored = NeighbourPredictor(matrix).score(load(spark, data_dir, "candidates"))
+    assert_matches_sql(scored, neighbours_sql.PREDICT_CF, data_dir)
+
+
+def test_a_part_of_the_matrix_has_only_the_histories_of_its_cells(spark, data_dir):
+    matrix = rating_matrix(spark, data_dir)
+    of_one = f"user_key = {matrix.users.first().user_key}"
+    part = matrix.with_cells(matrix.cells.where(of_one))
+    assert part.short_histories().collect() == matrix.short_histories().where(of_one).collect()
