@@ -38,7 +38,6 @@ def correlated_history(
     pairs: DataFrame,
     correlated: DataFrame,
     expand_long: Callable[[RatingMatrix, DataFrame], DataFrame] = full_history,
-    named: bool = False,
 ) -> DataFrame:
     """:func:`full_history` with the ``n_common`` and ``weight`` that ``correlated`` has, partitioned by ``part``.
 
@@ -53,7 +52,7 @@ def correlated_history(
     total, has_crowded, has_long = loads.agg(F.sum("n_rows"), F.bool_or(is_crowded), F.bool_or("has_long")).first()
     n_parts = partitions_for(pairs.sparkSession, 2 * (total or 0))
     correlated = correlated.select(*BUSINESS_PAIR, "n_common", "weight")
-    short, lists = pairs.where(~is_long), _lists(_rated(matrix, named, ~is_long))
+    short, lists = pairs.where(~is_long), _lists(matrix)
 
     def in_parts(rows: DataFrame, key: str) -> DataFrame:
         return rows.withColumn("part", F.pmod(F.hash(key), F.lit(n_parts)))
@@ -65,10 +64,9 @@ def correlated_history(
     apart = []
     if has_long:
         history = expand_long(matrix.with_cells(matrix.cells.where(is_long)), pairs.where(is_long))
-        history = matrix.with_ids(history, "neighbour") if named else history
         apart.append(looked_up(history, materialize(loads.where("has_long").select("business_key"))))
     if has_crowded:
-        crowded, lists = materialize(loads.where(is_crowded).select("business_key")), materialize(lists)
+        crowded = materialize(loads.where(is_crowded).select("business_key"))
         history = lookup(lookup(short, crowded, "business_key", "left_semi"), lists, "user_key", "inner")
         apart.append(looked_up(_expanded(history), crowded))
         short, correlated = (lookup(side, crowded, "business_key", "left_anti") for side in (short, correlated))
@@ -85,19 +83,40 @@ def correlated_history(
     return _filled(joined, found).drop("known_n_common", "known_weight")
 
 
-def _lists(rated: DataFrame) -> DataFrame:
-    """One row for each user, with a list ``all_<name>`` for each other column. Plain lists shuffle in fewest bytes."""
-    names = [name for name in rated.columns if name != "user_key"]
-    entries = rated.groupBy("user_key").agg(F.collect_list(F.struct(*names)).alias("entries"))
-    return entries.select("user_key", *(F.col("entries")[name].alias(f"all_{name}") for name in names))
+def named_history(matrix: RatingMatrix, history: DataFrame, of_pair: list[str], of_entry: list[str]) -> DataFrame:
+    """Rows of a :func:`correlated_history` without long histories, with their ``neighbour_id``.
+
+    Ids take more bytes than all the rest, so they stay with their user. The rows of a pair return
+    there as one row of lists, with the columns ``of_pair`` and ``of_entry`` and no others.
+    """
+    rated = _rated(matrix, named=True, only=F.col("n_rated") <= matrix.long_history)
+    own = ["neighbour_id", "neighbour_mean", "rating"]
+    lists = rated.groupBy("user_key").agg(_entries("neighbour_key", *own))
+    lists = lists.select("user_key", *(F.col("entries")[name].alias(name) for name in own))
+    shared, sent = ["user_key", *of_pair], ["history_place", *of_entry]
+    packed = history.groupBy("pair_key", "part").agg(_entries(*sent), *(F.first(name).alias(name) for name in shared))
+    packed = packed.select(*shared, *(F.col("entries")[name].alias(name) for name in sent))
+    rows = lookup(packed, lists, "user_key").select(*shared, *own, F.inline_outer(F.arrays_zip(*sent)))
+    return rows.withColumns({name: F.col(name)[F.col("history_place")] for name in own})
+
+
+def _entries(*names: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*names))).alias("entries")
+
+
+def _lists(matrix: RatingMatrix) -> DataFrame:
+    """Each short history as one row, with a list ``all_<name>`` a column. Plain lists shuffle in fewest bytes."""
+    histories = matrix.short_histories()
+    lists = histories.select("user_key", "entries.business_key", "entries.business_mean", "entries.rating")
+    return lists.toDF("user_key", "all_neighbour_key", "all_neighbour_mean", "all_rating")
 
 
 def _expanded(rows: DataFrame) -> DataFrame:
-    """One row for each entry of the :func:`_lists`. Rows without lists stay as they are."""
+    """One row for each entry of the :func:`_lists`, with its ``history_place``. Rows without lists stay as they are."""
     lists = [name for name in rows.columns if name.startswith("all_")]
     rows = rows.select("*", F.posexplode_outer(lists[0]).alias("place", "first"))
     entry = {name.removeprefix("all_"): F.col(name)[F.col("place")] for name in lists}
-    return _filled(rows, entry).drop("place", "first", *lists)
+    return _filled(rows, {**entry, "history_place": F.col("place")}).drop("place", "first", *lists)
 
 
 def _filled(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:

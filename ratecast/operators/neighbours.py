@@ -6,6 +6,7 @@ businesses most similar to the target. Ids without any rating get a fallback ins
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecast.functions.numeric import mean_gap_similarity
-from ratecast.operators.history import correlated_history, shortlist
+from ratecast.operators.history import correlated_history, named_history, shortlist
 from ratecast.operators.ratings import PAIR, RatingMatrix
 from ratecast.operators.similarity import both_directions, correlations
 from ratecast.skew import lookup, top_k
@@ -131,7 +132,7 @@ class NeighbourPredictor:
     def weights(self, candidates: DataFrame) -> DataFrame:
         """Every business that the user of a distinct warm pair rated, weighed against the target."""
         warm = index_pairs(self.matrix, candidates, self.settings).where(is_warm())
-        history = correlated_history(self.matrix, warm, self._correlated(warm), named=True)
+        history = self._named(warm, partial(correlated_history, self.matrix), ["business_mean"], ["n_common", "weight"])
         named = weigh(history, self.settings.min_common, self.settings.scale)
         return named.select(*PAIR, "neighbour_id", "rating", "basis", "weight")
 
@@ -139,15 +140,30 @@ class NeighbourPredictor:
         """The neighbours behind each distinct warm pair's score, and what each contributes to it."""
         warm = index_pairs(self.matrix, candidates, self.settings).where(is_warm())
         total = F.sum(F.abs("weight")).over(Window.partitionBy(*ONE_PAIR))
-        contribution = F.try_divide(F.col("weight") * F.col("rating"), total).alias("contribution")
-        kept = self._kept(warm, named=True)
+
+        def with_total(pairs: DataFrame, correlated: DataFrame) -> DataFrame:
+            return self._kept(pairs, correlated).withColumn("total", total)
+
+        kept = self._named(warm, with_total, ["total"], ["neighbour_rank", "weight"])
+        contribution = F.try_divide(F.col("weight") * F.col("rating"), F.col("total")).alias("contribution")
         return kept.select(*PAIR, "neighbour_rank", "neighbour_id", "rating", "weight", contribution)
 
-    def contenders(self, warm: DataFrame, named: bool = False) -> DataFrame:
+    def contenders(self, warm: DataFrame, correlated: DataFrame | None = None) -> DataFrame:
         """For indexed warm pairs, the history rows that may reach the top ``k``, ready for :func:`weigh`."""
-        correlated = self._correlated(warm)
+        correlated = self._correlated(warm) if correlated is None else correlated
         expand_long = partial(shortlist, correlated=correlated, k=self.settings.k, scale=self.settings.scale)
-        return correlated_history(self.matrix, warm, correlated, expand_long, named)
+        return correlated_history(self.matrix, warm, correlated, expand_long)
+
+    def _named(
+        self, warm: DataFrame, expand: Callable[..., DataFrame], of_pair: list[str], of_entry: list[str]
+    ) -> DataFrame:
+        """The history rows that ``expand`` makes of pairs and their correlations, with ``neighbour_id``."""
+        correlated, is_long = self._correlated(warm), F.col("n_rated") > self.matrix.long_history
+        rows = named_history(self.matrix, expand(warm.where(~is_long), correlated), [*PAIR, *of_pair], of_entry)
+        if not self.matrix.has_long_histories:
+            return rows
+        others = self.matrix.with_ids(expand(warm.where(is_long), correlated), "neighbour")
+        return rows.union(others.select(*rows.columns))
 
     def _correlated(self, warm: DataFrame) -> DataFrame:
         """At least the correlations of the targets. Where those have most ratings, picking them out doesn't pay."""
@@ -159,8 +175,8 @@ class NeighbourPredictor:
             correlated = both_directions(materialize(correlations(self.matrix, self.settings.min_common, targets)))
         return correlated if targets is None else lookup(correlated, targets, "business_key", "left_semi")
 
-    def _kept(self, warm: DataFrame, named: bool = False) -> DataFrame:
-        weighted = weigh(self.contenders(warm, named), self.settings.min_common, self.settings.scale)
+    def _kept(self, warm: DataFrame, correlated: DataFrame | None = None) -> DataFrame:
+        weighted = weigh(self.contenders(warm, correlated), self.settings.min_common, self.settings.scale)
         return heaviest(weighted, ONE_PAIR, self.settings.k)
 
     def _scored(self, pairs: DataFrame) -> DataFrame:
