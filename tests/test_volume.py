@@ -186,3 +186,11 @@ def test_crowded_targets_and_long_histories_are_explained_exactly(spark, data_di
     monkeypatch.setattr(history, "CROWDED_TARGET", 50)
     predictor = NeighbourPredictor(RatingMatrix.from_ratings(load(spark, data_dir, "ratings"), long_history=20))
     assert_matches_sql(predictor.explain(load(spark, data_dir, "candidates")), neighbours_sql.TOP_NEIGHBOURS, data_dir)
+
+
+def test_a_sweep_joins_each_pair_once_for_all_settings(spark, data_dir, monkeypatch):
+    joined, lookup = [], evaluation.lookup
+    monkeypatch.setattr(evaluation, "lookup", lambda *inputs: joined.append(inputs[1]) or lookup(*inputs))
+    held_out = load(spark, data_dir, "validation_ratings")
+    evaluation.sweep_neighbour_settings(rating_matrix(spark, data_dir), held_out)
+    assert [scores.count() for scores in joined] == [ratings.distinct_pairs(held_out).count()]
